@@ -34,9 +34,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def classify_with(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Lines joined with their file's header verdict, classified and parsed."""
-    text = strip_cr("line")
-    joined = (lines.drop("file_modified").join(headers, "file_name")
-              .withColumn("_text", text))
+    return classify_joined(lines.drop("file_modified").join(headers, "file_name"))
+
+
+def classify_joined(lines: DataFrame) -> DataFrame:
+    """Classify and parse lines that carry ``first_line_no`` and ``header_ok``."""
+    joined = lines.withColumn("_text", strip_cr("line"))
     fields = split_fields(F.col("_text"))
     is_empty = F.col("_text") == ""
     is_header = F.col("header_ok") & ((F.col("line_no") == F.col("first_line_no"))
