@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from smartfleet import storage
 from smartfleet.functions.records import as_records, from_records
 from smartfleet.operators import cohorts as C
+from smartfleet.plans import sql_fragments as Q
 from smartfleet.sources.tables import read_snapshot_table
 from smartfleet.sources.writers import write_versioned
 
@@ -70,3 +71,17 @@ def prepare_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 def stored_cohort_rows(spark: SparkSession, path: str) -> DataFrame:
     """A stored cohort expanded back to the 95 wide columns."""
     return from_records(spark.read.parquet(path))
+
+
+# What the jobs return, stated in SQL over the snapshot table.
+LATEST_SNAPSHOT_SQL = f"SELECT {Q.RECORD} FROM smart_daily WHERE date = {Q.LATEST_DAY}"
+FAILURE_RECORDS_SQL = f"SELECT {Q.RECORD} FROM smart_daily WHERE failure = 1"
+HEALTHY_LATEST_SQL = f"SELECT {Q.RECORD} FROM ({Q.HEALTHY_ROWS})"
+FAILURE_ROWS_WITH_READINGS_SQL = f"SELECT {Q.RECORD} FROM ({Q.FAILED_ROWS})"
+FAILED_DRIVE_HISTORY_SQL = (
+    f"SELECT {Q.RECORD} FROM smart_daily WHERE serial_number IN "
+    "(SELECT serial_number FROM smart_daily WHERE failure = 1)")
+PREPARE_COHORTS_SQL = (
+    f"SELECT 'failed' AS cohort, {Q.RECORD} FROM smart_daily WHERE failure = 1 "
+    f"UNION ALL SELECT 'latest' AS cohort, {Q.RECORD} FROM smart_daily "
+    f"WHERE date = {Q.LATEST_DAY}")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from smartfleet import storage
 from smartfleet.functions.records import as_records
+from smartfleet.layout import LAYOUT
 from smartfleet.operators import history as H
+from smartfleet.plans import sql_fragments as Q
 from smartfleet.sources import writers
 from smartfleet.sources.tables import read_snapshot_table
 
@@ -54,3 +56,56 @@ def distinct_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     path = write_distinct_snapshots(spark, read_snapshot_table(spark, folder),
                                     storage.store_dir(spark, "distinct_snapshots", folder))
     return as_records(spark.read.parquet(path))
+
+
+# What the jobs return, stated in SQL over the snapshot table.
+_NEWEST = Q.ORDER_NEWEST_FIRST
+DRIVE_SUMMARY_SQL = f"""
+WITH last_model AS (
+  SELECT serial_number, model FROM (
+    SELECT serial_number, model,
+           row_number() OVER (PARTITION BY serial_number ORDER BY date DESC, model DESC) AS rn
+    FROM smart_daily) WHERE rn = 1)
+SELECT s.serial_number, m.model, count(DISTINCT s.model) AS models, min(date) AS first_date,
+       max(date) AS last_date, count(*) AS records, count(DISTINCT date) AS days,
+       count(*) FILTER (WHERE failure = 1) AS failures,
+       min(date) FILTER (WHERE failure = 1) AS first_failure
+FROM smart_daily s JOIN last_model m USING (serial_number)
+GROUP BY s.serial_number, m.model
+"""
+DRIVE_LATEST_RECORD_SQL = f"""
+SELECT {Q.RECORD} FROM (
+  SELECT *, row_number() OVER (PARTITION BY serial_number ORDER BY {_NEWEST}) AS rn
+  FROM smart_daily) WHERE rn = 1
+"""
+POST_FAILURE_RECORDS_SQL = f"""
+SELECT f.first_failure, CAST(date_diff('day', f.first_failure, s.date) AS INTEGER) AS days_after,
+       {Q.RECORD}
+FROM smart_daily s JOIN (SELECT serial_number, min(date) AS first_failure FROM smart_daily
+                         WHERE failure = 1 GROUP BY serial_number) f USING (serial_number)
+WHERE s.date > f.first_failure
+"""
+DRIVE_MISSING_DAYS_SQL = """
+WITH d AS (SELECT DISTINCT serial_number, date FROM smart_daily),
+g AS (SELECT serial_number, date,
+             date_diff('day', lag(date) OVER (PARTITION BY serial_number ORDER BY date), date) - 1
+               AS gap FROM d)
+SELECT serial_number, min(date) AS first_date, max(date) AS last_date, count(*) AS days,
+       date_diff('day', min(date), max(date)) + 1 AS span,
+       date_diff('day', min(date), max(date)) + 1 - count(*) AS missing,
+       coalesce(max(gap), 0) AS longest_gap
+FROM g GROUP BY serial_number
+"""
+DRIVE_RECORD_OFFSETS_SQL = f"""
+SELECT serial_number,
+       CAST(row_number() OVER (PARTITION BY serial_number ORDER BY {_NEWEST}) - 1 AS INTEGER)
+         AS "offset",
+       date, failure, count(*) OVER (PARTITION BY serial_number) AS records
+FROM smart_daily
+"""
+SNAPSHOT_DUPLICATES_SQL = f"""
+SELECT serial_number, date, sum(c) AS copies, count(*) AS versions FROM (
+  SELECT serial_number, date, count(*) AS c FROM smart_daily GROUP BY {", ".join(LAYOUT)})
+GROUP BY serial_number, date HAVING sum(c) > 1
+"""
+DISTINCT_SNAPSHOTS_SQL = f"SELECT {Q.RECORD} FROM (SELECT DISTINCT * FROM smart_daily)"

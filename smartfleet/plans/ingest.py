@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from smartfleet import storage
 from smartfleet.functions.records import as_records
+from smartfleet.layout import HEADER_LINE, LAYOUT, READING_COLUMNS
 from smartfleet.operators import ingest as I
+from smartfleet.plans.sql_fragments import RECORD
 from smartfleet.sources import snapshot_store, writers
 from smartfleet.sources.tables import read_csv_lines, read_snapshot_table
 
@@ -57,3 +59,69 @@ def merge_snapshot_batch(spark: SparkSession, folder: str) -> DataFrame:
     winners = I.newest_per_key(I.kept_rows(classified_lines(spark, folder)))
     snapshot_store.merge(spark, table, winners)
     return as_records(snapshot_store.read_current(spark, table))
+
+
+# What the jobs return, stated in SQL over the incoming lines and the snapshot table.
+def _parsed_fields() -> str:
+    num = "CASE WHEN regexp_full_match(fs[{i}], '-?[0-9]+') THEN TRY_CAST(fs[{i}] AS {t}) END"
+    cols = [
+        "CASE WHEN regexp_full_match(fs[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+        "THEN CAST(try_strptime(fs[1], '%Y-%m-%d') AS DATE) END AS date",
+        "nullif(fs[2], '') AS serial_number", "nullif(fs[3], '') AS model",
+        num.format(i=4, t="BIGINT") + " AS capacity_bytes",
+        num.format(i=5, t="INTEGER") + " AS failure",
+    ]
+    cols += [num.format(i=6 + k, t="BIGINT") + f" AS {c}" for k, c in enumerate(READING_COLUMNS)]
+    return ", ".join(cols)
+
+
+CLASSIFIED_LINES_SQL = f"""
+WITH l AS (
+  SELECT line_id, file_name, file_modified, line_no, regexp_replace(line, '\\r$', '') AS t
+  FROM smart_csv_lines
+), f AS (
+  SELECT file_name, min(line_no) AS first_no, arg_min(t, line_no) = '{HEADER_LINE}' AS ok,
+         max(file_modified) AS modified
+  FROM l GROUP BY file_name
+), p AS (
+  SELECT l.line_id, l.file_name, f.modified AS file_modified, l.line_no, l.t, f.ok,
+         f.first_no, len(string_split(l.t, ',')) AS nf, {_parsed_fields()}
+  FROM (SELECT *, string_split(t, ',') AS fs FROM l) l JOIN f USING (file_name)
+)
+SELECT *,
+  CASE WHEN t = '' THEN 'empty' WHEN NOT ok THEN 'rejected'
+       WHEN line_no = first_no OR t = '{HEADER_LINE}' THEN 'header'
+       WHEN nf > {len(LAYOUT)} THEN 'rejected'
+       WHEN date IS NULL OR serial_number IS NULL THEN 'rejected' ELSE 'kept' END AS status,
+  CASE WHEN t = '' THEN NULL WHEN NOT ok THEN 'bad_header'
+       WHEN line_no = first_no OR t = '{HEADER_LINE}' THEN NULL
+       WHEN nf > {len(LAYOUT)} THEN 'too_many_fields'
+       WHEN date IS NULL OR serial_number IS NULL THEN 'bad_key' END AS reason
+FROM p
+"""
+INGEST_SNAPSHOT_CSV_SQL = (
+    f"SELECT {RECORD}, file_name, line_no FROM ({CLASSIFIED_LINES_SQL}) WHERE status = 'kept'")
+CSV_QUARANTINE_SQL = (
+    f"SELECT line_id, file_name, line_no, reason FROM ({CLASSIFIED_LINES_SQL}) "
+    "WHERE status = 'rejected'")
+CSV_FILE_SUMMARY_SQL = f"""
+SELECT file_name, max(file_modified) AS file_modified, bool_and(ok) AS header_ok,
+       count(*) AS lines, count(*) FILTER (WHERE status = 'empty') AS empty_lines,
+       count(*) FILTER (WHERE status = 'header') AS header_lines,
+       count(*) FILTER (WHERE status = 'kept') AS kept_rows,
+       count(*) FILTER (WHERE status = 'rejected') AS rejected_rows,
+       min(date) FILTER (WHERE status = 'kept') AS min_date,
+       max(date) FILTER (WHERE status = 'kept') AS max_date
+FROM ({CLASSIFIED_LINES_SQL}) GROUP BY file_name
+"""
+MERGE_SNAPSHOT_BATCH_SQL = f"""
+WITH k AS (SELECT * FROM ({CLASSIFIED_LINES_SQL}) WHERE status = 'kept'),
+w AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY serial_number, date
+                                     ORDER BY file_modified DESC, line_no DESC) AS rn FROM k)
+      WHERE rn = 1),
+base AS (SELECT DISTINCT * FROM smart_daily s
+         WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.serial_number = s.serial_number
+                                              AND w.date = s.date))
+SELECT {RECORD} FROM base UNION ALL SELECT {RECORD} FROM w
+"""

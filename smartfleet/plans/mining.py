@@ -18,6 +18,7 @@ from smartfleet.layout import Bin
 from smartfleet.operators import cohorts as C
 from smartfleet.operators.itemsets import frequent_itemsets, grouped_frequent_itemsets
 from smartfleet.operators.containment import containment_counts
+from smartfleet.plans import sql_fragments as Q
 from smartfleet.sources.tables import read_basket_lines, read_snapshot_table
 from smartfleet.sources import writers
 
@@ -199,3 +200,59 @@ def learned_bin_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     bins = bins_from_table(spark.read.parquet(f"{out}/bins"))
     return mine_cohorts(spark, df, bins, out)
 
+
+
+# What the jobs return, stated in SQL over the stored tables.
+_FAILED_BASKETS = f"SELECT {Q.ITEMS} AS items FROM ({Q.FAILED_ROWS})"
+_HEALTHY_BASKETS = f"SELECT {Q.ITEMS} AS items FROM ({Q.HEALTHY_ROWS})"
+FAILED_TRANSACTIONS_SQL = f"SELECT serial_number, date, {Q.ITEMS} AS items FROM ({Q.FAILED_ROWS})"
+HEALTHY_TRANSACTIONS_SQL = (
+    f"SELECT serial_number, date, {Q.ITEMS} AS items FROM ({Q.HEALTHY_ROWS})")
+ITEMIZE_RECORDS_SQL = f"SELECT serial_number, date, failure, {Q.ITEMS} AS items FROM smart_daily"
+FAILED_ITEMSETS_SQL = ("SELECT itemset, size, freq, support FROM ("
+                       + Q.frequent_itemsets(f"SELECT 0 AS g, items FROM ({_FAILED_BASKETS})")
+                       + ")")
+HEALTHY_ITEMSETS_SQL = ("SELECT itemset, size, freq, support FROM ("
+                        + Q.frequent_itemsets(f"SELECT 0 AS g, items FROM ({_HEALTHY_BASKETS})")
+                        + ")")
+COHORT_ITEMSETS_SQL = (
+    "SELECT g AS cohort, itemset, freq, support FROM ("
+    + Q.frequent_itemsets(f"SELECT 'FAILED' AS g, items FROM ({_FAILED_BASKETS}) UNION ALL "
+                          f"SELECT 'HEALTHY' AS g, items FROM ({_HEALTHY_BASKETS})") + ")")
+STORED_BASKET_ITEMSETS_SQL = (
+    "SELECT g AS cohort, itemset, freq, support FROM ("
+    + Q.frequent_itemsets(
+        "SELECT regexp_replace(regexp_replace(file_name, '^forFrequentPatternMining', ''), "
+        "'[.]txt$', '') AS g, list_filter(string_split(line, ' '), lambda x: x <> '') AS items "
+        "FROM basket_lines") + ")")
+FAILED_ITEMSETS_BY_MODEL_SQL = (
+    "SELECT g AS model, itemset, freq, support, baskets FROM ("
+    + Q.frequent_itemsets(f"SELECT model AS g, {Q.ITEMS} AS items FROM ({Q.FAILED_ROWS})") + ")")
+ITEM_RATES_BY_COHORT_SQL = f"""
+WITH f AS ({_FAILED_BASKETS}), h AS ({_HEALTHY_BASKETS}),
+nf AS (SELECT count(*) AS n FROM f), nh AS (SELECT count(*) AS n FROM h),
+fc AS (SELECT item, count(*) AS c FROM (SELECT unnest(items) AS item FROM f) GROUP BY item),
+hc AS (SELECT item, count(*) AS c FROM (SELECT unnest(items) AS item FROM h) GROUP BY item)
+SELECT item, coalesce(fc.c, 0) AS failed_freq, coalesce(hc.c, 0) AS healthy_freq,
+       CASE WHEN nf.n > 0 THEN coalesce(fc.c, 0) / nf.n END AS failed_share,
+       CASE WHEN nh.n > 0 THEN coalesce(hc.c, 0) / nh.n END AS healthy_share
+FROM fc FULL OUTER JOIN hc USING (item), nf, nh
+"""
+ITEMSET_LIFT_SQL = f"""
+WITH f AS ({FAILED_ITEMSETS_SQL}), h AS ({_HEALTHY_BASKETS}),
+nh AS (SELECT count(*) AS n FROM h),
+c AS (SELECT f.itemset, count(*) AS c FROM f JOIN h
+      ON list_has_all(h.items, string_split(f.itemset, ' ')) GROUP BY f.itemset)
+SELECT f.itemset, f.support AS failed_support,
+       CASE WHEN nh.n > 0 THEN coalesce(c.c, 0) / nh.n ELSE 0 END AS healthy_support,
+       CASE WHEN coalesce(c.c, 0) > 0 THEN f.support / (c.c / nh.n) END AS ratio
+FROM f LEFT JOIN c USING (itemset), nh
+"""
+DAILY_ITEM_COUNTS_SQL = f"""
+WITH b AS (SELECT date, {Q.ITEMS} AS items FROM smart_daily),
+d AS (SELECT date, count(*) AS day_rows FROM b GROUP BY date)
+SELECT date, item, count(*) AS baskets, any_value(day_rows) AS day_rows,
+       count(*) / any_value(day_rows) AS share
+FROM (SELECT date, unnest(items) AS item FROM b) JOIN d USING (date)
+GROUP BY date, item
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smartfleet import storage
+from smartfleet.layout import DEFAULT_TEMPERATURE, LAYOUT, NUMERIC_COLUMNS, TEMPERATURE_COLUMN
 from smartfleet.operators import stats as S
 from smartfleet.sources import writers
 from smartfleet.sources.tables import read_snapshot_table
@@ -55,3 +56,40 @@ def approx_daily_temperature_median(spark: SparkSession, folder: str) -> DataFra
 
 def approx_distinct_drives_daily(spark: SparkSession, folder: str) -> DataFrame:
     return S.approx_distinct_drives(read_snapshot_table(spark, folder))
+
+
+# What the jobs return, stated in SQL over the snapshot table.
+def _per_column(columns, select: str, source: str = "smart_daily", group: str = "") -> str:
+    parts = [select.format(i=LAYOUT.index(c), c=c) + f" FROM {source}" + group for c in columns]
+    return " UNION ALL ".join(parts)
+
+
+DAILY_FLEET_STATS_SQL = f"""
+SELECT date, avg(coalesce({TEMPERATURE_COLUMN}, {DEFAULT_TEMPERATURE})) AS temp_mean,
+       stddev_pop(coalesce({TEMPERATURE_COLUMN}, {DEFAULT_TEMPERATURE})) AS temp_stddev,
+       min({TEMPERATURE_COLUMN}) AS temp_min, max({TEMPERATURE_COLUMN}) AS temp_max,
+       count(*) AS drive_count,
+       CAST(sum(CASE WHEN capacity_bytes > 0 THEN capacity_bytes ELSE 0 END) AS DECIMAL(38,0))
+         AS capacity_bytes
+FROM smart_daily GROUP BY date
+"""
+FAILURE_REPORT_SQL = (
+    "SELECT date, count(*) FILTER (WHERE failure = 1) AS failures FROM smart_daily GROUP BY date")
+COLUMN_PROFILE_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY n_values DESC, column_index) AS INTEGER) AS rank, "
+    "column_index, column_name, n_values FROM ("
+    + _per_column(LAYOUT, "SELECT CAST({i} AS INTEGER) AS column_index, '{c}' AS column_name, "
+                          "count({c}) AS n_values") + ")")
+COLUMN_POSITIVE_COUNTS_SQL = _per_column(
+    NUMERIC_COLUMNS, "SELECT CAST({i} AS INTEGER) AS column_index, '{c}' AS column_name, "
+                     "count(*) FILTER (WHERE {c} > 0) AS n_positive, count({c}) AS n_values")
+COLUMN_FILL_BY_MODEL_SQL = _per_column(
+    LAYOUT, "SELECT model, CAST({i} AS INTEGER) AS column_index, '{c}' AS column_name, "
+            "count(*) AS rows, count({c}) AS n_values", group=" GROUP BY model")
+DAILY_FAILURES_BY_MODEL_SQL = (
+    "SELECT date, model, count(*) AS rows, count(*) FILTER (WHERE failure = 1) AS failures "
+    "FROM smart_daily GROUP BY date, model")
+MODEL_FLEET_DAILY_SQL = (
+    "SELECT date, model, count(DISTINCT serial_number) AS drives, count(*) AS rows, "
+    "CAST(sum(CASE WHEN capacity_bytes > 0 THEN capacity_bytes ELSE 0 END) AS DECIMAL(38,0)) "
+    "AS capacity_bytes FROM smart_daily GROUP BY date, model")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from smartfleet import storage
+from smartfleet.layout import DEFAULT_ATTRIBUTES
 from smartfleet.operators import kmeans as KM
 from smartfleet.sources import writers
 from smartfleet.sources.tables import read_snapshot_table
@@ -89,3 +90,16 @@ def approx_attribute_quantiles(spark: SparkSession, folder: str,
                          F.col("q").alias("value"))
     return q.select("attribute", F.inline(pairs)).select(
         "attribute", F.col("p").cast("double"), F.col("value").cast("long"))
+
+
+# What the jobs return, stated in SQL over the snapshot table.
+ATTRIBUTE_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{a.label}' AS attribute, '{a.column}' AS \"column\", "
+    f"coalesce({a.column}, 0) AS value FROM smart_daily "
+    f"WHERE failure = 1 AND coalesce({a.column}, 0) >= 1" for a in DEFAULT_ATTRIBUTES)
+ATTRIBUTE_HISTOGRAM_SQL = f"""
+SELECT attribute, value, count(*) AS weight,
+       row_number() OVER (PARTITION BY attribute ORDER BY value) - 1 AS rank,
+       count(*) OVER (PARTITION BY attribute) AS distinct_values
+FROM ({ATTRIBUTE_VALUES_SQL}) GROUP BY attribute, value
+"""

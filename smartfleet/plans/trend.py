@@ -17,6 +17,7 @@ from smartfleet.layout import MINED_COLUMNS
 from smartfleet.operators import cohorts as C
 from smartfleet.operators import history as H
 from smartfleet.operators.itemsets import grouped_frequent_itemsets
+from smartfleet.plans import sql_fragments as Q
 from smartfleet.sources import writers
 from smartfleet.sources.tables import read_snapshot_table
 
@@ -93,3 +94,29 @@ def itemset_trend(spark: SparkSession, folder: str, n: int = WINDOW) -> DataFram
     trend = storage.checkpoint(trend_matrix(mine_offsets(baskets), n))
     writers.write_trend(trend, storage.new_run_dir(spark, "itemset_trend"), n)
     return trend
+
+
+# What the jobs return, stated in SQL over the snapshot table (n = 30).
+_WINDOW = Q.window_rows(WINDOW)
+PRE_FAILURE_WINDOW_SQL = f'SELECT CAST("offset" AS INTEGER) AS "offset", {Q.RECORD} FROM ({_WINDOW})'
+TREND_TRANSACTIONS_SQL = (f'SELECT serial_number, CAST("offset" AS INTEGER) AS "offset", date, '
+                          f'{Q.ITEMS} AS items FROM ({_WINDOW})')
+OFFSET_ITEMSETS_SQL = (
+    'SELECT CAST(g AS INTEGER) AS "offset", itemset, freq, support FROM ('
+    + Q.frequent_itemsets(f'SELECT "offset" AS g, {Q.ITEMS} AS items FROM ({_WINDOW})') + ")")
+OFFSET_COHORT_SIZES_SQL = f"""
+SELECT CAST(o.o AS INTEGER) AS "offset", count(w.serial_number) AS drives,
+       count(w.serial_number) FILTER (WHERE len({Q.items_expr("w.")}) = 0) AS empty_baskets
+FROM range(0, {WINDOW + 1}) o(o) LEFT JOIN ({_WINDOW}) w ON w."offset" = o.o
+GROUP BY o.o
+"""
+OFFSET_ATTRIBUTE_MEANS_SQL = " UNION ALL ".join(
+    f"""SELECT CAST(o.o AS INTEGER) AS "offset", '{c}' AS "column", count(w.{c}) AS "values",
+        avg(w.{c}) AS mean, count(*) FILTER (WHERE w.{c} > 0) AS nonzero
+        FROM range(0, {WINDOW + 1}) o(o) LEFT JOIN ({_WINDOW}) w ON w."offset" = o.o
+        GROUP BY o.o""" for c in MINED_COLUMNS)
+ITEMSET_TREND_SQL = (
+    "SELECT itemset, " + ", ".join(
+        f'sum(CASE WHEN "offset" = {o} THEN freq ELSE 0 END) AS offset_{o}'
+        for o in range(WINDOW + 1))
+    + f" FROM ({OFFSET_ITEMSETS_SQL}) GROUP BY itemset")
