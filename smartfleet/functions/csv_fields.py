@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from smartfleet.functions.sql import ident
 from smartfleet.layout import LAYOUT, READING_COLUMNS
 
 FIELD_COUNT = len(LAYOUT)
@@ -26,31 +27,24 @@ def split_fields(text: Column) -> Column:
     return F.split(text, ",", -1)
 
 
-def field(fields: Column, i: int) -> Column:
-    """Field ``i`` (0-based), null when the line is shorter."""
-    return F.get(fields, i)
+def _get(fields: str, i: int) -> str:
+    return f"get({ident(fields)}, {i})"
 
 
-def parse_text(f: Column) -> Column:
-    return F.when(f != "", f)
+def _integer(f: str, sql_type: str) -> str:
+    return f"CASE WHEN {f} RLIKE '{_INTEGER}' THEN try_cast({f} AS {sql_type}) END"
 
 
-def parse_date(f: Column) -> Column:
-    return F.when(f.rlike(_DATE), F.try_to_date(f, "yyyy-MM-dd"))
-
-
-def parse_integer(f: Column, sql_type: str = "bigint") -> Column:
-    return F.when(f.rlike(_INTEGER), f.try_cast(sql_type))
-
-
-def parsed_columns(fields: Column) -> list[Column]:
-    """The 95 typed layout columns parsed from a split line."""
-    cols = [
-        parse_date(field(fields, 0)).alias("date"),
-        parse_text(field(fields, 1)).alias("serial_number"),
-        parse_text(field(fields, 2)).alias("model"),
-        parse_integer(field(fields, 3)).alias("capacity_bytes"),
-        parse_integer(field(fields, 4), "int").alias("failure"),
+def parsed_struct(fields: str = "_fields") -> Column:
+    """The 95 typed layout columns, as one struct, parsed from the split line ``fields``."""
+    parts = [
+        f"'date', CASE WHEN {_get(fields, 0)} RLIKE '{_DATE}' "
+        f"THEN try_to_date({_get(fields, 0)}, 'yyyy-MM-dd') END",
+        f"'serial_number', nullif({_get(fields, 1)}, '')",
+        f"'model', nullif({_get(fields, 2)}, '')",
+        f"'capacity_bytes', {_integer(_get(fields, 3), 'bigint')}",
+        f"'failure', {_integer(_get(fields, 4), 'int')}",
     ]
-    cols += [parse_integer(field(fields, 5 + i)).alias(c) for i, c in enumerate(READING_COLUMNS)]
-    return cols
+    parts += [f"'{c}', {_integer(_get(fields, 5 + i), 'bigint')}"
+              for i, c in enumerate(READING_COLUMNS)]
+    return F.expr("named_struct(" + ", ".join(parts) + ")")

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smartfleet.functions.sql import ident, text
 from smartfleet.layout import BIN_TABLE_SCHEMA, Bin, default_bins
 
 # A learned bin table has at most k rows per attribute; anything this large is a mistake.
@@ -23,15 +24,16 @@ def items(bins: Iterable[Bin] | None = None) -> Column:
     """Sorted, distinct labels of the bins holding each attribute's raw value; never null."""
     bins = list(default_bins() if bins is None else bins)
     if not bins:
-        return F.array().cast("array<string>").alias("items")
+        return F.expr("CAST(array() AS array<string>)").alias("items")
     labels = []
     for b in bins:
-        v = F.col(b.column)
-        hit = v >= F.lit(max(b.lower, 1))
+        v = ident(b.column)
+        hit = f"{v} >= {max(b.lower, 1)}"
         if b.upper is not None:
-            hit = hit & (v <= F.lit(b.upper))
-        labels.append(F.when(hit, F.lit(b.item)))
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*labels)))).alias("items")
+            hit += f" AND {v} <= {b.upper}"
+        labels.append(f"CASE WHEN {hit} THEN {text(b.item)} END")
+    return F.expr("array_sort(array_distinct(array_compact(array("
+                  + ", ".join(labels) + "))))").alias("items")
 
 
 def bins_from_table(bin_table: DataFrame) -> list[Bin]:

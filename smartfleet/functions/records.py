@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smartfleet.functions.sql import ident, named_struct, text
 from smartfleet.layout import KEY_COLUMNS, LAYOUT, READING_COLUMNS, READINGS_FROM_RAW
 
+_READINGS = "array(" + ", ".join(ident(c) for c in READING_COLUMNS) + ")"
+_HAS_READINGS = "coalesce(" + ", ".join(ident(c) for c in READINGS_FROM_RAW) + ") IS NOT NULL"
+
 
 def readings() -> Column:
     """The 90 readings of a row as one array in layout order, null readings kept."""
-    return F.array(*[F.col(c) for c in READING_COLUMNS]).alias("readings")
+    return F.expr(_READINGS).alias("readings")
 
 
 def record_columns() -> list[Column]:
@@ -25,19 +29,15 @@ def as_records(df: DataFrame, *leading: str) -> DataFrame:
 
 def from_records(df: DataFrame, *leading: str) -> DataFrame:
     """Expand a ``readings`` array back into the 90 wide columns of the layout."""
-    cols = [F.col(c) for c in leading] + [F.col(c) for c in KEY_COLUMNS]
-    cols += [F.col("readings")[i].alias(c) for i, c in enumerate(READING_COLUMNS)]
-    return df.select(*cols)
+    wide = "named_struct(" + ", ".join(
+        f"'{c}', readings[{i}]" for i, c in enumerate(READING_COLUMNS)) + ")"
+    return df.select(*[F.col(c) for c in leading], *[F.col(c) for c in KEY_COLUMNS],
+                     F.expr(wide).alias("_r")).select("*", "_r.*").drop("_r")
 
 
 def has_readings() -> Column:
     """True when smart_1_raw or any later column holds a value (zeros count)."""
-    return F.coalesce(*[F.col(c) for c in READINGS_FROM_RAW]).isNotNull()
-
-
-def layout_order_desc(exclude: tuple[str, ...] = ()) -> list[Column]:
-    """Every layout column except ``exclude``, descending with nulls last, in layout order."""
-    return [F.col(c).desc_nulls_last() for c in LAYOUT if c not in exclude]
+    return F.expr(_HAS_READINGS)
 
 
 def newest_first_key(partition: str = "serial_number") -> Column:
@@ -46,4 +46,20 @@ def newest_first_key(partition: str = "serial_number") -> Column:
     Struct comparison orders null fields first, so the maximum prefers non-null values,
     which is a descending order with nulls last on every field.
     """
-    return F.struct(*[F.col(c) for c in LAYOUT if c != partition])
+    return F.expr(named_struct([c for c in LAYOUT if c != partition]))
+
+
+def layout_order_desc(exclude: tuple[str, ...] = ()) -> list[Column]:
+    """Every layout column except ``exclude``, descending with nulls last, in layout order.
+
+    Expressed as one descending struct key: a struct orders field by field with null
+    fields first, so descending puts nulls last within every field.
+    """
+    return [F.expr(named_struct([c for c in LAYOUT if c not in exclude])).desc()]
+
+
+def unpack(df: DataFrame, struct_col: str, kept: tuple[str, ...] = ()) -> DataFrame:
+    """Wide layout rows from a struct of layout fields plus top-level ``kept`` columns."""
+    fields = [f"{text(c)}, {ident(c) if c in kept else ident(struct_col) + '.' + ident(c)}"
+              for c in LAYOUT]
+    return df.select(F.expr("named_struct(" + ", ".join(fields) + ")").alias("_u")).select("_u.*")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smartfleet.functions.records import layout_order_desc, newest_first_key
+from smartfleet.functions.records import layout_order_desc, newest_first_key, unpack
+from smartfleet.functions.sql import ident
 from smartfleet.layout import LAYOUT
 from smartfleet.operators.ranking import key_sizes, positions
 
@@ -42,8 +43,7 @@ def newest_records(df: DataFrame, n: int) -> DataFrame:
 def latest_record(df: DataFrame) -> DataFrame:
     """Each drive's own newest row, as the maximum of an ordered struct (partial aggregate)."""
     newest = df.groupBy("serial_number").agg(F.max(newest_first_key()).alias("_r"))
-    return newest.select(*[F.col(c) if c == "serial_number" else F.col(f"_r.{c}").alias(c)
-                           for c in LAYOUT])
+    return unpack(newest, "_r", kept=("serial_number",))
 
 
 def drive_summary(df: DataFrame) -> DataFrame:
@@ -92,7 +92,9 @@ def missing_days(df: DataFrame) -> DataFrame:
 
 def duplicate_keys(df: DataFrame) -> DataFrame:
     """Drive-days with more than one row: copies, and distinct versions among them."""
-    versions = df.groupBy(*LAYOUT).agg(F.count("*").alias("_copies"))
+    row = F.expr("struct(" + ", ".join(ident(c) for c in LAYOUT) + ")").alias("_row")
+    versions = (df.groupBy(row).agg(F.count("*").alias("_copies"))
+                .select("_row.serial_number", "_row.date", "_copies"))
     return (versions.groupBy("serial_number", "date")
             .agg(F.sum("_copies").alias("copies"), F.count("*").alias("versions"))
             .where(F.col("copies") > 1))

@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smartfleet.functions.csv_fields import FIELD_COUNT, parsed_columns, split_fields, strip_cr
+from smartfleet.functions.csv_fields import FIELD_COUNT, parsed_struct, split_fields, strip_cr
+from smartfleet.functions.records import unpack
+from smartfleet.functions.sql import ident, named_struct
 from smartfleet.layout import HEADER_LINE, LAYOUT
 
 KEPT, EMPTY, HEADER, REJECTED = "kept", "empty", "header", "rejected"
@@ -40,11 +42,13 @@ def classify_with(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def classify_joined(lines: DataFrame) -> DataFrame:
     """Classify and parse lines that carry ``first_line_no`` and ``header_ok``."""
     joined = lines.withColumn("_text", strip_cr("line"))
-    fields = split_fields(F.col("_text"))
+    joined = joined.withColumn("_fields", split_fields(F.col("_text")))
     is_empty = F.col("_text") == ""
     is_header = F.col("header_ok") & ((F.col("line_no") == F.col("first_line_no"))
                                       | (F.col("_text") == F.lit(HEADER_LINE)))
-    parsed = joined.select("*", *parsed_columns(fields), F.size(fields).alias("_n"))
+    parsed = (joined.select("*", parsed_struct("_fields").alias("_p"),
+                            F.size("_fields").alias("_n"))
+              .select("*", "_p.*").drop("_p", "_fields"))
     bad_key = F.col("date").isNull() | F.col("serial_number").isNull()
     status = (F.when(is_empty, F.lit(EMPTY))
               .when(~F.col("header_ok"), F.lit(REJECTED))
@@ -66,8 +70,9 @@ def classify(lines: DataFrame) -> DataFrame:
 
 def kept_rows(classified: DataFrame) -> DataFrame:
     """Typed snapshot rows with their source file, line number and file time."""
+    rest = ", ".join(ident(c) for c in (*LAYOUT, "file_name", "line_no", "file_modified"))
     return classified.where(F.col("status") == KEPT).select(
-        *LAYOUT, "file_name", "line_no", "file_modified")
+        F.expr(f"struct({rest})").alias("_k")).select("_k.*")
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
@@ -96,8 +101,7 @@ def newest_per_key(rows: DataFrame) -> DataFrame:
     A maximum over an ordered struct is a partial aggregate, so a key repeated in many
     files costs one partial row per map task.
     """
-    order = F.struct(F.col("file_modified"), F.col("line_no"),
-                     *[F.col(c) for c in LAYOUT if c not in ("serial_number", "date")])
+    order = F.expr(named_struct(["file_modified", "line_no"]
+                                + [c for c in LAYOUT if c not in ("serial_number", "date")]))
     best = rows.groupBy("serial_number", "date").agg(F.max(order).alias("_w"))
-    return best.select(*[F.col(c) if c in ("serial_number", "date") else F.col(f"_w.{c}").alias(c)
-                         for c in LAYOUT])
+    return unpack(best, "_w", kept=("serial_number", "date"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from smartfleet import storage
+from smartfleet.functions.sql import text
 from smartfleet.layout import BIN_TABLE_SCHEMA, DEFAULT_ATTRIBUTES, Attribute, Bin
 from smartfleet.operators.cohorts import failure_records
 from smartfleet.operators.ranking import positions
@@ -78,14 +79,13 @@ class Clusters:
 
 def _nearest(centres_by_attr: dict[str, list[float]]):
     """Index of the nearest centre (ties to the lower), per attribute, as an expression."""
-    v = F.col("value").cast("double")
-    expr = None
+    cases = []
     for attr, centres in centres_by_attr.items():
-        dist = F.array(*[F.abs(v - F.lit(float(c))) for c in centres])
-        idx = F.array_position(dist, F.array_min(dist)) - 1
-        expr = (F.when(F.col("attribute") == attr, idx) if expr is None
-                else expr.when(F.col("attribute") == attr, idx))
-    return expr
+        dist = "array(" + ", ".join(f"abs(CAST(value AS DOUBLE) - CAST({float(c)!r} AS DOUBLE))"
+                                    for c in centres) + ")"
+        cases.append(f"WHEN attribute = {text(attr)} THEN "
+                     f"CAST(array_position({dist}, array_min({dist})) - 1 AS INT)")
+    return F.expr("CASE " + " ".join(cases) + " END")
 
 
 def _lloyd_round(hist: DataFrame, centres_by_attr: dict[str, list[float]]):
@@ -106,13 +106,13 @@ def _lloyd_round(hist: DataFrame, centres_by_attr: dict[str, list[float]]):
 
 def _within(limits: dict[str, int | None]):
     """Rows of the listed attributes, each capped at its limit (None: no cap)."""
-    cond = F.lit(False)
+    parts = []
     for attr, limit in limits.items():
-        c = F.col("attribute") == attr
+        c = f"attribute = {text(attr)}"
         if limit is not None:
-            c = c & (F.col("value") <= limit)
-        cond = cond | c
-    return cond
+            c += f" AND value <= {int(limit)}"
+        parts.append(f"({c})")
+    return F.expr(" OR ".join(parts) if parts else "false")
 
 
 def seeds(hist: DataFrame, limits: dict[str, int | None], k: int = K) -> dict[str, list[float]]:
@@ -128,11 +128,8 @@ def seeds(hist: DataFrame, limits: dict[str, int | None], k: int = K) -> dict[st
     wanted = [(a, r) for a, m in counts.items() for r in seed_ranks(m, k)]
     if not wanted:
         return {}
-    picks = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(r).cast("long").alias("r"))
-                      for a, r in wanted])
-    rows = hist.where(F.array_contains(picks, F.struct(F.col("attribute").alias("a"),
-                                                       F.col("rank").alias("r")))).select(
-        "attribute", "value").collect()
+    picks = " OR ".join(f"(attribute = {text(a)} AND rank = {r})" for a, r in wanted)
+    rows = hist.where(F.expr(picks)).select("attribute", "value").collect()
     out: dict[str, list[float]] = {}
     for r in rows:
         out.setdefault(r["attribute"], []).append(float(r["value"]))

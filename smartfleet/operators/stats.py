@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smartfleet.functions.sql import ident, text
 from smartfleet.layout import DEFAULT_TEMPERATURE, LAYOUT, NUMERIC_COLUMNS, TEMPERATURE_COLUMN
 
 
@@ -40,20 +41,24 @@ def daily_failures(df: DataFrame) -> DataFrame:
     return df.groupBy("date").agg(F.count_if(F.col("failure") == 1).alias("failures"))
 
 
-def _unpivot_counts(row_df: DataFrame, names: list[str], measures: tuple[str, ...],
-                    keep: tuple[str, ...] = ()) -> DataFrame:
-    """Turn wide rows of per-column counts (``<measure>_<column>``) into one row per column."""
-    entries = F.array(*[
-        F.struct(F.lit(LAYOUT.index(c)).alias("column_index"), F.lit(c).alias("column_name"),
-                 *[F.col(f"{m}_{c}").alias(m) for m in measures])
-        for c in names])
-    return row_df.select(*keep, F.inline(entries))
+def per_column(measures: dict[str, str], columns=LAYOUT) -> Column:
+    """One aggregate expression: an array with a struct of measures per layout column.
+
+    ``measures`` maps an output name to an aggregate template over ``{c}``; the result is
+    unnested with ``inline`` into one row per column.
+    """
+    entries = []
+    for c in columns:
+        fields = [f"'column_index', {LAYOUT.index(c)}", f"'column_name', {text(c)}"]
+        fields += [f"'{m}', {t.format(c=ident(c))}" for m, t in measures.items()]
+        entries.append("named_struct(" + ", ".join(fields) + ")")
+    return F.expr("array(" + ", ".join(entries) + ")")
 
 
 def column_fill_counts(df: DataFrame, columns: tuple[str, ...] = LAYOUT) -> DataFrame:
     """Non-null rows of each column (zeros and negatives count): one scan, one aggregate."""
-    wide = df.agg(*[F.count(F.col(c)).alias(f"n_values_{c}") for c in columns])
-    return _unpivot_counts(wide, list(columns), ("n_values",))
+    return df.agg(per_column({"n_values": "count({c})"}, columns).alias("_c")).select(
+        F.inline("_c"))
 
 
 def rank_columns(counts: DataFrame) -> DataFrame:
@@ -72,17 +77,15 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def column_positive_counts(df: DataFrame, columns: tuple[str, ...] = NUMERIC_COLUMNS) -> DataFrame:
-    wide = df.agg(*[F.count_if(F.col(c) > 0).alias(f"n_positive_{c}") for c in columns],
-                  *[F.count(F.col(c)).alias(f"n_values_{c}") for c in columns])
-    return _unpivot_counts(wide, list(columns), ("n_positive", "n_values")).select(
-        F.col("column_index").cast("int"), "column_name", "n_positive", "n_values")
+    measures = {"n_positive": "count_if({c} > 0)", "n_values": "count({c})"}
+    return df.agg(per_column(measures, columns).alias("_c")).select(F.inline("_c"))
 
 
 def column_fill_by_model(df: DataFrame, columns: tuple[str, ...] = LAYOUT) -> DataFrame:
     wide = df.groupBy("model").agg(F.count("*").alias("rows"),
-                                   *[F.count(F.col(c)).alias(f"n_values_{c}") for c in columns])
-    return _unpivot_counts(wide, list(columns), ("n_values",), keep=("model", "rows")).select(
-        "model", F.col("column_index").cast("int"), "column_name", "rows", "n_values")
+                                   per_column({"n_values": "count({c})"}, columns).alias("_c"))
+    return wide.select("model", "rows", F.inline("_c")).select(
+        "model", "column_index", "column_name", "rows", "n_values")
 
 
 def daily_failures_by_model(df: DataFrame) -> DataFrame:

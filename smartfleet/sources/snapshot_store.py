@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smartfleet import storage
-from smartfleet.layout import LAYOUT
+from smartfleet.sources.tables import in_layout
 
 COMMITS = "_commits"
 
@@ -63,14 +63,13 @@ def read_current(spark: SparkSession, table: str, days: list[str] | None = None)
         from smartfleet.layout import snapshot_schema
         return spark.createDataFrame([], snapshot_schema())
     df = spark.read.option("basePath", table).parquet(*sorted(paths.values()))
-    return df.select(F.col("date").cast("date").alias("date"),
-                     *[F.col(c) for c in LAYOUT if c != "date"])
+    return in_layout(df.withColumn("date", F.col("date").cast("date")))
 
 
 def write_days(spark: SparkSession, table: str, rows: DataFrame) -> str:
     """Write ``rows`` as new versions of their days and commit them; returns the run id."""
     run = storage.run_id()
-    (rows.select(*LAYOUT).withColumn("v", F.lit(run))
+    (in_layout(rows).withColumn("v", F.lit(run))
      .write.mode("append").partitionBy("date", "v").parquet(table))
     fs, marker = _fs(spark, f"{table}/{COMMITS}/{run}")
     fs.create(marker, False).close()
@@ -79,7 +78,7 @@ def write_days(spark: SparkSession, table: str, rows: DataFrame) -> str:
 
 def initialize(spark: SparkSession, table: str, rows: DataFrame) -> str:
     """Create the table from ``rows`` with identical repeated rows reduced to one."""
-    return write_days(spark, table, rows.select(*LAYOUT).distinct())
+    return write_days(spark, table, in_layout(rows).distinct())
 
 
 def merge(spark: SparkSession, table: str, winners: DataFrame) -> list[str]:
@@ -88,12 +87,12 @@ def merge(spark: SparkSession, table: str, winners: DataFrame) -> list[str]:
     Only the days present in ``winners`` are rewritten: their current rows with other
     keys (distinct), plus the winners. Returns the days rewritten.
     """
-    winners = storage.checkpoint(winners.select(*LAYOUT))
+    winners = storage.checkpoint(in_layout(winners))
     days = sorted(str(r["date"]) for r in winners.select("date").distinct().collect())
     if not days:
         return []
     current = read_current(spark, table, days)
     kept = current.join(winners.select("serial_number", "date"),
-                        ["serial_number", "date"], "left_anti").select(*LAYOUT).distinct()
+                        ["serial_number", "date"], "left_anti").distinct()
     write_days(spark, table, kept.unionByName(winners))
     return days

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smartfleet.functions.sql import ident
 from smartfleet.layout import LAYOUT, snapshot_schema
 
 SNAPSHOTS = "smart_daily"
@@ -18,7 +19,15 @@ def table_path(folder: str, name: str) -> str:
 
 def read_snapshot_table(spark: SparkSession, folder: str) -> DataFrame:
     """The loaded daily snapshots (one row per drive per day as delivered), 95 columns."""
-    return spark.read.parquet(table_path(folder, SNAPSHOTS)).select(*LAYOUT)
+    return in_layout(spark.read.parquet(table_path(folder, SNAPSHOTS)))
+
+
+def in_layout(df: DataFrame) -> DataFrame:
+    """``df`` with exactly the layout columns, in layout order."""
+    if df.columns == list(LAYOUT):
+        return df
+    cols = ", ".join(ident(c) for c in LAYOUT)
+    return df.select(F.expr(f"struct({cols})").alias("_l")).select("_l.*")
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smartfleet import storage
-from smartfleet.functions.records import as_records, newest_first_key
+from smartfleet.functions.records import as_records, newest_first_key, unpack
 from smartfleet.functions.csv_fields import strip_cr
-from smartfleet.layout import HEADER_LINE, LAYOUT, snapshot_schema
+from smartfleet.layout import HEADER_LINE, snapshot_schema
 from smartfleet.operators import ingest as I
 from smartfleet.operators import stats as S
-from smartfleet.sources.tables import CSV_LINES, SNAPSHOTS
+from smartfleet.sources.tables import CSV_LINES, SNAPSHOTS, in_layout
 from smartfleet.streaming.keyed_table import batch_writer, read_latest
 
 CSV_LINES_SCHEMA = ("line_id bigint, file_name string, file_modified timestamp, "
@@ -60,7 +60,7 @@ def snapshot_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
               .option("pathGlobFilter", f"{table}*.parquet"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select(*LAYOUT)
+    return in_layout(reader.parquet(folder))
 
 
 def csv_line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None,
@@ -142,9 +142,7 @@ def latest_per_drive_stream(spark: SparkSession, source: DataFrame,
     newest = source.groupBy("serial_number").agg(F.max(newest_first_key()).alias("r"))
     run(_update_to_log(newest, paths))
     current = read_latest(spark, paths.sink(), ["serial_number"])
-    rows = current.select(*[F.col("serial_number") if c == "serial_number"
-                            else F.col(f"r.{c}").alias(c) for c in LAYOUT])
-    return as_records(rows)
+    return as_records(unpack(current, "r", kept=("serial_number",)))
 
 
 def stream_latest_per_drive(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,13 +155,9 @@ def stream_latest_per_drive(spark: SparkSession, folder: str) -> DataFrame:
 def column_profile_stream(spark: SparkSession, source: DataFrame,
                           paths: StreamPaths) -> DataFrame:
     """Running fill counts of all 95 columns; ranked when read."""
-    counts = source.agg(*[F.count(F.col(c)).alias(f"n_values_{c}") for c in LAYOUT])
+    counts = source.agg(S.per_column({"n_values": "count({c})"}).alias("counts"))
     run(_update_to_log(counts, paths))
-    wide = read_latest(spark, paths.sink(), [])
-    entries = F.array(*[F.struct(F.lit(i).alias("column_index"), F.lit(c).alias("column_name"),
-                                 F.col(f"n_values_{c}").alias("n_values"))
-                        for i, c in enumerate(LAYOUT)])
-    return S.rank_columns(wide.select(F.inline(entries)))
+    return S.rank_columns(read_latest(spark, paths.sink(), []).select(F.inline("counts")))
 
 
 def stream_column_profile(spark: SparkSession, folder: str) -> DataFrame:
