@@ -36,7 +36,13 @@ def _integer(f: str, sql_type: str) -> str:
 
 
 def parsed_struct(fields: str = "_fields") -> Column:
-    """The 95 typed layout columns, as one struct, parsed from the split line ``fields``."""
+    """The key columns and the ``readings`` array, as one struct, parsed from ``fields``.
+
+    The 90 readings stay one array (one field to the planner, so whole-stage code
+    generation stays on), parsed by a single lambda over their positions.
+    """
+    reading = (f"x -> CASE WHEN get({ident(fields)}, x) RLIKE '{_INTEGER}' "
+               f"THEN try_cast(get({ident(fields)}, x) AS bigint) END")
     parts = [
         f"'date', CASE WHEN {_get(fields, 0)} RLIKE '{_DATE}' "
         f"THEN try_to_date({_get(fields, 0)}, 'yyyy-MM-dd') END",
@@ -44,7 +50,6 @@ def parsed_struct(fields: str = "_fields") -> Column:
         f"'model', nullif({_get(fields, 2)}, '')",
         f"'capacity_bytes', {_integer(_get(fields, 3), 'bigint')}",
         f"'failure', {_integer(_get(fields, 4), 'int')}",
+        f"'readings', transform(sequence(5, {4 + len(READING_COLUMNS)}), {reading})",
     ]
-    parts += [f"'{c}', {_integer(_get(fields, 5 + i), 'bigint')}"
-              for i, c in enumerate(READING_COLUMNS)]
     return F.expr("named_struct(" + ", ".join(parts) + ")")

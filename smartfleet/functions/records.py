@@ -52,10 +52,10 @@ def newest_first_key(partition: str = "serial_number") -> Column:
 def layout_order_desc(exclude: tuple[str, ...] = ()) -> list[Column]:
     """Every layout column except ``exclude``, descending with nulls last, in layout order.
 
-    Expressed as one descending struct key: a struct orders field by field with null
-    fields first, so descending puts nulls last within every field.
+    Plain column sort keys (not one struct key) keep the sort's schema narrow enough for
+    whole-stage code generation.
     """
-    return [F.expr(named_struct([c for c in LAYOUT if c not in exclude])).desc()]
+    return [F.desc_nulls_last(c) for c in LAYOUT if c not in exclude]
 
 
 def unpack(df: DataFrame, struct_col: str, kept: tuple[str, ...] = ()) -> DataFrame:

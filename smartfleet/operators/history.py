@@ -22,8 +22,9 @@ def newest_first():
 
 def record_offsets(df: DataFrame) -> DataFrame:
     """Every row with ``offset`` (0 = newest) and ``records`` (the drive's row count)."""
-    ranked = positions(df, "serial_number", newest_first(), name="offset")
-    return ranked.join(key_sizes(df, "serial_number"), "serial_number")
+    sizes = key_sizes(df, "serial_number")
+    ranked = positions(df, "serial_number", newest_first(), name="offset", sizes=sizes)
+    return ranked.join(sizes, "serial_number")
 
 
 def newest_records(df: DataFrame, n: int) -> DataFrame:

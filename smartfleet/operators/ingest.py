@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smartfleet.functions.csv_fields import FIELD_COUNT, parsed_struct, split_fields, strip_cr
-from smartfleet.functions.records import unpack
-from smartfleet.functions.sql import ident, named_struct
-from smartfleet.layout import HEADER_LINE, LAYOUT
+from smartfleet.functions.records import from_records
+from smartfleet.functions.sql import ident, named_struct, text
+from smartfleet.layout import HEADER_LINE
 
 KEPT, EMPTY, HEADER, REJECTED = "kept", "empty", "header", "rejected"
+RECORD_FIELDS = ("date", "serial_number", "model", "capacity_bytes", "failure", "readings")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -41,38 +42,38 @@ def classify_with(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def classify_joined(lines: DataFrame) -> DataFrame:
     """Classify and parse lines that carry ``first_line_no`` and ``header_ok``."""
-    joined = lines.withColumn("_text", strip_cr("line"))
-    joined = joined.withColumn("_fields", split_fields(F.col("_text")))
-    is_empty = F.col("_text") == ""
-    is_header = F.col("header_ok") & ((F.col("line_no") == F.col("first_line_no"))
-                                      | (F.col("_text") == F.lit(HEADER_LINE)))
-    parsed = (joined.select("*", parsed_struct("_fields").alias("_p"),
-                            F.size("_fields").alias("_n"))
-              .select("*", "_p.*").drop("_p", "_fields"))
-    bad_key = F.col("date").isNull() | F.col("serial_number").isNull()
-    status = (F.when(is_empty, F.lit(EMPTY))
-              .when(~F.col("header_ok"), F.lit(REJECTED))
-              .when(is_header, F.lit(HEADER))
-              .when(F.col("_n") > FIELD_COUNT, F.lit(REJECTED))
-              .when(bad_key, F.lit(REJECTED))
-              .otherwise(F.lit(KEPT)))
-    reason = (F.when(is_empty, None)
-              .when(~F.col("header_ok"), F.lit("bad_header"))
-              .when(is_header, None)
-              .when(F.col("_n") > FIELD_COUNT, F.lit("too_many_fields"))
-              .when(bad_key, F.lit("bad_key")))
-    return parsed.withColumn("status", status).withColumn("reason", reason).drop("_text", "_n")
+    header = text(HEADER_LINE)
+    empty = "_text = ''"
+    is_header = f"header_ok AND (line_no = first_line_no OR _text = {header})"
+    too_many = f"size(_fields) > {FIELD_COUNT}"
+    bad_key = "_p.date IS NULL OR _p.serial_number IS NULL"
+    status = (f"CASE WHEN {empty} THEN '{EMPTY}' WHEN NOT header_ok THEN '{REJECTED}' "
+              f"WHEN {is_header} THEN '{HEADER}' WHEN {too_many} THEN '{REJECTED}' "
+              f"WHEN {bad_key} THEN '{REJECTED}' ELSE '{KEPT}' END")
+    reason = (f"CASE WHEN {empty} THEN NULL WHEN NOT header_ok THEN 'bad_header' "
+              f"WHEN {is_header} THEN NULL WHEN {too_many} THEN 'too_many_fields' "
+              f"WHEN {bad_key} THEN 'bad_key' END")
+    staged = lines.select("*", strip_cr("line").alias("_text"))
+    staged = staged.select("*", split_fields(F.col("_text")).alias("_fields"))
+    staged = staged.select("*", parsed_struct("_fields").alias("_p"))
+    keep = [ident(c) for c in lines.columns]
+    return staged.selectExpr(*keep, *[f"_p.{c}" for c in RECORD_FIELDS],
+                             f"{status} AS status", f"{reason} AS reason")
 
 
 def classify(lines: DataFrame) -> DataFrame:
     return classify_with(lines, file_headers(lines))
 
 
-def kept_rows(classified: DataFrame) -> DataFrame:
-    """Typed snapshot rows with their source file, line number and file time."""
-    rest = ", ".join(ident(c) for c in (*LAYOUT, "file_name", "line_no", "file_modified"))
+def kept_records(classified: DataFrame) -> DataFrame:
+    """Kept lines as records (key columns and ``readings``) with file, line and file time."""
     return classified.where(F.col("status") == KEPT).select(
-        F.expr(f"struct({rest})").alias("_k")).select("_k.*")
+        *RECORD_FIELDS, "file_name", "line_no", "file_modified")
+
+
+def kept_rows(classified: DataFrame) -> DataFrame:
+    """Kept lines as wide snapshot rows with their file name, line number and file time."""
+    return from_records(kept_records(classified), "file_name", "line_no", "file_modified")
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
@@ -95,13 +96,14 @@ def file_summary(classified: DataFrame) -> DataFrame:
         F.max(F.when(kept, F.col("date"))).alias("max_date"))
 
 
-def newest_per_key(rows: DataFrame) -> DataFrame:
-    """One row per (serial_number, date): the one from the latest file, then larger line.
+def newest_per_key(records: DataFrame) -> DataFrame:
+    """One record per (serial_number, date): the one from the latest file, then larger line.
 
-    A maximum over an ordered struct is a partial aggregate, so a key repeated in many
-    files costs one partial row per map task.
+    ``records`` are kept records (see ``kept_records``). A maximum over an ordered struct
+    is a partial aggregate, so a key repeated in many files costs one partial row per task.
     """
-    order = F.expr(named_struct(["file_modified", "line_no"]
-                                + [c for c in LAYOUT if c not in ("serial_number", "date")]))
-    best = rows.groupBy("serial_number", "date").agg(F.max(order).alias("_w"))
-    return unpack(best, "_w", kept=("serial_number", "date"))
+    order = F.expr(named_struct(["file_modified", "line_no", "model", "capacity_bytes",
+                                 "failure", "readings"]))
+    best = records.groupBy("serial_number", "date").agg(F.max(order).alias("_w"))
+    return best.select("date", "serial_number", "_w.model", "_w.capacity_bytes",
+                       "_w.failure", "_w.readings")

@@ -1,10 +1,16 @@
-"""Positions of rows within a key, in a given order, without sending a key to one task.
+"""Positions of rows within a key, in a given order, without sending a hot key to one task.
 
 A window ``row_number()`` over ``partitionBy(key)`` sorts every key in a single task,
 which stalls when one key (a bogus serial number, one attribute's values) holds a large
-share of the rows. Here the rows are range-partitioned and sorted on ``(key, order)`` so
-a hot key spreads over many partitions; each row gets its index within its partition,
-and a small per-(partition, key) table of counts turns local indexes into positions.
+share of the rows. Keys are therefore split by their row count, found by a partial
+aggregation:
+
+* ordinary keys (at most ``hot_rows`` rows each) are numbered by a plain window, whose
+  groups are bounded by that threshold;
+* hot keys (more rows; there are at most ``rows / hot_rows`` of them, so their list is
+  small and broadcast) are range-partitioned and sorted on ``(key, order)``, spreading
+  each over many partitions. Each row gets its index within its partition, and a small
+  per-(partition, key) table of counts turns local indexes into positions.
 """
 
 from __future__ import annotations
@@ -14,18 +20,19 @@ from pyspark.sql import functions as F
 
 _INDEX_BITS = 33  # monotonically_increasing_id: partition id above bit 33, row index below
 
+# A key with more rows than this is numbered across partitions.
+HOT_ROWS = 2_000_000
 
-def positions(df: DataFrame, key: str, order: list[Column], name: str = "position",
-              partitions: int | None = None) -> DataFrame:
-    """``df`` with a 0-based ``name`` column: each row's position within its ``key``.
 
-    ``order`` must be a total order up to identical rows (ties between identical rows
-    are harmless). The per-(partition, key) table has at most one row per key plus one
-    per partition; adaptive execution broadcasts it when it proves small.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(key), *order)
+def key_sizes(df: DataFrame, key: str, name: str = "records") -> DataFrame:
+    """Rows per key, by partial aggregation."""
+    return df.groupBy(key).agg(F.count("*").alias(name))
+
+
+def ranged_positions(df: DataFrame, key: str, order: list[Column], name: str,
+                     partitions: int) -> DataFrame:
+    """Positions by range partitioning; suits keys far larger than one task."""
+    ranged = (df.repartitionByRange(partitions, F.col(key), *order)
               .sortWithinPartitions(F.col(key), *order)
               .withColumn("_rid", F.monotonically_increasing_id()))
     ranged = ranged.select("*", F.shiftright("_rid", _INDEX_BITS).alias("_pid"),
@@ -42,6 +49,25 @@ def positions(df: DataFrame, key: str, order: list[Column], name: str = "positio
             .drop("_rid", "_pid", "_idx", "_base"))
 
 
-def key_sizes(df: DataFrame, key: str, name: str = "records") -> DataFrame:
-    """Rows per key, by partial aggregation."""
-    return df.groupBy(key).agg(F.count("*").alias(name))
+def positions(df: DataFrame, key: str, order: list[Column], name: str = "position",
+              partitions: int | None = None, hot_rows: int = HOT_ROWS,
+              sizes: DataFrame | None = None) -> DataFrame:
+    """``df`` with a 0-based ``name`` column: each row's position within its ``key``.
+
+    ``order`` must be a total order up to identical rows (ties between identical rows are
+    harmless). ``sizes`` may pass precomputed ``(key, records)`` counts.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = key_sizes(df, key) if sizes is None else sizes
+    count_col = [c for c in sizes.columns if c != key][0]
+    hot = sizes.where(F.col(count_col) > hot_rows).select(key)
+    hot_keys = hot.count()
+    w = Window.partitionBy(key).orderBy(*order)
+    if hot_keys == 0:
+        return df.withColumn(name, F.row_number().over(w) - 1)
+    # At most rows / hot_rows keys: a bounded list, broadcast to both sides.
+    hot = F.broadcast(hot)
+    cold = df.join(hot, key, "left_anti").withColumn(name, F.row_number().over(w) - 1)
+    warm = ranged_positions(df.join(hot, key, "left_semi"), key, order, name, n)
+    return cold.unionByName(warm.select(*cold.columns))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smartfleet import storage
-from smartfleet.functions.records import as_records
+from smartfleet.functions.records import as_records, from_records
 from smartfleet.layout import HEADER_LINE, LAYOUT, READING_COLUMNS
 from smartfleet.operators import ingest as I
 from smartfleet.plans.sql_fragments import RECORD
@@ -20,9 +20,7 @@ def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def typed_rows(classified: DataFrame) -> DataFrame:
     """Kept lines as records (key columns and ``readings``) with file name and line number."""
-    return as_records(I.kept_rows(classified), "file_name", "line_no").select(
-        "date", "serial_number", "model", "capacity_bytes", "failure", "readings",
-        "file_name", "line_no")
+    return I.kept_records(classified).select(*I.RECORD_FIELDS, "file_name", "line_no")
 
 
 def ingest_snapshot_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +54,7 @@ def merge_snapshot_batch(spark: SparkSession, folder: str) -> DataFrame:
     table = storage.store_dir(spark, "snapshot_table", folder)
     if not snapshot_store.exists(spark, table):
         snapshot_store.initialize(spark, table, read_snapshot_table(spark, folder))
-    winners = I.newest_per_key(I.kept_rows(classified_lines(spark, folder)))
+    winners = from_records(I.newest_per_key(I.kept_records(classified_lines(spark, folder))))
     snapshot_store.merge(spark, table, winners)
     return as_records(snapshot_store.read_current(spark, table))
 

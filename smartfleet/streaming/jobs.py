@@ -191,9 +191,8 @@ def csv_ingest_stream(spark: SparkSession, lines: DataFrame, paths: StreamPaths,
 
     Returns ``(landing rows, quarantine)`` as read from the two sinks.
     """
-    rows = as_records(I.kept_rows(classified_line_stream(lines, delay)), "file_name", "line_no")
-    rows = rows.select("date", "serial_number", "model", "capacity_bytes", "failure",
-                       "readings", "file_name", "line_no")
+    rows = I.kept_records(classified_line_stream(lines, delay)).select(
+        *I.RECORD_FIELDS, "file_name", "line_no")
     rejects = I.quarantine(classified_line_stream(lines, delay))
     landing_q = _append_to_files(rows, paths, "landing")
     quarantine_q = _append_to_files(rejects, paths, "quarantine")

@@ -12,10 +12,13 @@ def test_positions_equal_row_number_with_a_hot_key(spark):
     cold = [(f"k{i % 37}", i % 5, i) for i in range(700)]
     df = spark.createDataFrame(hot + cold, "key string, a int, b int").repartition(7)
     order = [F.col("a").desc(), F.col("b").asc()]
-    got = positions(df, "key", order, partitions=16).select("key", "b", "position")
+    got = positions(df, "key", order, partitions=16, hot_rows=1000).select(
+        "key", "b", "position")
     w = Window.partitionBy("key").orderBy(*order)
     want = df.select("key", "b", (F.row_number().over(w) - 1).alias("position"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    plain = positions(df, "key", order).select("key", "b", "position")
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_hot_key_is_spread_over_partitions(spark):

@@ -34,7 +34,8 @@ def test_merge_rewrites_only_changed_days_and_is_idempotent(spark, data_dir):
     snapshot_store.initialize(spark, table, read_snapshot_table(spark, folder))
     before = snapshot_store.current_paths(spark, table)
     from smartfleet.operators import ingest as I
-    winners = I.newest_per_key(I.kept_rows(ingest.classified_lines(spark, folder)))
+    from smartfleet.functions.records import from_records
+    winners = from_records(I.newest_per_key(I.kept_records(ingest.classified_lines(spark, folder))))
     days = snapshot_store.merge(spark, table, winners)
     after = snapshot_store.current_paths(spark, table)
     changed = {d for d in after if before.get(d) != after[d]}

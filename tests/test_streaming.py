@@ -49,6 +49,6 @@ def test_csv_stream_with_files_split_across_batches(spark, data_dir):
     rows, rejects = streaming.csv_ingest_stream(
         spark, streaming.csv_line_stream(spark, src, 1), paths)
     batch = I.classify(lines)
-    want_rows = I.kept_rows(batch).select("file_name", "line_no")
+    want_rows = I.kept_records(batch).select("file_name", "line_no")
     assert rows_of_spark(rows.select("file_name", "line_no")) == rows_of_spark(want_rows)
     assert rows_of_spark(rejects) == rows_of_spark(I.quarantine(batch))
