@@ -77,20 +77,23 @@ class Clusters:
         return [round_half_up(c) for c in self.centres]
 
 
-def _nearest(centres_by_attr: dict[str, list[float]]):
-    """Index of the nearest centre (ties to the lower), per attribute, as an expression."""
-    cases = []
-    for attr, centres in centres_by_attr.items():
-        dist = "array(" + ", ".join(f"abs(CAST(value AS DOUBLE) - CAST({float(c)!r} AS DOUBLE))"
-                                    for c in centres) + ")"
-        cases.append(f"WHEN attribute = {text(attr)} THEN "
-                     f"CAST(array_position({dist}, array_min({dist})) - 1 AS INT)")
-    return F.expr("CASE " + " ".join(cases) + " END")
+_DISTANCES = "transform(centres, c -> abs(CAST(value AS DOUBLE) - c))"
+# Index of the nearest centre; array_position finds the first minimum, so ties go lower.
+_NEAREST = "CAST(array_position(_d, array_min(_d)) - 1 AS INT)"
 
 
 def _lloyd_round(hist: DataFrame, centres_by_attr: dict[str, list[float]]):
-    assigned = (hist.where(F.col("attribute").isin(list(centres_by_attr)))
-                .withColumn("cluster", _nearest(centres_by_attr)))
+    """One assignment and update over all attributes: one aggregation job.
+
+    The centres travel as a small broadcast table (at most k per attribute), not as
+    literals, so every round runs the same generated code.
+    """
+    centres = hist.sparkSession.createDataFrame(
+        [(a, [float(c) for c in cs]) for a, cs in centres_by_attr.items()],
+        "attribute string, centres array<double>")
+    assigned = (hist.join(F.broadcast(centres), "attribute")
+                .select("attribute", "value", "weight", F.expr(_DISTANCES).alias("_d"))
+                .select("attribute", "value", "weight", F.expr(_NEAREST).alias("cluster")))
     rows = (assigned.groupBy("attribute", "cluster")
             .agg(F.sum((F.col("value").cast("decimal(38,0)")
                         * F.col("weight").cast("decimal(38,0)"))).alias("s"),
