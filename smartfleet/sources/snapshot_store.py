@@ -69,7 +69,9 @@ def read_current(spark: SparkSession, table: str, days: list[str] | None = None)
 def write_days(spark: SparkSession, table: str, rows: DataFrame) -> str:
     """Write ``rows`` as new versions of their days and commit them; returns the run id."""
     run = storage.run_id()
-    (in_layout(rows).withColumn("v", F.lit(run))
+    # Rebalancing on the day lets adaptive execution pack each day into few files and
+    # split a large day into advisory-sized pieces.
+    (in_layout(rows).withColumn("v", F.lit(run)).hint("rebalance", "date")
      .write.mode("append").partitionBy("date", "v").parquet(table))
     fs, marker = _fs(spark, f"{table}/{COMMITS}/{run}")
     fs.create(marker, False).close()

@@ -15,19 +15,17 @@ from smartfleet.functions.items import basket_line
 
 def write_versioned(df: DataFrame, table_dir: str, partition_by: str | None = None) -> str:
     """Write ``df`` as a new committed Parquet version of the table at ``table_dir``."""
-    path = storage.new_version_dir(table_dir)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return path
+    return write_parquet(df, storage.new_version_dir(table_dir), partition_by)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> str:
-    writer = df.write.mode("errorifexists")
+    """Write Parquet; a partitioned write is rebalanced on its partition column first, so
+    each partition gets few files and a large one is split over several tasks."""
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(
+            partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -53,8 +53,10 @@ def _join(root: str, *parts: str) -> str:
 
 
 def run_id() -> str:
-    """A name that sorts by creation time and is unique across concurrent runs."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"-{uuid.uuid4().hex[:12]}"
+    """A name that sorts by creation time (to the nanosecond) and is unique across runs."""
+    ns = time.time_ns()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(ns // 1_000_000_000))
+    return f"{stamp}{ns % 1_000_000_000:09d}-{uuid.uuid4().hex[:12]}"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
