@@ -120,3 +120,22 @@ def approx_distinct_drives(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     return df.groupBy("date").agg(
         F.approx_count_distinct("serial_number", rsd).alias("drives"),
         F.count("*").alias("rows"))
+
+
+def model_failure_rates(df: DataFrame) -> DataFrame:
+    """Per model: drives, drive-days, failed drives, failure rows and the annualized rate.
+
+    The rate is failed drives per drive-year (``failed_drives / drive_days * 365``), the
+    usual fleet measure. Drive-days and failed drives come from distinct (drive, day) and
+    (drive) pairs, found by stacked partial aggregations.
+    """
+    per_day = df.groupBy("model", "serial_number", "date").agg(
+        F.count_if(F.col("failure") == 1).alias("fails"))
+    per_drive = per_day.groupBy("model", "serial_number").agg(
+        F.count("*").alias("days"), F.sum("fails").alias("fails"))
+    return (per_drive.groupBy("model").agg(
+        F.count("*").alias("drives"), F.sum("days").alias("drive_days"),
+        F.count_if(F.col("fails") > 0).alias("failed_drives"),
+        F.sum("fails").alias("failure_rows"))
+        .withColumn("annualized_failure_rate",
+                    F.col("failed_drives") / F.col("drive_days") * F.lit(365.0)))

@@ -50,6 +50,11 @@ def model_fleet_daily(spark: SparkSession, folder: str) -> DataFrame:
     return S.model_fleet_daily(read_snapshot_table(spark, folder))
 
 
+def model_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed drives per drive-year for each model, with the counts behind it."""
+    return S.model_failure_rates(read_snapshot_table(spark, folder))
+
+
 def approx_daily_temperature_median(spark: SparkSession, folder: str) -> DataFrame:
     return S.approx_daily_temperature(read_snapshot_table(spark, folder))
 
@@ -93,3 +98,13 @@ MODEL_FLEET_DAILY_SQL = (
     "SELECT date, model, count(DISTINCT serial_number) AS drives, count(*) AS rows, "
     "CAST(sum(CASE WHEN capacity_bytes > 0 THEN capacity_bytes ELSE 0 END) AS DECIMAL(38,0)) "
     "AS capacity_bytes FROM smart_daily GROUP BY date, model")
+MODEL_FAILURE_RATES_SQL = """
+WITH d AS (SELECT model, serial_number, date, count(*) FILTER (WHERE failure = 1) AS fails
+           FROM smart_daily GROUP BY model, serial_number, date),
+s AS (SELECT model, serial_number, count(*) AS days, sum(fails) AS fails
+      FROM d GROUP BY model, serial_number)
+SELECT model, count(*) AS drives, sum(days) AS drive_days,
+       count(*) FILTER (WHERE fails > 0) AS failed_drives, sum(fails) AS failure_rows,
+       count(*) FILTER (WHERE fails > 0) / sum(days) * 365.0 AS annualized_failure_rate
+FROM s GROUP BY model
+"""

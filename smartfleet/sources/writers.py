@@ -79,3 +79,11 @@ def write_report(df: DataFrame, path: str) -> str:
     """A small report table as headed CSV."""
     df.coalesce(1).write.mode("errorifexists").csv(path, header=True)
     return path
+
+
+def write_cohort_csv(rows: DataFrame, path: str, header: bool = False) -> str:
+    """A cohort as comma-separated lines in the 95-column layout (empty field = missing)."""
+    from smartfleet.sources.tables import in_layout
+    in_layout(rows).write.mode("errorifexists").csv(path, header=header, emptyValue="",
+                                                   nullValue="", dateFormat="yyyy-MM-dd")
+    return path

@@ -52,6 +52,7 @@ CASES = [
     ("column_fill_by_model", stats.column_fill_by_model, stats.COLUMN_FILL_BY_MODEL_SQL),
     ("daily_failures_by_model", stats.daily_failures_by_model, stats.DAILY_FAILURES_BY_MODEL_SQL),
     ("model_fleet_daily", stats.model_fleet_daily, stats.MODEL_FLEET_DAILY_SQL),
+    ("model_failure_rates", stats.model_failure_rates, stats.MODEL_FAILURE_RATES_SQL),
     ("attribute_values", thresholds.attribute_values, thresholds.ATTRIBUTE_VALUES_SQL),
     ("attribute_histogram", thresholds.attribute_histogram, thresholds.ATTRIBUTE_HISTOGRAM_SQL),
     ("ingest_snapshot_csv", ingest.ingest_snapshot_csv, ingest.INGEST_SNAPSHOT_CSV_SQL),

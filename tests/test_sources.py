@@ -15,6 +15,7 @@ def _line(**values):
 
 
 def test_snapshot_csv_folder(spark, tmp_path):
+    # Made-up CSV lines: CRLF ends, a short row, unparsable numbers and a header-only file.
     (tmp_path / "in").mkdir()
     good = _line(date="2023-01-02", serial_number="S1", model="M", capacity_bytes=5, failure=0,
                  smart_4_raw=28)
@@ -64,3 +65,24 @@ def test_line_formats(spark, tmp_path):
         F.to_date("date").alias("date"), "failures")
     writers.write_daily_failures(report, str(tmp_path / "f"))
     assert _text(tmp_path / "f") == ["2023-01-01,2"]
+
+
+def test_cohort_csv_round_trip(spark, data_dir, tmp_path):
+    from smartfleet.operators.cohorts import failure_records
+    from smartfleet.sources.tables import read_cohort_csv, read_snapshot_table
+    from compare import rows_of_spark
+    rows = failure_records(read_snapshot_table(spark, f"{data_dir}/odd"))
+    for header in (False, True):
+        path = str(tmp_path / f"cohort_{header}")
+        writers.write_cohort_csv(rows, path, header=header)
+        assert rows_of_spark(read_cohort_csv(spark, path, header=header)) == rows_of_spark(rows)
+
+
+def test_transactions_round_trip(spark, data_dir, tmp_path):
+    from smartfleet.plans.mining import failed_baskets
+    from smartfleet.sources.tables import read_snapshot_table, read_transactions
+    from compare import rows_of_spark
+    baskets = failed_baskets(read_snapshot_table(spark, f"{data_dir}/odd")).select("items")
+    writers.write_transactions(baskets, str(tmp_path / "tx"))
+    back = read_transactions(spark, str(tmp_path / "tx"))
+    assert rows_of_spark(back.select(F.array_sort("items"))) == rows_of_spark(baskets)
