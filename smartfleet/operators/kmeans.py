@@ -77,22 +77,27 @@ class Clusters:
         return [round_half_up(c) for c in self.centres]
 
 
-_DISTANCES = "transform(centres, c -> abs(CAST(value AS DOUBLE) - c))"
 # Index of the nearest centre; array_position finds the first minimum, so ties go lower.
 _NEAREST = "CAST(array_position(_d, array_min(_d)) - 1 AS INT)"
 
 
-def _lloyd_round(hist: DataFrame, centres_by_attr: dict[str, list[float]]):
-    """One assignment and update over all attributes: one aggregation job.
+def _centres_map(centres_by_attr: dict[str, list[float]]) -> str:
+    """The centres as one map literal (at most k doubles per attribute).
 
-    The centres travel as a small broadcast table (at most k per attribute), not as
-    literals, so every round runs the same generated code.
+    Constant folding turns it into a single literal that generated code reads by
+    reference, so every round reuses the same compiled code.
     """
-    centres = hist.sparkSession.createDataFrame(
-        [(a, [float(c) for c in cs]) for a, cs in centres_by_attr.items()],
-        "attribute string, centres array<double>")
-    assigned = (hist.join(F.broadcast(centres), "attribute")
-                .select("attribute", "value", "weight", F.expr(_DISTANCES).alias("_d"))
+    entries = [f"{text(a)}, array(" + ", ".join(f"CAST({float(c)!r} AS DOUBLE)" for c in cs) + ")"
+               for a, cs in centres_by_attr.items()]
+    return "map(" + ", ".join(entries) + ")"
+
+
+def _lloyd_round(hist: DataFrame, centres_by_attr: dict[str, list[float]]):
+    """One assignment and update over all attributes: one aggregation job."""
+    distances = (f"transform(element_at({_centres_map(centres_by_attr)}, attribute), "
+                 "c -> abs(CAST(value AS DOUBLE) - c))")
+    assigned = (hist.where(F.col("attribute").isin(list(centres_by_attr)))
+                .select("attribute", "value", "weight", F.expr(distances).alias("_d"))
                 .select("attribute", "value", "weight", F.expr(_NEAREST).alias("cluster")))
     rows = (assigned.groupBy("attribute", "cluster")
             .agg(F.sum((F.col("value").cast("decimal(38,0)")
