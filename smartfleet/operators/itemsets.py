@@ -14,6 +14,7 @@ never lowers the threshold of a much larger one and the over-mining stays bounde
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
@@ -103,20 +104,26 @@ def grouped_frequent_itemsets(baskets: DataFrame, group_col: str,
         T.StructType([T.StructField(group_col, group_type),
                       T.StructField("baskets", T.LongType()),
                       T.StructField("threshold", T.LongType())]))
-    tag = F.col(group_col).cast("string")
-    results = []
-    for members in _size_classes(thresholds):
+    classes = _size_classes(thresholds)
+
+    def fit(members: list):
         part = baskets.where(F.col(group_col).isin(members))
         total = sum(sizes[g] for g in members)
         fit_count = min(thresholds[g] for g in members)
         tagged = part.select(F.transform(
-            F.col(items_col), lambda x: F.concat(tag, F.lit(GROUP_SEP), x)).alias("items"))
+            F.col(items_col),
+            lambda x: F.concat(F.col(group_col).cast("string"), F.lit(GROUP_SEP), x)
+        ).alias("items"))
         # FPGrowth applies ceil(support * total); (t - 0.5) / total makes that exactly t.
         found = _fpgrowth(tagged, "items", max(fit_count - 0.5, 0.0) / total)
-        results.append(found.select(
+        return found.select(
             F.substring_index(F.col("items")[0], GROUP_SEP, 1).alias("_group"),
             F.transform("items", lambda x: F.substring_index(x, GROUP_SEP, -1)).alias("items"),
-            "freq"))
+            "freq")
+
+    # Size classes are independent fits; their jobs run side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=min(len(classes), 8)) as pool:
+        results = list(pool.map(fit, classes))
     mined = results[0]
     for r in results[1:]:
         mined = mined.unionByName(r)

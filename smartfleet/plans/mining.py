@@ -8,6 +8,7 @@ rows with ``failure = 0``, rows without readings included (as empty baskets).
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,16 +92,22 @@ def failed_itemsets_by_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def mine_cohorts(spark: SparkSession, df: DataFrame, bins: list[Bin] | None,
                  out: str) -> DataFrame:
-    """Mine both cohorts with ``bins``; writes baskets and itemsets of each under ``out``."""
-    parts = []
-    for name, baskets in (("FAILED", failed_baskets(df, bins)),
-                          ("HEALTHY", healthy_baskets(df, bins))):
+    """Mine both cohorts with ``bins``; writes baskets and itemsets of each under ``out``.
+
+    The two cohorts are independent, so their jobs are submitted side by side.
+    """
+    def mine(item):
+        name, baskets = item
         baskets = storage.checkpoint(baskets.select("items"))
         writers.write_transactions(baskets, f"{out}/forFrequentPatternMining{name}.txt")
         mined = storage.checkpoint(frequent_itemsets(baskets, MIN_SUPPORT))
         writers.write_itemsets(mined, f"{out}/resultFrequentPatternMining{name}.csv")
-        parts.append(mined.select(F.lit(name).alias("cohort"), "itemset", "freq", "support"))
-    return parts[0].unionByName(parts[1])
+        return mined.select(F.lit(name).alias("cohort"), "itemset", "freq", "support")
+
+    cohorts = [("FAILED", failed_baskets(df, bins)), ("HEALTHY", healthy_baskets(df, bins))]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        failed, healthy = pool.map(mine, cohorts)
+    return failed.unionByName(healthy)
 
 
 def cohort_itemsets(spark: SparkSession, folder: str) -> DataFrame:
