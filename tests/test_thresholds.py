@@ -14,7 +14,7 @@ def _failures(spark, column, values):
                                  for i, v in enumerate(values)])
 
 
-def reference_kmeans(values, k=5, max_iter=20):
+def plain_kmeans(values, k=5, max_iter=20):
     """Plain-Python statement of the clustering rule, for comparison."""
     distinct = sorted(set(values))
     m = len(distinct)
@@ -64,14 +64,14 @@ def test_matches_plain_python_on_real_failure_values(spark, data_dir):
     for r in KM.attribute_values(df).collect():
         values.setdefault(r.attribute, []).append(r.value)
     for attr, vals in values.items():
-        centres, sizes = reference_kmeans(vals)
+        centres, sizes = plain_kmeans(vals)
         assert [half_up(c) for c in centres] == one[attr].rounded
         assert sizes == one[attr].sizes
     two = KM.second_stage(hist, one)
     for attr, vals in values.items():
         cut = KM.cutoffs(one)[attr]
         sub = [v for v in vals if cut is None or v <= cut]
-        centres, _ = reference_kmeans(sub)
+        centres, _ = plain_kmeans(sub)
         assert [half_up(c) for c in centres] == two[attr].rounded
 
 
