@@ -92,10 +92,18 @@ def missing_days(df: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(df: DataFrame) -> DataFrame:
-    """Drive-days with more than one row: copies, and distinct versions among them."""
+    """Drive-days with more than one row: copies, and distinct versions among them.
+
+    Copies per key come from a two-column aggregation; only the rows of repeated keys
+    (a small share) are then grouped by the whole row to count distinct versions.
+    """
+    keys = ["serial_number", "date"]
+    copies = (df.groupBy(*keys).agg(F.count("*").alias("copies"))
+              .where(F.col("copies") > 1))
+    repeated = df.join(copies.select(*keys), keys, "left_semi")
     row = F.expr("struct(" + ", ".join(ident(c) for c in LAYOUT) + ")").alias("_row")
-    versions = (df.groupBy(row).agg(F.count("*").alias("_copies"))
-                .select("_row.serial_number", "_row.date", "_copies"))
-    return (versions.groupBy("serial_number", "date")
-            .agg(F.sum("_copies").alias("copies"), F.count("*").alias("versions"))
-            .where(F.col("copies") > 1))
+    versions = (repeated.groupBy(row).agg(F.count("*").alias("_n"))
+                .groupBy(F.col("_row.serial_number").alias("serial_number"),
+                         F.col("_row.date").alias("date"))
+                .agg(F.count("*").alias("versions")))
+    return copies.join(versions, keys).select("serial_number", "date", "copies", "versions")
