@@ -52,3 +52,40 @@ def test_csv_stream_with_files_split_across_batches(spark, data_dir):
     want_rows = I.kept_records(batch).select("file_name", "line_no")
     assert rows_of_spark(rows.select("file_name", "line_no")) == rows_of_spark(want_rows)
     assert rows_of_spark(rejects) == rows_of_spark(I.quarantine(batch))
+
+
+def test_csv_stream_resumes_with_files_still_arriving(spark, data_dir):
+    staging = tempfile.mkdtemp(prefix="stream-stage-", dir="/tmp")
+    src = tempfile.mkdtemp(prefix="stream-land-", dir="/tmp")
+    lines = read_csv_lines(spark, f"{data_dir}/odd")
+    _split(lines, staging, "smart_csv_lines", 5, F.col("line_id"))
+    parts = sorted(f for f in os.listdir(staging) if f.endswith(".parquet"))
+    paths = streaming.StreamPaths(tempfile.mkdtemp(prefix="stream-out-", dir="/tmp"))
+    for f in parts[:3]:
+        os.link(f"{staging}/{f}", f"{src}/{f}")
+    streaming.csv_ingest_stream(spark, streaming.csv_line_stream(spark, src, 1), paths)
+    for f in parts[3:]:
+        os.link(f"{staging}/{f}", f"{src}/{f}")
+    rows, rejects = streaming.csv_ingest_stream(
+        spark, streaming.csv_line_stream(spark, src, 1), paths)
+    batch = I.classify(lines)
+    assert rows_of_spark(rows.select("file_name", "line_no", "readings")) == rows_of_spark(
+        I.kept_records(batch).select("file_name", "line_no", "readings"))
+    assert rows_of_spark(rejects) == rows_of_spark(I.quarantine(batch))
+
+
+def test_latest_per_drive_stream_ignores_late_older_rows(spark, data_dir):
+    from smartfleet.functions.records import as_records
+    from smartfleet.operators.history import latest_record
+    src = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
+    daily = read_snapshot_table(spark, f"{data_dir}/odd")
+    # Newest days land first, older days after them.
+    newest = daily.where("date >= '2023-03-01'")
+    older = daily.where("date < '2023-03-01'")
+    _split(newest, src, "smart_daily_a", 2, F.col("serial_number"))
+    paths = streaming.StreamPaths(tempfile.mkdtemp(prefix="stream-out-", dir="/tmp"))
+    streaming.latest_per_drive_stream(spark, streaming.snapshot_stream(spark, src, 1), paths)
+    _split(older, src, "smart_daily_b", 3, F.col("serial_number"))
+    got = streaming.latest_per_drive_stream(spark, streaming.snapshot_stream(spark, src, 1),
+                                            paths)
+    assert rows_of_spark(got) == rows_of_spark(as_records(latest_record(daily)))
