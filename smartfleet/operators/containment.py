@@ -10,6 +10,7 @@ with the true number of (basket, contained itemset) pairs, never with all pairs.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +23,10 @@ def containment_counts(baskets: DataFrame, itemsets: DataFrame,
 
     ``itemsets`` has one column ``itemset``: labels sorted ascending and joined by a space.
     """
-    listed = storage.checkpoint(
-        itemsets.select("itemset", F.split("itemset", " ").alias("labels"))
-        .select("itemset", F.size("labels").alias("k")).distinct())
+    # Small and cheap to recompute from its input: kept in memory, not checkpointed.
+    listed = (itemsets.select("itemset", F.split("itemset", " ").alias("labels"))
+              .select("itemset", F.size("labels").alias("k")).distinct()
+              .persist(StorageLevel.MEMORY_AND_DISK))
     max_k = listed.agg(F.max("k")).first()[0]
     if not max_k:
         return listed.select("itemset", F.lit(0).cast("long").alias("contained")).limit(0)
@@ -33,9 +35,9 @@ def containment_counts(baskets: DataFrame, itemsets: DataFrame,
         baskets.select(F.array_sort(F.array_distinct(items_col)).alias("b"))
         .groupBy("b").agg(F.count("*").alias("w"))
         .withColumn("bid", F.monotonically_increasing_id()))
-    labels = storage.checkpoint(
-        distinct.select("bid", F.explode("b").alias("item"))
-        .join(vocabulary, "item", "left_semi"))
+    # Derived from the checkpointed distinct baskets, so recomputing it is deterministic.
+    labels = (distinct.select("bid", F.explode("b").alias("item"))
+              .join(vocabulary, "item", "left_semi").persist(StorageLevel.MEMORY_AND_DISK))
     level = labels.select("bid", F.col("item").alias("itemset"), F.col("item").alias("last"))
     found = [level]
     for k in range(2, max_k + 1):
