@@ -107,3 +107,28 @@ def duplicate_keys(df: DataFrame) -> DataFrame:
                          F.col("_row.date").alias("date"))
                 .agg(F.count("*").alias("versions")))
     return copies.join(versions, keys).select("serial_number", "date", "copies", "versions")
+
+
+# Counters that only grow over a drive's life: power-on hours, power cycles, load cycles.
+GROWING_COUNTERS = ("smart_9_raw", "smart_12_raw", "smart_193_raw")
+
+
+def counter_regressions(df: DataFrame, counters: tuple[str, ...] = GROWING_COUNTERS) -> DataFrame:
+    """Records where a growing counter is lower than on the drive's previous record.
+
+    Records are numbered newest first (skew-safe); record ``o`` is joined to record
+    ``o + 1`` of the same drive on that unique key, so no drive is gathered in one task.
+    """
+    ranked = positions(df, "serial_number", newest_first(), name="offset")
+    cur = ranked.select("serial_number", "offset", "date", *counters)
+    prev = ranked.select("serial_number", (F.col("offset") - 1).alias("offset"),
+                         F.col("date").alias("previous_date"),
+                         *[F.col(c).alias(f"_prev_{c}") for c in counters])
+    pairs = cur.join(prev, ["serial_number", "offset"])
+    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"),
+                                 F.col(f"_prev_{c}").alias("previous_value"))
+                        for c in counters])
+    return (pairs.select("serial_number", "offset", "date", "previous_date", F.inline(entries))
+            .where(F.col("value") < F.col("previous_value"))
+            .select("serial_number", F.col("offset").cast("int"), "date", "previous_date",
+                    "column", "value", "previous_value"))

@@ -42,6 +42,11 @@ def drive_record_offsets(spark: SparkSession, folder: str) -> DataFrame:
         "serial_number", F.col("offset").cast("int"), "date", "failure", "records")
 
 
+def counter_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose power-on hours, power cycles or load cycles went down."""
+    return H.counter_regressions(read_snapshot_table(spark, folder))
+
+
 def snapshot_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return H.duplicate_keys(read_snapshot_table(spark, folder))
 
@@ -109,3 +114,11 @@ SELECT serial_number, date, sum(c) AS copies, count(*) AS versions FROM (
 GROUP BY serial_number, date HAVING sum(c) > 1
 """
 DISTINCT_SNAPSHOTS_SQL = f"SELECT {Q.RECORD} FROM (SELECT DISTINCT * FROM smart_daily)"
+COUNTER_REGRESSIONS_SQL = " UNION ALL ".join(f"""
+SELECT serial_number, CAST(o AS INTEGER) AS "offset", date, previous_date, '{c}' AS "column",
+       value, previous_value FROM (
+  SELECT serial_number, date,
+         row_number() OVER w - 1 AS o, {c} AS value,
+         lead(date) OVER w AS previous_date, lead({c}) OVER w AS previous_value
+  FROM smart_daily WINDOW w AS (PARTITION BY serial_number ORDER BY {_NEWEST}))
+WHERE value < previous_value""" for c in H.GROWING_COUNTERS)
