@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 
 from smartfleet import storage
 from smartfleet.functions.sql import text
-from smartfleet.layout import BIN_TABLE_SCHEMA, DEFAULT_ATTRIBUTES, Attribute, Bin
+from smartfleet.functions.items import bin_table
+from smartfleet.layout import DEFAULT_ATTRIBUTES, Attribute, Bin
 from smartfleet.operators.cohorts import failure_records
 from smartfleet.operators.ranking import positions
 
@@ -222,12 +223,8 @@ def centres_rows(stages: dict[str, Clusters]) -> list[tuple]:
     return rows
 
 
-def bin_rows(bins: list[Bin]) -> list[tuple]:
-    return [(b.attribute, b.column, b.bin, b.item, b.lower, b.upper) for b in bins]
-
-
 def bins_frame(spark, bins: list[Bin]) -> DataFrame:
-    return spark.createDataFrame(bin_rows(bins), BIN_TABLE_SCHEMA)
+    return bin_table(spark, bins)
 
 
 def mllib_stage(hist: DataFrame, limits: dict[str, int | None], k: int = K,

@@ -114,13 +114,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for helpers that inspect a local result folder."""
-    return path[5:] if path.startswith("file:") else path
-
-
 __all__ = [
     "OUTPUT_DIR_CONF", "checkpoint", "committed_versions", "dataset_key", "exists",
-    "latest_version", "local_path", "new_run_dir", "new_version_dir", "output_root",
+    "latest_version", "new_run_dir", "new_version_dir", "output_root",
     "run_id", "shared_root", "store_dir",
 ]
