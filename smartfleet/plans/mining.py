@@ -197,15 +197,19 @@ def sampled_healthy_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     return frequent_itemsets(sample_baskets(baskets), MIN_SUPPORT).select("itemset", "support")
 
 
+def stored_bins(spark: SparkSession, folder: str) -> list[Bin]:
+    """The newest committed bin table learned for ``folder`` (no bins if none is stored)."""
+    path = storage.latest_version(spark, storage.store_dir(spark, "bins", folder))
+    return [] if path is None else bins_from_table(spark.read.parquet(path))
+
+
 def learned_bin_itemsets(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn bins from failure rows, store the bin table, then mine both cohorts with it."""
-    from smartfleet.plans.thresholds import learn_bins_table
-    df = read_snapshot_table(spark, folder)
+    """Learn and store bins from failure rows, then mine both cohorts with the stored bins."""
+    from smartfleet.plans.thresholds import learn_bins
+    learn_bins(spark, folder)
+    bins = stored_bins(spark, folder)
     out = storage.new_run_dir(spark, "learned_bin_itemsets")
-    table = learn_bins_table(df)
-    writers.write_parquet(table, f"{out}/bins")
-    bins = bins_from_table(spark.read.parquet(f"{out}/bins"))
-    return mine_cohorts(spark, df, bins, out)
+    return mine_cohorts(spark, read_snapshot_table(spark, folder), bins, out)
 
 
 

@@ -106,3 +106,22 @@ def test_cuts_never_decrease(spark, data_dir):
         assert bins[0][1] == 1 and bins[-1][2] is None
         for (_, lo, up), (_, nlo, _) in zip(bins, bins[1:]):
             assert lo <= up == nlo
+
+
+def test_learned_bins_are_stored_and_used_for_mining(spark, data_dir):
+    from smartfleet import storage
+    from smartfleet.functions.items import items
+    from smartfleet.operators import cohorts as C
+    from smartfleet.operators.itemsets import frequent_itemsets
+    from smartfleet.plans.mining import learned_bin_itemsets, stored_bins
+    from smartfleet.sources.tables import read_snapshot_table
+    folder = f"{data_dir}/sf0.01"
+    got = {(r.cohort, r.itemset): r.freq for r in learned_bin_itemsets(spark, folder).collect()}
+    assert storage.latest_version(spark, storage.store_dir(spark, "bins", folder)) is not None
+    bins = stored_bins(spark, folder)
+    df = read_snapshot_table(spark, folder)
+    want = {}
+    for name, rows in (("FAILED", C.failed_cohort(df)), ("HEALTHY", C.healthy_latest(df))):
+        for r in frequent_itemsets(rows.select(items(bins)), 0.4).collect():
+            want[(name, r.itemset)] = r.freq
+    assert got == want
