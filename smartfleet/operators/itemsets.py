@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from smartfleet import storage
 from smartfleet.functions.items import itemset_key
 
 # Separates a group tag from a label; it cannot occur in labels or group values.
@@ -49,12 +50,17 @@ def _fpgrowth(baskets: DataFrame, items_col: str, min_support: float) -> DataFra
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.4,
-                      items_col: str = "items") -> DataFrame:
+                      items_col: str = "items", materialized: bool = False) -> DataFrame:
     """``(itemset, size, freq, support)`` for every non-empty frequent itemset.
 
-    ``items`` must hold distinct labels and never be null (use the itemizers).
+    ``items`` must hold distinct labels and never be null (use the itemizers). FP-Growth
+    reads its input several times (counts, then the mining itself, which runs when the
+    result is used), so the baskets are checkpointed once unless ``materialized`` says
+    they already are; the snapshot table is then scanned once.
     """
     spark = baskets.sparkSession
+    if not materialized:
+        baskets = storage.checkpoint(baskets.select(items_col))
     n = baskets.count()
     if n == 0:
         return spark.createDataFrame([], ITEMSETS_SCHEMA)
@@ -84,13 +90,16 @@ def _size_classes(thresholds: dict) -> list[list]:
 
 def grouped_frequent_itemsets(baskets: DataFrame, group_col: str,
                               min_support: float = 0.4,
-                              items_col: str = "items") -> DataFrame:
+                              items_col: str = "items", materialized: bool = False) -> DataFrame:
     """Mine each group of baskets against its own size.
 
     Returns ``(group_col, itemset, size, freq, support, baskets)`` where ``baskets`` is
-    the group's number of baskets, empty ones included.
+    the group's number of baskets, empty ones included. The baskets are checkpointed once
+    (unless ``materialized``), as every size class reads them.
     """
     spark = baskets.sparkSession
+    if not materialized:
+        baskets = storage.checkpoint(baskets.select(group_col, items_col))
     group_type = baskets.schema[group_col].dataType
     sizes = group_sizes(baskets, group_col)
     thresholds = {g: min_count(min_support, n) for g, n in sizes.items() if g is not None}

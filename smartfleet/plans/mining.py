@@ -100,7 +100,7 @@ def mine_cohorts(spark: SparkSession, df: DataFrame, bins: list[Bin] | None,
         name, baskets = item
         baskets = storage.checkpoint(baskets.select("items"))
         writers.write_transactions(baskets, f"{out}/forFrequentPatternMining{name}.txt")
-        mined = storage.checkpoint(frequent_itemsets(baskets, MIN_SUPPORT))
+        mined = storage.checkpoint(frequent_itemsets(baskets, MIN_SUPPORT, materialized=True))
         writers.write_itemsets(mined, f"{out}/resultFrequentPatternMining{name}.csv")
         return mined.select(F.lit(name).alias("cohort"), "itemset", "freq", "support")
 
@@ -182,7 +182,7 @@ def sample_baskets(baskets: DataFrame, fraction: float = SAMPLE_FRACTION,
     n = baskets.count()
     target = max(math.ceil(fraction * n), minimum)
     if target >= n:
-        return baskets
+        return storage.checkpoint(baskets)
     p = min(1.0, (target + 6 * math.sqrt(target)) / n)
     while True:
         sample = storage.checkpoint(baskets.sample(withReplacement=False, fraction=p, seed=seed))
@@ -194,7 +194,8 @@ def sample_baskets(baskets: DataFrame, fraction: float = SAMPLE_FRACTION,
 def sampled_healthy_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """Healthy-cohort itemsets mined from a random sample of its baskets."""
     baskets = healthy_baskets(read_snapshot_table(spark, folder)).select("items")
-    return frequent_itemsets(sample_baskets(baskets), MIN_SUPPORT).select("itemset", "support")
+    return frequent_itemsets(sample_baskets(baskets), MIN_SUPPORT,
+                             materialized=True).select("itemset", "support")
 
 
 def stored_bins(spark: SparkSession, folder: str) -> list[Bin]:

@@ -41,14 +41,14 @@ def trend_transactions(spark: SparkSession, folder: str, n: int = WINDOW) -> Dat
     return window_baskets(read_snapshot_table(spark, folder), n)
 
 
-def mine_offsets(baskets: DataFrame) -> DataFrame:
-    return grouped_frequent_itemsets(baskets, "offset", MIN_SUPPORT)
+def mine_offsets(baskets: DataFrame, materialized: bool = False) -> DataFrame:
+    return grouped_frequent_itemsets(baskets, "offset", MIN_SUPPORT, materialized=materialized)
 
 
 def offset_itemsets(spark: SparkSession, folder: str, n: int = WINDOW) -> DataFrame:
     """Frequent itemsets at each offset, each against that offset's number of baskets."""
     baskets = storage.checkpoint(window_baskets(read_snapshot_table(spark, folder), n))
-    return mine_offsets(baskets).select("offset", "itemset", "freq", "support")
+    return mine_offsets(baskets, materialized=True).select("offset", "itemset", "freq", "support")
 
 
 def offset_cohort_sizes(spark: SparkSession, folder: str, n: int = WINDOW) -> DataFrame:
@@ -91,7 +91,7 @@ def trend_matrix(mined: DataFrame, n: int = WINDOW) -> DataFrame:
 def itemset_trend(spark: SparkSession, folder: str, n: int = WINDOW) -> DataFrame:
     """Per itemset frequent at some offset, its count at each offset; writes trend lines."""
     baskets = storage.checkpoint(window_baskets(read_snapshot_table(spark, folder), n))
-    trend = storage.checkpoint(trend_matrix(mine_offsets(baskets), n))
+    trend = storage.checkpoint(trend_matrix(mine_offsets(baskets, materialized=True), n))
     writers.write_trend(trend, storage.new_run_dir(spark, "itemset_trend"), n)
     return trend
 
