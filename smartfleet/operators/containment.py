@@ -38,7 +38,8 @@ def containment_counts(baskets: DataFrame, itemsets: DataFrame,
     # Derived from the checkpointed distinct baskets, so recomputing it is deterministic.
     labels = (distinct.select("bid", F.explode("b").alias("item"))
               .join(vocabulary, "item", "left_semi").persist(StorageLevel.MEMORY_AND_DISK))
-    level = labels.select("bid", F.col("item").alias("itemset"), F.col("item").alias("last"))
+    level = storage.checkpoint(
+        labels.select("bid", F.col("item").alias("itemset"), F.col("item").alias("last")))
     found = [level]
     for k in range(2, max_k + 1):
         wanted = listed.where(F.col("k") == k).select("itemset")
@@ -54,5 +55,8 @@ def containment_counts(baskets: DataFrame, itemsets: DataFrame,
     pairs = found[0]
     for f in found[1:]:
         pairs = pairs.unionByName(f)
+    # Every level is checkpointed, so the in-memory inputs are no longer needed.
+    labels.unpersist()
+    listed.unpersist()
     return (pairs.join(distinct.select("bid", "w"), "bid")
             .groupBy("itemset").agg(F.sum("w").alias("contained")))

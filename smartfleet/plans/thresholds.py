@@ -30,13 +30,16 @@ def _stages(spark: SparkSession, folder: str):
     hist = KM.prepare_histogram(read_snapshot_table(spark, folder))
     one = KM.first_stage(hist)
     two = KM.second_stage(hist, one)
+    hist.unpersist()
     return one, two
 
 
 def first_stage_centres(spark: SparkSession, folder: str) -> DataFrame:
     """Up to five one-dimensional centres per attribute."""
     hist = KM.prepare_histogram(read_snapshot_table(spark, folder))
-    return spark.createDataFrame(KM.centres_rows(KM.first_stage(hist)), KM.CENTRES_SCHEMA)
+    one = KM.first_stage(hist)
+    hist.unpersist()
+    return spark.createDataFrame(KM.centres_rows(one), KM.CENTRES_SCHEMA)
 
 
 def second_stage_centres(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +64,7 @@ def learn_bins_table(df: DataFrame) -> DataFrame:
     hist = KM.prepare_histogram(df)
     one = KM.first_stage(hist)
     two = KM.second_stage(hist, one)
+    hist.unpersist()
     return KM.bins_frame(df.sparkSession, KM.bins_from_centres(two))
 
 
@@ -77,6 +81,7 @@ def learn_bins_mllib(spark: SparkSession, folder: str) -> DataFrame:
     attrs = [r["attribute"] for r in hist.select("attribute").distinct().collect()]
     one = KM.mllib_stage(hist, {a: None for a in attrs})
     two = KM.mllib_stage(hist, KM.cutoffs(one))
+    hist.unpersist()
     return KM.bins_frame(spark, KM.bins_from_centres(two))
 
 
