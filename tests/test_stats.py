@@ -39,3 +39,20 @@ def test_days_without_failures_report_zero_and_counts_add_up(spark):
     ])
     got = {r.date.day: r.failures for r in daily_failures(df).collect()}
     assert got == {1: 0, 2: 2, 3: 0}
+
+
+def test_model_failure_rate_counts_drives_and_distinct_days(spark):
+    from smartfleet.operators.stats import model_failure_rates
+    df = snapshot_rows(spark, [
+        {"serial_number": "a", "model": "M", "date": 1},
+        {"serial_number": "a", "model": "M", "date": 1},
+        {"serial_number": "a", "model": "M", "date": 2, "failure": 1},
+        {"serial_number": "a", "model": "M", "date": 3, "failure": 1},
+        {"serial_number": "b", "model": "M", "date": 1},
+        {"serial_number": "c", "model": "N", "date": 1},
+    ])
+    got = {r.model: r for r in model_failure_rates(df).collect()}
+    m = got["M"]
+    assert (m.drives, m.drive_days, m.failed_drives, m.failure_rows) == (2, 4, 1, 2)
+    assert m.annualized_failure_rate == pytest.approx(365 / 4)
+    assert got["N"].failed_drives == 0 and got["N"].annualized_failure_rate == 0

@@ -38,3 +38,18 @@ def test_trend_counts_per_offset(spark):
 def test_healthy_cohort_is_the_last_day_without_failures(spark):
     got = sorted(r.serial_number for r in C.healthy_latest(_drives(spark)).collect())
     assert got == ["D"]
+
+
+def test_counter_regressions_compare_with_the_previous_record(spark):
+    from smartfleet.operators.history import counter_regressions
+    df = snapshot_rows(spark, [
+        {"serial_number": "A", "date": 1, "smart_9_raw": 10, "smart_12_raw": 5},
+        {"serial_number": "A", "date": 2, "smart_9_raw": 20, "smart_12_raw": 5},
+        {"serial_number": "A", "date": 2, "smart_9_raw": 20, "smart_12_raw": 5},
+        {"serial_number": "A", "date": 3, "smart_9_raw": 15, "smart_12_raw": None},
+        {"serial_number": "A", "date": 4, "smart_9_raw": 16, "smart_12_raw": 4},
+        {"serial_number": "B", "date": 1, "smart_9_raw": 7},
+    ])
+    got = sorted((r.serial_number, r.date.day, r.previous_date.day, r.column, r.value,
+                  r.previous_value) for r in counter_regressions(df).collect())
+    assert got == [("A", 3, 2, "smart_9_raw", 15, 20)]
