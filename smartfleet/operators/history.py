@@ -132,3 +132,34 @@ def counter_regressions(df: DataFrame, counters: tuple[str, ...] = GROWING_COUNT
             .where(F.col("value") < F.col("previous_value"))
             .select("serial_number", F.col("offset").cast("int"), "date", "previous_date",
                     "column", "value", "previous_value"))
+
+
+# Error counters that tend to rise before a failure.
+ERROR_COUNTERS = ("smart_5_raw", "smart_187_raw", "smart_196_raw", "smart_197_raw",
+                  "smart_198_raw")
+
+
+def failure_lead_times(df: DataFrame, counters: tuple[str, ...] = ERROR_COUNTERS) -> DataFrame:
+    """Per failed drive: its first failure, the first earlier-or-same-day record where an
+    error counter rose over the drive's previous record, and the days between them.
+
+    Only records up to the first failure count. Records are numbered newest first
+    (skew-safe) and joined to their predecessor on the unique (drive, offset) key.
+    """
+    first = first_failures(df)
+    before = (df.join(first, "serial_number").where(F.col("date") <= F.col("first_failure"))
+              .drop("first_failure"))
+    ranked = positions(before, "serial_number", newest_first(), name="offset")
+    cur = ranked.select("serial_number", "offset", "date", *counters)
+    prev = ranked.select("serial_number", (F.col("offset") - 1).alias("offset"),
+                         *[F.col(c).alias(f"_prev_{c}") for c in counters])
+    rose = F.lit(False)
+    for c in counters:
+        rose = rose | F.coalesce(F.col(c) > F.col(f"_prev_{c}"), F.lit(False))
+    rises = (cur.join(prev, ["serial_number", "offset"]).where(rose)
+             .groupBy("serial_number").agg(F.min("date").alias("first_rise"),
+                                           F.count("*").alias("rising_records")))
+    return (first.join(rises, "serial_number", "left")
+            .select("serial_number", "first_failure", "first_rise",
+                    F.datediff("first_failure", "first_rise").cast("int").alias("lead_days"),
+                    F.coalesce("rising_records", F.lit(0)).alias("rising_records")))

@@ -47,6 +47,11 @@ def counter_regressions(spark: SparkSession, folder: str) -> DataFrame:
     return H.counter_regressions(read_snapshot_table(spark, folder))
 
 
+def drive_failure_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """For each failed drive, how long before its failure the error counters began rising."""
+    return H.failure_lead_times(read_snapshot_table(spark, folder))
+
+
 def snapshot_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return H.duplicate_keys(read_snapshot_table(spark, folder))
 
@@ -122,3 +127,17 @@ SELECT serial_number, CAST(o AS INTEGER) AS "offset", date, previous_date, '{c}'
          lead(date) OVER w AS previous_date, lead({c}) OVER w AS previous_value
   FROM smart_daily WINDOW w AS (PARTITION BY serial_number ORDER BY {_NEWEST}))
 WHERE value < previous_value""" for c in H.GROWING_COUNTERS)
+_RISE = " OR ".join(f"coalesce({c} > lead({c}) OVER w, false)" for c in H.ERROR_COUNTERS)
+DRIVE_FAILURE_LEAD_TIME_SQL = f"""
+WITH f AS (SELECT serial_number, min(date) AS first_failure FROM smart_daily
+           WHERE failure = 1 GROUP BY serial_number),
+b AS (SELECT s.* FROM smart_daily s JOIN f USING (serial_number) WHERE s.date <= f.first_failure),
+r AS (SELECT serial_number, date, {_RISE} AS rose
+      FROM b WINDOW w AS (PARTITION BY serial_number ORDER BY {_NEWEST})),
+g AS (SELECT serial_number, min(date) AS first_rise, count(*) AS rising_records
+      FROM r WHERE rose GROUP BY serial_number)
+SELECT f.serial_number, f.first_failure, g.first_rise,
+       CAST(date_diff('day', g.first_rise, f.first_failure) AS INTEGER) AS lead_days,
+       coalesce(g.rising_records, 0) AS rising_records
+FROM f LEFT JOIN g USING (serial_number)
+"""

@@ -38,6 +38,8 @@ CASES = [
     ("post_failure_records", drives.post_failure_records, drives.POST_FAILURE_RECORDS_SQL),
     ("drive_missing_days", drives.drive_missing_days, drives.DRIVE_MISSING_DAYS_SQL),
     ("counter_regressions", drives.counter_regressions, drives.COUNTER_REGRESSIONS_SQL),
+    ("drive_failure_lead_time", drives.drive_failure_lead_time,
+     drives.DRIVE_FAILURE_LEAD_TIME_SQL),
     ("snapshot_duplicates", drives.snapshot_duplicates, drives.SNAPSHOT_DUPLICATES_SQL),
     ("distinct_snapshots", drives.distinct_snapshots, drives.DISTINCT_SNAPSHOTS_SQL),
     ("pre_failure_window", trend.pre_failure_window, trend.PRE_FAILURE_WINDOW_SQL),
