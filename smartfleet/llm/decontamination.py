@@ -155,7 +155,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def found(block: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        shared = sc.broadcast(Windows(sorted(map(tuple, rows.distinct().collect()))))
+        shared = sc.broadcast(Windows([tuple(r) for r in rows.distinct().collect()]))
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -49,6 +49,8 @@ def fit(sample: DataFrame, train: Callable[[list[str], np.ndarray], Arrays]) ->
         yield pa.RecordBatch.from_pydict({"model": pa.array([out.getvalue()], pa.binary())})
 
     rows = sample.repartition(1).mapInArrow(run, "model binary").collect()
+    if not rows:  # an empty sample may have no task at all
+        return train([], np.zeros(0))
     with np.load(io.BytesIO(rows[0]["model"])) as found:
         return dict(found)
 
