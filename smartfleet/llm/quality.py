@@ -17,11 +17,11 @@ from smartfleet.llm.tables import read_documents, read_labels
 from smartfleet.llm.training import Adam, Arrays, fit, labelled_sample, score, sigmoid
 
 #: At most this many labelled documents are used for training.
-TRAINING_DOCS = 8_000
+TRAINING_DOCS = 6_000
 THRESHOLD = 0.3
 WORD_BITS = 15
 RANGES = 8
-FACTORS = 6
+FACTORS = 4
 EPOCHS = 60
 
 _KINDS = np.zeros(256, np.uint8)  # 0 other, 1 lower, 2 capital, 3 digit, 4 space, 5 symbol
