@@ -17,7 +17,7 @@ from collections.abc import Iterable
 
 import numpy as np
 
-MAX_PARTS = 1_000_000
+MAX_PARTS = 300_000
 MAX_PART_CHARS = 48
 ID_BYTES = 4
 

@@ -26,7 +26,7 @@ BUCKET_BITS = 16
 DIMENSIONS = 8
 EPOCHS = 80
 #: Words whose values a task keeps at most before it starts anew.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 300_000
 #: Texts whose new words are looked up together.
 GROUP = 64
 
@@ -44,22 +44,21 @@ def word_grams(found: list[str]) -> tuple[np.ndarray, np.ndarray]:
     A word counts with a border mark at both ends, so each has at least one n-gram.
     """
     codes = np.frombuffer(f" {' '.join(found)} ".encode("utf-32-le"), np.uint32)
-    borders = np.cumsum(codes == 32)
+    borders = np.cumsum(codes == 32, dtype=np.int32)
     buckets, owners = [], []
     for n in GRAMS:
         count = len(codes) - n + 1
         if count <= 0:
             continue
-        inside = np.flatnonzero(borders[n - 2:n - 2 + count] == borders[:count]
-                                + (codes[1:1 + count] == 32))
-        inside = inside[codes[inside + 1] != 32]
+        inside = np.flatnonzero((borders[n - 2:n - 2 + count] == borders[1:1 + count])
+                                & (codes[1:1 + count] != 32))
         total = np.full(len(inside), n, np.uint32)
         for k in range(n):
             total = (total ^ codes[inside + k]) * _FACTORS[k]
             total ^= total >> np.uint32(15)
-        buckets.append(total >> np.uint32(32 - BUCKET_BITS))
+        buckets.append((total >> np.uint32(32 - BUCKET_BITS)).astype(np.uint16))
         owners.append(borders[inside + 1] - 1)
-    return np.concatenate(buckets).astype(np.int64), np.concatenate(owners)
+    return np.concatenate(buckets), np.concatenate(owners)
 
 
 def _span_means(values: np.ndarray) -> np.ndarray:
@@ -72,7 +71,7 @@ def _span_means(values: np.ndarray) -> np.ndarray:
 def train(texts: list[str], labels: np.ndarray) -> Arrays:
     """Train vectors and softmax; returns each n-gram's contribution and the bias."""
     numbers: dict[str, int] = {}
-    docs = [np.array([numbers.setdefault(w, len(numbers)) for w in words(t)], np.int64)
+    docs = [np.array([numbers.setdefault(w, len(numbers)) for w in words(t)], np.int32)
             for t in texts]
     pairs = [(d, y) for d, y in zip(docs, labels) if len(d)]
     buckets = 1 << BUCKET_BITS
@@ -90,8 +89,9 @@ def train(texts: list[str], labels: np.ndarray) -> Arrays:
     spans = lengths - sizes + 1
     span_ends = np.cumsum(spans)
     span_starts = span_ends - spans
-    begins = np.arange(span_ends[-1]) + np.repeat(starts - span_starts, spans)
-    span_sizes = np.repeat(sizes, spans)
+    begins = np.arange(span_ends[-1], dtype=np.int32)
+    begins += np.repeat((starts - span_starts).astype(np.int32), spans)
+    span_sizes = np.repeat(sizes.astype(np.uint8), spans)
 
     random = np.random.default_rng(1)
     vectors = Adam(random.normal(0, 0.01, (buckets, DIMENSIONS)), 0.1, 1e-6)
@@ -106,7 +106,9 @@ def train(texts: list[str], labels: np.ndarray) -> Arrays:
             at, size = starts, lengths
         else:
             sums = np.concatenate([[0.0], np.cumsum(by_word[flat])])
-            means = (sums[begins + span_sizes] - sums[begins]) / span_sizes
+            means = sums[begins + span_sizes]
+            means -= sums[begins]
+            means /= span_sizes
             best = np.maximum.reduceat(means, span_starts)
             hit = np.flatnonzero(means == np.repeat(best, spans))
             hit = hit[np.searchsorted(hit, span_starts)]
