@@ -14,8 +14,9 @@ from smartfleet.functions.sql import ident
 from smartfleet.layout import LAYOUT, READING_COLUMNS
 
 FIELD_COUNT = len(LAYOUT)
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_INTEGER = r"^-?[0-9]+$"
+# \z, written as in an SQL string, is the very end; $ would also match before a line end.
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
+_INTEGER = r"^-?[0-9]+\\z"
 
 
 def strip_cr(col: str = "line") -> Column:

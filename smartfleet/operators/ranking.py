@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smartfleet.storage import checkpoint
+
 _INDEX_BITS = 33  # monotonically_increasing_id: partition id above bit 33, row index below
 
 # A key with more rows than this is numbered across partitions.
@@ -31,10 +33,14 @@ def key_sizes(df: DataFrame, key: str, name: str = "records") -> DataFrame:
 
 def ranged_positions(df: DataFrame, key: str, order: list[Column], name: str,
                      partitions: int) -> DataFrame:
-    """Positions by range partitioning; suits keys far larger than one task."""
-    ranged = (df.repartitionByRange(partitions, F.col(key), *order)
-              .sortWithinPartitions(F.col(key), *order)
-              .withColumn("_rid", F.monotonically_increasing_id()))
+    """Positions by range partitioning; suits keys far larger than one task.
+
+    The numbered rows are checkpointed before they are counted: range borders come from a
+    sample, so a second evaluation could place rows in other partitions.
+    """
+    ranged = checkpoint(df.repartitionByRange(partitions, F.col(key), *order)
+                        .sortWithinPartitions(F.col(key), *order)
+                        .withColumn("_rid", F.monotonically_increasing_id()))
     ranged = ranged.select("*", F.shiftright("_rid", _INDEX_BITS).alias("_pid"),
                            (F.col("_rid") - F.shiftleft(F.shiftright("_rid", _INDEX_BITS),
                                                         _INDEX_BITS)).alias("_idx"))

@@ -8,6 +8,7 @@ itself in the same run; "current" versions of stored tables are the newest commi
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import time
@@ -65,13 +66,34 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def dataset_key(path: str) -> str:
-    """A folder-safe name for an input location, so stored tables are kept per input."""
-    return re.sub(r"[^A-Za-z0-9._-]+", "_", path.strip("/")) or "root"
+    """A folder-safe name for an input location, different for every location."""
+    name = re.sub(r"[^A-Za-z0-9._-]+", "_", path.strip("/"))[-60:]
+    return f"{name}-{hashlib.sha256(path.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def source_state(spark: SparkSession, source: str) -> str:
+    """A short digest of what lies in a folder: sizes, number of files, times of change."""
+    fs, path = _fs(spark, source)
+    if not fs.exists(path):
+        return "none"
+    total = fs.getContentSummary(path)
+    times = sorted((s.getPath().getName(), s.getModificationTime()) for s in fs.listStatus(path))
+    state = f"{total.getLength()} {total.getFileCount()} {times}"
+    return hashlib.sha256(state.encode()).hexdigest()[:16]
 
 
 def store_dir(spark: SparkSession, table: str, source: str) -> str:
-    """The stable home of a stored table derived from ``source``, holding its versions."""
-    return _join(output_root(spark), "store", dataset_key(source), table)
+    """The home of a stored table derived from ``source`` as it is now, holding its versions.
+
+    When the source changes, its derived tables get a new home and are built anew.
+    """
+    return _join(output_root(spark), "store", dataset_key(source),
+                 source_state(spark, source), table)
+
+
+def stream_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The stable home of a stream over ``source``, which grows while the stream goes on."""
+    return _join(output_root(spark), "streams", dataset_key(source), job)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -85,6 +107,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Version folders of a stored table that finished writing (they hold ``_SUCCESS``)."""
     fs, jpath = _fs(spark, table_dir)
@@ -116,6 +143,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 __all__ = [
     "OUTPUT_DIR_CONF", "checkpoint", "committed_versions", "dataset_key", "exists",
-    "latest_version", "new_run_dir", "new_version_dir", "output_root",
-    "run_id", "shared_root", "store_dir",
+    "is_folder", "latest_version", "new_run_dir", "new_version_dir", "output_root",
+    "run_id", "shared_root", "source_state", "store_dir",
+    "stream_dir",
 ]

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from smartfleet import storage
 from smartfleet.functions.records import as_records, newest_first_key, unpack
@@ -21,16 +21,12 @@ from smartfleet.functions.csv_fields import strip_cr
 from smartfleet.layout import HEADER_LINE, snapshot_schema
 from smartfleet.operators import ingest as I
 from smartfleet.operators import stats as S
-from smartfleet.sources.tables import CSV_LINES, SNAPSHOTS, in_layout
+from smartfleet.sources.tables import CSV_LINES, SNAPSHOTS, in_layout, table_path
 from smartfleet.streaming.keyed_table import batch_writer, read_latest
 
 CSV_LINES_SCHEMA = ("line_id bigint, file_name string, file_modified timestamp, "
                     "line_no int, line string")
 
-# Lines of one CSV file must land within this time of each other (by file time stamp);
-# older file state is dropped from the header join once the watermark passes it.
-CSV_FILE_DELAY = "7 days"
-
 
 @dataclass
 class StreamPaths:
@@ -49,27 +45,35 @@ class StreamPaths:
         return f"{self.root}/checkpoint_{name}"
 
 
-def fresh_paths(spark: SparkSession, job: str) -> StreamPaths:
-    return StreamPaths(storage.new_run_dir(spark, job))
+def source_paths(spark: SparkSession, job: str, folder: str) -> StreamPaths:
+    """The same paths at every call, so a job goes on where it stopped."""
+    return StreamPaths(storage.stream_dir(spark, job, folder))
+
+
+def _landing(spark: SparkSession, reader: DataStreamReader, folder: str,
+             table: str) -> DataFrame:
+    """Files of a table as they land: in its own folder, or as ``<table>*.parquet``."""
+    path = table_path(folder, table)
+    if storage.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
 def snapshot_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None,
                     table: str = SNAPSHOTS) -> DataFrame:
-    """Snapshot rows as they land as Parquet files named ``<table>*.parquet`` in ``folder``."""
-    reader = (spark.readStream.schema(snapshot_schema())
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Snapshot rows as they land in the table's folder or as ``<table>*.parquet``."""
+    reader = spark.readStream.schema(snapshot_schema())
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return in_layout(reader.parquet(folder))
+    return in_layout(_landing(spark, reader, folder, table))
 
 
 def csv_line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None,
                     table: str = CSV_LINES) -> DataFrame:
-    reader = (spark.readStream.schema(CSV_LINES_SCHEMA)
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    reader = spark.readStream.schema(CSV_LINES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return _landing(spark, reader, folder, table)
 
 
 def run(query: StreamingQuery) -> None:
@@ -103,7 +107,7 @@ def daily_failures_stream(spark: SparkSession, source: DataFrame,
 
 def stream_daily_failures(spark: SparkSession, folder: str) -> DataFrame:
     return daily_failures_stream(spark, snapshot_stream(spark, folder),
-                                 fresh_paths(spark, "stream_daily_failures"))
+                                 source_paths(spark, "stream_daily_failures", folder))
 
 
 # -- daily fleet statistics ------------------------------------------------------------
@@ -117,7 +121,7 @@ def fleet_stats_stream(spark: SparkSession, source: DataFrame, paths: StreamPath
 
 def stream_fleet_stats(spark: SparkSession, folder: str) -> DataFrame:
     return fleet_stats_stream(spark, snapshot_stream(spark, folder),
-                              fresh_paths(spark, "stream_fleet_stats"))
+                              source_paths(spark, "stream_fleet_stats", folder))
 
 
 # -- failure cohort --------------------------------------------------------------------
@@ -131,7 +135,7 @@ def failure_cohort_stream(spark: SparkSession, source: DataFrame,
 
 def stream_failure_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return failure_cohort_stream(spark, snapshot_stream(spark, folder),
-                                 fresh_paths(spark, "stream_failure_cohort"))
+                                 source_paths(spark, "stream_failure_cohort", folder))
 
 
 # -- latest record per drive -----------------------------------------------------------
@@ -147,7 +151,7 @@ def latest_per_drive_stream(spark: SparkSession, source: DataFrame,
 
 def stream_latest_per_drive(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_drive_stream(spark, snapshot_stream(spark, folder),
-                                   fresh_paths(spark, "stream_latest_per_drive"))
+                                   source_paths(spark, "stream_latest_per_drive", folder))
 
 
 # -- column profile --------------------------------------------------------------------
@@ -162,38 +166,36 @@ def column_profile_stream(spark: SparkSession, source: DataFrame,
 
 def stream_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return column_profile_stream(spark, snapshot_stream(spark, folder),
-                                 fresh_paths(spark, "stream_column_profile"))
+                                 source_paths(spark, "stream_column_profile", folder))
 
 
 # -- CSV ingest ------------------------------------------------------------------------
 
-def classified_line_stream(lines: DataFrame, delay: str = CSV_FILE_DELAY) -> DataFrame:
+def classified_line_stream(lines: DataFrame) -> DataFrame:
     """Arriving lines joined with their file's first line, then classified.
 
     A stream-stream join on (file name, file time stamp) holds a file's lines until its
-    first line arrives, in whatever micro-batch that is; the watermark on the time stamp
-    lets the join drop a file's state once no more of its lines are expected.
+    first line arrives, in whatever micro-batch that is. Files may land in any order and
+    months apart, so no state is dropped; the state store grows with the lines taken in.
     """
-    marked = lines.withWatermark("file_modified", delay)
-    headers = (marked.where(F.col("line_no") == 1)
+    headers = (lines.where(F.col("line_no") == 1)
                .select("file_name", F.col("file_modified").alias("header_modified"),
                        F.lit(1).alias("first_line_no"),
                        (strip_cr("line") == F.lit(HEADER_LINE)).alias("header_ok")))
-    joined = marked.join(headers, (marked["file_name"] == headers["file_name"])
-                         & (marked["file_modified"] == headers["header_modified"]))
+    joined = lines.join(headers, (lines["file_name"] == headers["file_name"])
+                         & (lines["file_modified"] == headers["header_modified"]))
     joined = joined.drop(headers["file_name"]).drop("header_modified")
     return I.classify_joined(joined)
 
 
-def csv_ingest_stream(spark: SparkSession, lines: DataFrame, paths: StreamPaths,
-                      delay: str = CSV_FILE_DELAY) -> tuple[DataFrame, DataFrame]:
+def csv_ingest_stream(spark: SparkSession, lines: DataFrame, paths: StreamPaths) -> tuple[DataFrame, DataFrame]:
     """Write typed rows to a landing table and rejected lines to a quarantine.
 
     Returns ``(landing rows, quarantine)`` as read from the two sinks.
     """
-    rows = I.kept_records(classified_line_stream(lines, delay)).select(
+    rows = I.kept_records(classified_line_stream(lines)).select(
         *I.RECORD_FIELDS, "file_name", "line_no")
-    rejects = I.quarantine(classified_line_stream(lines, delay))
+    rejects = I.quarantine(classified_line_stream(lines))
     landing_q = _append_to_files(rows, paths, "landing")
     quarantine_q = _append_to_files(rejects, paths, "quarantine")
     run(landing_q)
@@ -203,6 +205,6 @@ def csv_ingest_stream(spark: SparkSession, lines: DataFrame, paths: StreamPaths,
 
 def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     rows, _ = csv_ingest_stream(spark, csv_line_stream(spark, folder),
-                                fresh_paths(spark, "stream_csv_ingest"))
+                                source_paths(spark, "stream_csv_ingest", folder))
     return rows
 
