@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from smartfleet.llm.tables import read_documents
 from smartfleet.llm.tokens import ID_BYTES, part_encoder, tokenizer_definition
+from smartfleet.storage import checkpoint
 
 BLOCK = 1024
 
@@ -48,10 +49,11 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     task sees more than ``BLOCK`` lengths or one row per block. Rows with a null length are
     not counted; an empty table gives no rows.
     """
-    counts = (lengths.where(F.col("n_tokens").isNotNull()).groupBy("n_tokens")
-              .agg(F.count(F.lit(1)).alias("documents"))
-              .withColumn("tokens", F.col("documents") * F.col("n_tokens"))
-              .withColumn("block", F.expr(f"n_tokens div {BLOCK}")))
+    counts = checkpoint(  # used twice below, while encoding all texts is the costly part
+        lengths.where(F.col("n_tokens").isNotNull()).groupBy("n_tokens")
+        .agg(F.count(F.lit(1)).alias("documents"))
+        .withColumn("tokens", F.col("documents") * F.col("n_tokens"))
+        .withColumn("block", F.expr(f"n_tokens div {BLOCK}")))
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     blocks = (counts.groupBy("block").agg(F.sum("documents").alias("d"),
