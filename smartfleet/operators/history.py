@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from smartfleet.functions.records import layout_order_desc, newest_first_key, unpack
 from smartfleet.functions.sql import ident
-from smartfleet.layout import LAYOUT
-from smartfleet.operators.ranking import key_sizes, positions
+from smartfleet.layout import KEY_COLUMNS, LAYOUT
+from smartfleet.operators.ranking import followed, key_sizes
 
 
 def newest_first():
@@ -20,11 +20,29 @@ def newest_first():
     return layout_order_desc(exclude=("serial_number",))
 
 
+# Copies of one record are numbered in runs of at most this many.
+RUN = 10_000
+
+
 def record_offsets(df: DataFrame) -> DataFrame:
-    """Every row with ``offset`` (0 = newest) and ``records`` (the drive's row count)."""
-    sizes = key_sizes(df, "serial_number")
-    ranked = positions(df, "serial_number", newest_first(), name="offset", sizes=sizes)
-    return ranked.join(sizes, "serial_number")
+    """``serial_number, offset, date, failure, records`` for every row, 0 being the newest.
+
+    ``records`` is the drive's row count. Rows that agree in the key columns are
+    interchangeable here, so they are counted first and numbered from those counts: the
+    readings are never read, and a drive's window holds one row per day and version.
+    """
+    counts = df.groupBy(*KEY_COLUMNS).agg(F.count("*").alias("n"))
+    drive = Window.partitionBy("serial_number")
+    order = [F.desc_nulls_last(c) for c in KEY_COLUMNS if c != "serial_number"]
+    ends = counts.select(
+        "*", F.sum("n").over(drive.orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)).alias("end"),
+        F.sum("n").over(drive).alias("records"))
+    runs = ends.withColumn("start", F.explode(F.expr(f"sequence(end - n, end - 1, {RUN}L)")))
+    # a record with very many copies is spread over tasks before its runs are written out
+    return (runs.repartition("serial_number", "start")
+            .withColumn("offset", F.explode(F.expr(f"sequence(start, least(start + {RUN}, end) - 1)")))
+            .select("serial_number", "offset", "date", "failure", "records"))
 
 
 def newest_records(df: DataFrame, n: int) -> DataFrame:
@@ -42,23 +60,36 @@ def newest_records(df: DataFrame, n: int) -> DataFrame:
 
 
 def latest_record(df: DataFrame) -> DataFrame:
-    """Each drive's own newest row, as the maximum of an ordered struct (partial aggregate)."""
-    newest = df.groupBy("serial_number").agg(F.max(newest_first_key()).alias("_r"))
+    """Each drive's own newest row.
+
+    Its last date comes from a narrow hash aggregation; only rows of that date, usually
+    one, are then compared as whole records.
+    """
+    last = df.groupBy("serial_number").agg(F.max("date").alias("date"))
+    newest = (df.join(last, ["serial_number", "date"], "left_semi")
+              .groupBy("serial_number").agg(F.max(newest_first_key()).alias("_r")))
     return unpack(newest, "_r", kept=("serial_number",))
 
 
 def drive_summary(df: DataFrame) -> DataFrame:
+    """Per drive: latest model, number of models, first and last date, records and failures.
+
+    Distinct days and distinct models are counted by two stacked aggregations, one over
+    drive-days and one over the few models of a drive.
+    """
     fail = F.col("failure") == 1
-    return df.groupBy("serial_number").agg(
-        F.max(F.struct("date", "model")).getField("model").alias("model"),
-        F.count_distinct("model").alias("models"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.count("*").alias("records"),
-        F.count_distinct("date").alias("days"),
-        F.count_if(fail).alias("failures"),
-        F.min(F.when(fail, F.col("date"))).alias("first_failure"),
-    )
+    days = df.groupBy("serial_number", "date").agg(
+        F.count("*").alias("n"), F.count_if(fail).alias("fails"))
+    lives = days.groupBy("serial_number").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.sum("n").alias("records"), F.count("date").alias("days"),
+        F.sum("fails").alias("failures"),
+        F.min(F.when(F.col("fails") > 0, F.col("date"))).alias("first_failure"))
+    models = (df.groupBy("serial_number", "model").agg(F.max("date").alias("date"))
+              .groupBy("serial_number").agg(
+                  F.max(F.struct("date", "model")).getField("model").alias("model"),
+                  F.count("model").alias("models")))
+    return lives.join(models, "serial_number")
 
 
 def first_failures(df: DataFrame) -> DataFrame:
@@ -116,22 +147,15 @@ GROWING_COUNTERS = ("smart_9_raw", "smart_12_raw", "smart_193_raw")
 def counter_regressions(df: DataFrame, counters: tuple[str, ...] = GROWING_COUNTERS) -> DataFrame:
     """Records where a growing counter is lower than on the drive's previous record.
 
-    Records are numbered newest first (skew-safe); record ``o`` is joined to record
-    ``o + 1`` of the same drive on that unique key, so no drive is gathered in one task.
+    Records are numbered newest first, so the previous record is the one that follows.
     """
-    ranked = positions(df, "serial_number", newest_first(), name="offset")
-    cur = ranked.select("serial_number", "offset", "date", *counters)
-    prev = ranked.select("serial_number", (F.col("offset") - 1).alias("offset"),
-                         F.col("date").alias("previous_date"),
-                         *[F.col(c).alias(f"_prev_{c}") for c in counters])
-    pairs = cur.join(prev, ["serial_number", "offset"])
+    ranked = followed(df, "serial_number", newest_first(), ["date", *counters], name="offset")
     entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"),
-                                 F.col(f"_prev_{c}").alias("previous_value"))
+                                 F.col("following")[c].alias("previous_value"))
                         for c in counters])
-    return (pairs.select("serial_number", "offset", "date", "previous_date", F.inline(entries))
-            .where(F.col("value") < F.col("previous_value"))
-            .select("serial_number", F.col("offset").cast("int"), "date", "previous_date",
-                    "column", "value", "previous_value"))
+    return (ranked.select("serial_number", F.col("offset").cast("int"), "date",
+                          F.col("following.date").alias("previous_date"), F.inline(entries))
+            .where(F.col("value") < F.col("previous_value")))
 
 
 # Error counters that tend to rise before a failure.
@@ -143,22 +167,17 @@ def failure_lead_times(df: DataFrame, counters: tuple[str, ...] = ERROR_COUNTERS
     """Per failed drive: its first failure, the first earlier-or-same-day record where an
     error counter rose over the drive's previous record, and the days between them.
 
-    Only records up to the first failure count. Records are numbered newest first
-    (skew-safe) and joined to their predecessor on the unique (drive, offset) key.
+    Only records up to the first failure count.
     """
     first = first_failures(df)
     before = (df.join(first, "serial_number").where(F.col("date") <= F.col("first_failure"))
               .drop("first_failure"))
-    ranked = positions(before, "serial_number", newest_first(), name="offset")
-    cur = ranked.select("serial_number", "offset", "date", *counters)
-    prev = ranked.select("serial_number", (F.col("offset") - 1).alias("offset"),
-                         *[F.col(c).alias(f"_prev_{c}") for c in counters])
+    ranked = followed(before, "serial_number", newest_first(), ["date", *counters], name="offset")
     rose = F.lit(False)
     for c in counters:
-        rose = rose | F.coalesce(F.col(c) > F.col(f"_prev_{c}"), F.lit(False))
-    rises = (cur.join(prev, ["serial_number", "offset"]).where(rose)
-             .groupBy("serial_number").agg(F.min("date").alias("first_rise"),
-                                           F.count("*").alias("rising_records")))
+        rose = rose | F.coalesce(F.col(c) > F.col("following")[c], F.lit(False))
+    rises = ranked.where(rose).groupBy("serial_number").agg(
+        F.min("date").alias("first_rise"), F.count("*").alias("rising_records"))
     return (first.join(rises, "serial_number", "left")
             .select("serial_number", "first_failure", "first_rise",
                     F.datediff("first_failure", "first_rise").cast("int").alias("lead_days"),

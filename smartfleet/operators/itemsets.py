@@ -13,8 +13,8 @@ never lowers the threshold of a much larger one and the over-mining stays bounde
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
@@ -27,9 +27,6 @@ from smartfleet.functions.items import itemset_key
 # Separates a group tag from a label; it cannot occur in labels or group values.
 GROUP_SEP = "\u001f"
 
-# Groups are few (offsets, drive models); their sizes come to the driver. Checked bound.
-MAX_GROUPS = 1_000_000
-
 ITEMSETS_SCHEMA = T.StructType([
     T.StructField("itemset", T.StringType()),
     T.StructField("size", T.IntegerType()),
@@ -38,11 +35,6 @@ ITEMSETS_SCHEMA = T.StructType([
 ])
 
 
-def min_count(min_support: float, n: int) -> int:
-    """The frequency threshold for ``n`` baskets, computed in double."""
-    return int(math.ceil(min_support * n))
-
-
 def _fpgrowth(baskets: DataFrame, items_col: str, min_support: float) -> DataFrame:
     model = FPGrowth(itemsCol=items_col, minSupport=min_support,
                      minConfidence=1.0).fit(baskets.select(items_col))
@@ -73,19 +65,17 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.4,
     )
 
 
-def group_sizes(baskets: DataFrame, group_col: str) -> dict:
-    rows = baskets.groupBy(group_col).count().limit(MAX_GROUPS + 1).collect()
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups to mine")
-    return {r[group_col]: int(r["count"]) for r in rows}
+def group_sizes(baskets: DataFrame, group_col: str, min_support: float) -> DataFrame:
+    """Per group its ``baskets``, frequency ``threshold`` and ``size_class``.
 
-
-def _size_classes(thresholds: dict) -> list[list]:
-    """Groups whose thresholds lie within a factor of two, fitted together."""
-    classes: dict[int, list] = {}
-    for g, t in thresholds.items():
-        classes.setdefault(int(math.floor(math.log2(max(t, 1)))), []).append(g)
-    return [classes[k] for k in sorted(classes)]
+    Groups whose thresholds have equally many binary digits form a class: they lie within a
+    factor of two, and there are at most 63 classes for any number of groups.
+    """
+    counts = (baskets.where(F.col(group_col).isNotNull()).groupBy(group_col)
+              .agg(F.count("*").alias("baskets")))
+    threshold = F.ceil(F.lit(float(min_support)) * F.col("baskets")).cast("long")
+    return counts.withColumn("threshold", threshold).withColumn(
+        "size_class", F.length(F.bin("threshold")))
 
 
 def grouped_frequent_itemsets(baskets: DataFrame, group_col: str,
@@ -95,36 +85,28 @@ def grouped_frequent_itemsets(baskets: DataFrame, group_col: str,
 
     Returns ``(group_col, itemset, size, freq, support, baskets)`` where ``baskets`` is
     the group's number of baskets, empty ones included. The baskets are checkpointed once
-    (unless ``materialized``), as every size class reads them.
+    (unless ``materialized``), as every size class reads them. Group sizes stay in a table;
+    only one row per size class reaches the driver.
     """
     spark = baskets.sparkSession
     if not materialized:
         baskets = storage.checkpoint(baskets.select(group_col, items_col))
-    group_type = baskets.schema[group_col].dataType
-    sizes = group_sizes(baskets, group_col)
-    thresholds = {g: min_count(min_support, n) for g, n in sizes.items() if g is not None}
-    out_schema = T.StructType([T.StructField(group_col, group_type)]
-                              + ITEMSETS_SCHEMA.fields
-                              + [T.StructField("baskets", T.LongType())])
-    if not thresholds:
-        return spark.createDataFrame([], out_schema)
-    size_table = spark.createDataFrame(
-        [(g, n, thresholds[g]) for g, n in sizes.items() if g is not None],
-        T.StructType([T.StructField(group_col, group_type),
-                      T.StructField("baskets", T.LongType()),
-                      T.StructField("threshold", T.LongType())]))
-    classes = _size_classes(thresholds)
-
-    def fit(members: list):
-        part = baskets.where(F.col(group_col).isin(members))
-        total = sum(sizes[g] for g in members)
-        fit_count = min(thresholds[g] for g in members)
-        tagged = part.select(F.transform(
+    sizes = storage.checkpoint(group_sizes(baskets, group_col, min_support))
+    classes = sizes.groupBy("size_class").agg(
+        F.sum("baskets").alias("total"), F.min("threshold").alias("threshold")).collect()
+    if not classes:
+        return spark.createDataFrame([], T.StructType(
+            [T.StructField(group_col, baskets.schema[group_col].dataType)]
+            + ITEMSETS_SCHEMA.fields + [T.StructField("baskets", T.LongType())]))
+
+    def fit(c):
+        members = sizes.where(F.col("size_class") == c["size_class"]).select(group_col)
+        tagged = baskets.join(members, group_col, "left_semi").select(F.transform(
             F.col(items_col),
             lambda x: F.concat(F.col(group_col).cast("string"), F.lit(GROUP_SEP), x)
         ).alias("items"))
         # FPGrowth applies ceil(support * total); (t - 0.5) / total makes that exactly t.
-        found = _fpgrowth(tagged, "items", max(fit_count - 0.5, 0.0) / total)
+        found = _fpgrowth(tagged, "items", max(c["threshold"] - 0.5, 0.0) / c["total"])
         return found.select(
             F.substring_index(F.col("items")[0], GROUP_SEP, 1).alias("_group"),
             F.transform("items", lambda x: F.substring_index(x, GROUP_SEP, -1)).alias("items"),
@@ -132,13 +114,8 @@ def grouped_frequent_itemsets(baskets: DataFrame, group_col: str,
 
     # Size classes are independent fits; their jobs run side by side on the cluster.
     with ThreadPoolExecutor(max_workers=min(len(classes), 8)) as pool:
-        results = list(pool.map(fit, classes))
-    mined = results[0]
-    for r in results[1:]:
-        mined = mined.unionByName(r)
-    # The size table has one row per group (bounded above), so it is broadcast.
-    sized = size_table.withColumn("_group", F.col(group_col).cast("string"))
-    return (mined.join(F.broadcast(sized), "_group")
+        mined = reduce(DataFrame.unionByName, pool.map(fit, classes))
+    return (mined.join(sizes.withColumn("_group", F.col(group_col).cast("string")), "_group")
             .where(F.col("freq") >= F.col("threshold"))
             .select(
                 F.col(group_col),

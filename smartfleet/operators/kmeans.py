@@ -51,8 +51,12 @@ def attribute_values(df: DataFrame, attributes=DEFAULT_ATTRIBUTES) -> DataFrame:
 
 
 def histogram(values: DataFrame) -> DataFrame:
-    """``(attribute, value, weight, rank, distinct_values)``, one row per distinct value."""
-    h = values.groupBy("attribute", "value").agg(F.count("*").alias("weight"))
+    """``(attribute, value, weight, rank, distinct_values)``, one row per distinct value.
+
+    The counts are checkpointed before they are ranked, so the values are read once.
+    """
+    h = storage.checkpoint(
+        values.groupBy("attribute", "value").agg(F.count("*").alias("weight")))
     ranked = positions(h, "attribute", [F.col("value").asc()], name="rank")
     distinct = h.groupBy("attribute").agg(F.count("*").alias("distinct_values"))
     return ranked.join(F.broadcast(distinct), "attribute")
@@ -146,14 +150,18 @@ def seeds(hist: DataFrame, limits: dict[str, int | None], k: int = K) -> dict[st
 
 
 def lloyd(hist: DataFrame, start: dict[str, list[float]], limits: dict[str, int | None],
-          max_iter: int = MAX_ITER) -> dict[str, Clusters]:
-    """Run Lloyd rounds for all attributes at once until no centre moves."""
+          max_iter: int | None = MAX_ITER) -> dict[str, Clusters]:
+    """Run Lloyd rounds for all attributes at once until no centre moves.
+
+    With ``max_iter`` None there is no other end: each round lowers the summed squared
+    distance, so the rounds cannot repeat.
+    """
     data = hist.where(_within(limits))
     result: dict[str, Clusters] = {}
     active = {a: list(c) for a, c in start.items()}
-    for _ in range(max_iter):
-        if not active:
-            break
+    rounds = 0
+    while active and (max_iter is None or rounds < max_iter):
+        rounds += 1
         updated = _lloyd_round(data, active)
         still = {}
         for a, cl in updated.items():
@@ -228,8 +236,7 @@ def bins_frame(spark, bins: list[Bin]) -> DataFrame:
 
 
 def mllib_stage(hist: DataFrame, limits: dict[str, int | None], k: int = K,
-                seed: int = 7, max_iter: int = MAX_ITER,
-                polish_iter: int = 500) -> dict[str, Clusters]:
+                seed: int = 7, max_iter: int = MAX_ITER) -> dict[str, Clusters]:
     """One stage with ``pyspark.ml`` k-means per attribute, then Lloyd rounds to a fixed point.
 
     The library's k-means|| start suits very large cohorts but may stop before
@@ -253,4 +260,4 @@ def mllib_stage(hist: DataFrame, limits: dict[str, int | None], k: int = K,
         model = KMeans(k=min(k, m), seed=seed, maxIter=max_iter, weightCol="weight",
                        tol=0.0).fit(data)
         start[attr] = sorted({float(c[0]) for c in model.clusterCenters()})
-    return lloyd(hist, start, {a: limits[a] for a in start}, polish_iter)
+    return lloyd(hist, start, {a: limits[a] for a in start}, None)

@@ -55,6 +55,19 @@ def ranged_positions(df: DataFrame, key: str, order: list[Column], name: str,
             .drop("_rid", "_pid", "_idx", "_base"))
 
 
+def _hot_keys(df: DataFrame, key: str, hot_rows: int,
+              sizes: DataFrame | None = None) -> DataFrame | None:
+    """Keys with more than ``hot_rows`` rows: at most rows / hot_rows, so marked for broadcast."""
+    sizes = key_sizes(df, key) if sizes is None else sizes
+    count_col = [c for c in sizes.columns if c != key][0]
+    hot = sizes.where(F.col(count_col) > hot_rows).select(key)
+    return F.broadcast(hot) if hot.count() else None
+
+
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def positions(df: DataFrame, key: str, order: list[Column], name: str = "position",
               partitions: int | None = None, hot_rows: int = HOT_ROWS,
               sizes: DataFrame | None = None) -> DataFrame:
@@ -63,17 +76,34 @@ def positions(df: DataFrame, key: str, order: list[Column], name: str = "positio
     ``order`` must be a total order up to identical rows (ties between identical rows are
     harmless). ``sizes`` may pass precomputed ``(key, records)`` counts.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sizes = key_sizes(df, key) if sizes is None else sizes
-    count_col = [c for c in sizes.columns if c != key][0]
-    hot = sizes.where(F.col(count_col) > hot_rows).select(key)
-    hot_keys = hot.count()
-    w = Window.partitionBy(key).orderBy(*order)
-    if hot_keys == 0:
-        return df.withColumn(name, F.row_number().over(w) - 1)
-    # At most rows / hot_rows keys: a bounded list, broadcast to both sides.
-    hot = F.broadcast(hot)
-    cold = df.join(hot, key, "left_anti").withColumn(name, F.row_number().over(w) - 1)
-    warm = ranged_positions(df.join(hot, key, "left_semi"), key, order, name, n)
+    hot = _hot_keys(df, key, hot_rows, sizes)
+    position = F.row_number().over(Window.partitionBy(key).orderBy(*order)) - 1
+    if hot is None:
+        return df.withColumn(name, position)
+    cold = df.join(hot, key, "left_anti").withColumn(name, position)
+    warm = ranged_positions(df.join(hot, key, "left_semi"), key, order, name,
+                            partitions or _partitions(df))
     return cold.unionByName(warm.select(*cold.columns))
+
+
+def followed(df: DataFrame, key: str, order: list[Column], columns: list[str],
+             name: str = "position", hot_rows: int = HOT_ROWS) -> DataFrame:
+    """``key``, ``name``, ``columns`` and ``following``: the columns of the key's next row.
+
+    One window gives both the position and the next row; ``following`` is null on a key's
+    last row. Only hot keys are joined with themselves, on the unique (key, position).
+    """
+    hot = _hot_keys(df, key, hot_rows)
+    w = Window.partitionBy(key).orderBy(*order)
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.select(key, (F.row_number().over(w) - 1).cast("long").alias(name), *columns,
+                           F.lead(F.struct(*columns)).over(w).alias("following"))
+
+    if hot is None:
+        return numbered(df)
+    ranged = checkpoint(ranged_positions(df.join(hot, key, "left_semi"), key, order, name,
+                                         _partitions(df)).select(key, name, *columns))
+    after = ranged.select(key, (F.col(name) - 1).alias(name), F.struct(*columns).alias("following"))
+    return numbered(df.join(hot, key, "left_anti")).unionByName(
+        ranged.join(after, [key, name], "left"))

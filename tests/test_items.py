@@ -4,7 +4,8 @@ import math
 
 from smartfleet.functions.items import basket_line, items, parse_basket_line
 from smartfleet.layout import Bin
-from smartfleet.operators.itemsets import frequent_itemsets, grouped_frequent_itemsets, min_count
+from smartfleet.operators.itemsets import (
+    frequent_itemsets, group_sizes, grouped_frequent_itemsets)
 from smartfleet.plans.mining import failed_baskets
 
 from rows import snapshot_rows
@@ -32,7 +33,9 @@ def test_itemsets_count_empty_baskets_in_the_cohort_size(spark):
                    "REALLOC_0 S&S_0": (2, 0.4)}
 
 
-def test_threshold_is_computed_in_double():
+def test_threshold_is_computed_in_double(spark):
+    def min_count(support, n):
+        return group_sizes(spark.range(n).selectExpr("'g' AS g"), "g", support).first().threshold
     assert min_count(0.07, 100) == math.ceil(0.07 * 100) == 8
     assert min_count(0.4, 5) == 2
 

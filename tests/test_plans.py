@@ -64,3 +64,11 @@ def test_column_pruning_for_narrow_reports(spark, folder):
     plan = plan_of(stats.daily_failures_by_model(spark, folder))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "smart_1_raw" not in scan and "ReadSchema: struct<date:date,model:string,failure:int>" in scan
+
+
+def test_drive_reports_read_few_columns_once(spark, folder):
+    summary = plan_of(drives.drive_summary(spark, folder))
+    assert "Expand" not in summary and "smart_1_raw" not in summary
+    offsets = plan_of(drives.drive_record_offsets(spark, folder))
+    assert offsets.count("FileScan") == 1 and "smart_1_raw" not in offsets
+    assert plan_of(drives.counter_regressions(spark, folder)).count("FileScan") == 1

@@ -4,7 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from smartfleet.operators.containment import containment_counts
-from smartfleet.operators.ranking import positions
+from smartfleet.operators.ranking import followed, positions
 
 
 def test_positions_equal_row_number_with_a_hot_key(spark):
@@ -36,3 +36,12 @@ def test_containment_counts_match_brute_force(spark):
     got = {r.itemset: r.contained for r in containment_counts(b, s).collect()}
     want = {i: sum(set(i.split()) <= set(x) for x in baskets) for i in itemsets}
     assert got == {k: v for k, v in want.items() if v}
+
+
+def test_following_rows_are_the_same_for_hot_and_ordinary_keys(spark):
+    df = spark.createDataFrame([("hot", i * 7 % 3001, i) for i in range(3000)]
+                               + [("k", i, i) for i in range(9)], "key string, a int, b int")
+    order = [F.col("a").desc()]
+    hot = followed(df, "key", order, ["b"], hot_rows=100).select("key", "position", "b", "following.b")
+    plain = followed(df, "key", order, ["b"]).select("key", "position", "b", "following.b")
+    assert sorted(map(tuple, hot.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
