@@ -20,18 +20,19 @@ from smartfleet.layout import BIN_TABLE_SCHEMA, Bin, default_bins
 MAX_BIN_ROWS = 10_000
 
 
+def bin_condition(b: Bin) -> str:
+    """SQL that tells whether a row's raw value lies in a bin; null without a value."""
+    v = ident(b.column)
+    hit = f"{v} >= {max(b.lower, 1)}"
+    return hit if b.upper is None else f"{hit} AND {v} <= {b.upper}"
+
+
 def items(bins: Iterable[Bin] | None = None) -> Column:
     """Sorted, distinct labels of the bins holding each attribute's raw value; never null."""
     bins = list(default_bins() if bins is None else bins)
     if not bins:
         return F.expr("CAST(array() AS array<string>)").alias("items")
-    labels = []
-    for b in bins:
-        v = ident(b.column)
-        hit = f"{v} >= {max(b.lower, 1)}"
-        if b.upper is not None:
-            hit += f" AND {v} <= {b.upper}"
-        labels.append(f"CASE WHEN {hit} THEN {text(b.item)} END")
+    labels = [f"CASE WHEN {bin_condition(b)} THEN {text(b.item)} END" for b in bins]
     return F.expr("array_sort(array_distinct(array_compact(array("
                   + ", ".join(labels) + "))))").alias("items")
 

@@ -20,9 +20,11 @@ def positive_capacity_sum(col: str = "capacity_bytes") -> Column:
         "decimal(38,0)")
 
 
-def daily_fleet_stats(df: DataFrame, default_temperature: int = DEFAULT_TEMPERATURE) -> DataFrame:
+def daily_fleet_stats(df: DataFrame, *more: Column,
+                      default_temperature: int = DEFAULT_TEMPERATURE) -> DataFrame:
     """Per day: temperature mean and population deviation (missing read as the default),
-    lowest and highest reported temperature, row count and total positive capacity."""
+    lowest and highest reported temperature, row count and total positive capacity, and
+    any ``more`` aggregates, in one pass."""
     t = F.col(TEMPERATURE_COLUMN)
     filled = F.coalesce(t, F.lit(default_temperature))
     return df.groupBy("date").agg(
@@ -33,12 +35,16 @@ def daily_fleet_stats(df: DataFrame, default_temperature: int = DEFAULT_TEMPERAT
         F.count("*").alias("drive_count"),
         F.coalesce(positive_capacity_sum(), F.lit(0).cast("decimal(38,0)")).alias(
             "capacity_bytes"),
-    )
+        *more)
+
+
+def failure_count() -> Column:
+    return F.count_if(F.col("failure") == 1).alias("failures")
 
 
 def daily_failures(df: DataFrame) -> DataFrame:
     """Failure rows per day present in ``df``, 0 for days without one."""
-    return df.groupBy("date").agg(F.count_if(F.col("failure") == 1).alias("failures"))
+    return df.groupBy("date").agg(failure_count())
 
 
 def per_column(measures: dict[str, str], columns=LAYOUT) -> Column:

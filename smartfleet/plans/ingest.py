@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from smartfleet import storage
 from smartfleet.functions.records import as_records, from_records
-from smartfleet.layout import HEADER_LINE, LAYOUT, READING_COLUMNS
+from smartfleet.layout import (
+    DEFAULT_TEMPERATURE, HEADER_LINE, LAYOUT, READING_COLUMNS, TEMPERATURE_COLUMN)
 from smartfleet.operators import ingest as I
+from smartfleet.operators import stats as S
 from smartfleet.plans.sql_fragments import RECORD
 from smartfleet.sources import snapshot_store, writers
 from smartfleet.sources.tables import read_csv_lines, read_snapshot_table
@@ -25,7 +27,7 @@ def typed_rows(classified: DataFrame) -> DataFrame:
 
 def ingest_snapshot_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Parse incoming CSV lines into typed rows; writes rows, rejects and bad-header files."""
-    classified = storage.checkpoint(classified_lines(spark, folder))
+    classified = storage.checkpoint(classified_lines(spark, folder).drop("line"))
     out = storage.new_run_dir(spark, "ingest_snapshot_csv")
     writers.write_parquet(typed_rows(classified), f"{out}/rows")
     writers.write_parquet(I.quarantine(classified), f"{out}/quarantine")
@@ -45,20 +47,67 @@ def csv_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return I.file_summary(classified_lines(spark, folder))
 
 
-def merge_snapshot_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the parsed incoming rows into the stored snapshot table, newest file winning.
+def merge_records(spark: SparkSession, folder: str, kept: DataFrame) -> tuple[str, list[str]]:
+    """Upsert kept incoming records into the stored snapshot table, newest file winning.
 
     The stored table is created from the snapshot table on first use (identical repeated
-    rows reduced to one); each run rewrites only the days its batch touches.
+    rows reduced to one); each run rewrites only the days its batch touches. Returns the
+    table's folder and those days.
     """
     table = storage.store_dir(spark, "snapshot_table", folder)
     if not snapshot_store.exists(spark, table):
         snapshot_store.initialize(spark, table, read_snapshot_table(spark, folder))
-    winners = from_records(I.newest_per_key(I.kept_records(classified_lines(spark, folder))))
-    snapshot_store.merge(spark, table, winners)
+    return table, snapshot_store.merge(spark, table, from_records(I.newest_per_key(kept)))
+
+
+def merge_snapshot_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot table with the incoming files merged in: one current row per drive and day."""
+    table, _ = merge_records(spark, folder, I.kept_records(classified_lines(spark, folder)))
     return as_records(snapshot_store.read_current(spark, table))
 
 
+def _changed_days(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``fresh`` that ``stored`` lacks; deviations count to nine digits, as their
+    last digits depend on the order in which partial results meet."""
+    def comparable(df: DataFrame) -> DataFrame:
+        return df.select(*[F.round(c, 9).alias(c) if c == "temp_stddev" else c
+                           for c in fresh.columns])
+    return fresh.join(comparable(fresh).exceptAll(comparable(stored)).select("date"),
+                      "date", "left_semi")
+
+
+def refresh_fleet_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the incoming files and bring the stored daily fleet report up to date.
+
+    Only days that the files touch are computed again, and only those whose figures changed
+    are written. ``new_rows`` and ``replaced_rows`` count a day's incoming drives that the
+    snapshot table lacked or had.
+    """
+    kept = storage.checkpoint(I.kept_records(classified_lines(spark, folder)))
+    table, days = merge_records(spark, folder, kept)
+    report = storage.store_dir(spark, "fleet_report", folder)
+    stored = snapshot_store.exists(spark, report)
+    fresh = storage.checkpoint(S.daily_fleet_stats(
+        snapshot_store.read_current(spark, table, days if stored else None), S.failure_count()))
+    if stored:
+        before = snapshot_store.read_days(spark, report, days)
+        fresh = fresh if before is None else storage.checkpoint(_changed_days(fresh, before))
+    if not fresh.isEmpty():
+        snapshot_store.write_days(spark, report, fresh)
+
+    keys = ["serial_number", "date"]
+    known = (read_snapshot_table(spark, folder).select(*keys)
+             .where(F.col("date").cast("string").isin(days)).distinct())
+    taken = (kept.select(*keys).distinct().join(known.withColumn("known", F.lit(True)), keys, "left")
+             .groupBy("date").agg(F.count_if(F.col("known").isNull()).alias("new_rows"),
+                                  F.count("known").alias("replaced_rows")))
+    current = snapshot_store.read_days(spark, report)
+    current = fresh if current is None else current
+    return current.join(taken, "date", "left").select(
+        "date", "drive_count", "failures", "temp_mean", "temp_stddev", "temp_min", "temp_max",
+        "capacity_bytes", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("new_rows", "replaced_rows")])
+
+
 # What the jobs return, stated in SQL over the incoming lines and the snapshot table.
 def _parsed_fields() -> str:
     num = "CASE WHEN regexp_full_match(fs[{i}], '-?[0-9]+') THEN TRY_CAST(fs[{i}] AS {t}) END"
@@ -123,3 +172,21 @@ base AS (SELECT DISTINCT * FROM smart_daily s
                                               AND w.date = s.date))
 SELECT {RECORD} FROM base UNION ALL SELECT {RECORD} FROM w
 """
+_TEMPERATURE = f"readings[{READING_COLUMNS.index(TEMPERATURE_COLUMN) + 1}]"
+REFRESH_FLEET_REPORT_SQL = f"""
+WITH m AS (SELECT *, {_TEMPERATURE} AS t FROM ({MERGE_SNAPSHOT_BATCH_SQL})),
+i AS (SELECT k.date, count(*) FILTER (WHERE s.date IS NULL) AS new_rows, count(s.date) AS replaced_rows
+      FROM (SELECT DISTINCT serial_number, date FROM ({CLASSIFIED_LINES_SQL}) WHERE status = 'kept') k
+      LEFT JOIN (SELECT DISTINCT serial_number, date FROM smart_daily) s
+        ON s.serial_number = k.serial_number AND s.date = k.date
+      GROUP BY k.date)
+SELECT m.date, count(*) AS drive_count, count(*) FILTER (WHERE failure = 1) AS failures,
+       avg(coalesce(t, {DEFAULT_TEMPERATURE})) AS temp_mean,
+       stddev_pop(coalesce(t, {DEFAULT_TEMPERATURE})) AS temp_stddev,
+       min(t) AS temp_min, max(t) AS temp_max,
+       CAST(sum(CASE WHEN capacity_bytes > 0 THEN capacity_bytes ELSE 0 END) AS DECIMAL(38,0))
+         AS capacity_bytes,
+       coalesce(any_value(new_rows), 0) AS new_rows,
+       coalesce(any_value(replaced_rows), 0) AS replaced_rows
+FROM m LEFT JOIN i ON i.date = m.date GROUP BY m.date
+"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from smartfleet.layout import (
     DEFAULT_TEMPERATURE, HEADER_LINE, LAYOUT, MINED_COLUMNS, READING_COLUMNS, READINGS_FROM_RAW,
-    default_bins,
+    Bin, default_bins,
 )
 
 READINGS = "[" + ", ".join(READING_COLUMNS) + "] AS readings"
@@ -16,10 +16,10 @@ RECORD = "date, serial_number, model, capacity_bytes, failure, " + READINGS
 HAS_READINGS = "coalesce(" + ", ".join(READINGS_FROM_RAW) + ") IS NOT NULL"
 
 
-def items_expr(prefix: str = "") -> str:
-    """Sorted labels of the default bins holding each raw value."""
+def items_expr(prefix: str = "", bins: list[Bin] | None = None) -> str:
+    """Sorted labels of the bins (by default the default ones) holding each raw value."""
     cases = []
-    for b in default_bins():
+    for b in bins or default_bins():
         col = prefix + b.column
         cond = f"{col} >= {max(b.lower, 1)}"
         if b.upper is not None:

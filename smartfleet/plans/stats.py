@@ -14,7 +14,7 @@ from smartfleet.sources.tables import read_snapshot_table
 def daily_fleet_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily temperature statistics, row count and capacity; writes the report."""
     stats = storage.checkpoint(S.daily_fleet_stats(read_snapshot_table(spark, folder)))
-    writers.write_report(stats.orderBy("date"), storage.new_run_dir(spark, "daily_fleet_stats"))
+    writers.write_report(stats, storage.new_run_dir(spark, "daily_fleet_stats"), "date")
     return stats
 
 

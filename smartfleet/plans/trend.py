@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from smartfleet import storage
 from smartfleet.functions.items import items
 from smartfleet.functions.records import as_records
-from smartfleet.layout import MINED_COLUMNS
+from smartfleet.layout import MINED_COLUMNS, Bin
 from smartfleet.operators import cohorts as C
 from smartfleet.operators import history as H
 from smartfleet.operators.itemsets import grouped_frequent_itemsets
 from smartfleet.plans import sql_fragments as Q
+from smartfleet.plans.mining import stored_bins
+from smartfleet.plans.thresholds import learn_bins
 from smartfleet.sources import writers
 from smartfleet.sources.tables import read_snapshot_table
 
@@ -29,8 +31,9 @@ def window_rows(df: DataFrame, n: int = WINDOW) -> DataFrame:
     return H.newest_records(C.failed_drive_history(df), n)
 
 
-def window_baskets(df: DataFrame, n: int = WINDOW) -> DataFrame:
-    return window_rows(df, n).select("serial_number", "offset", "date", items())
+def window_baskets(df: DataFrame, n: int = WINDOW, bins: list[Bin] | None = None) -> DataFrame:
+    """The window's records as baskets of labels, with the default bins unless others are given."""
+    return window_rows(df, n).select("serial_number", "offset", "date", items(bins))
 
 
 def pre_failure_window(spark: SparkSession, folder: str, n: int = WINDOW) -> DataFrame:
@@ -88,14 +91,29 @@ def trend_matrix(mined: DataFrame, n: int = WINDOW) -> DataFrame:
                                     .alias(f"offset_{o}") for o in range(n + 1)])
 
 
-def itemset_trend(spark: SparkSession, folder: str, n: int = WINDOW) -> DataFrame:
-    """Per itemset frequent at some offset, its count at each offset; writes trend lines."""
-    baskets = storage.checkpoint(window_baskets(read_snapshot_table(spark, folder), n))
+def mine_trend(df: DataFrame, out: str, bins: list[Bin] | None = None,
+               n: int = WINDOW) -> DataFrame:
+    """The trend of snapshot rows ``df``, also written as trend lines to the new folder ``out``."""
+    baskets = storage.checkpoint(window_baskets(df, n, bins))
     trend = storage.checkpoint(trend_matrix(mine_offsets(baskets, materialized=True), n))
-    writers.write_trend(trend, storage.new_run_dir(spark, "itemset_trend"), n)
+    writers.write_trend(trend, out, n)
     return trend
 
 
+def itemset_trend(spark: SparkSession, folder: str, n: int = WINDOW) -> DataFrame:
+    """Per itemset frequent at some offset, its count at each offset; writes trend lines."""
+    return mine_trend(read_snapshot_table(spark, folder),
+                      storage.new_run_dir(spark, "itemset_trend"), n=n)
+
+
+def learned_bin_trend(spark: SparkSession, folder: str, n: int = WINDOW) -> DataFrame:
+    """The trend with bins learned from the failure records, which are stored first."""
+    learn_bins(spark, folder)
+    return mine_trend(read_snapshot_table(spark, folder),
+                      storage.new_run_dir(spark, "learned_bin_trend"),
+                      stored_bins(spark, folder), n)
+
+
 # What the jobs return, stated in SQL over the snapshot table (n = 30).
 _WINDOW = Q.window_rows(WINDOW)
 PRE_FAILURE_WINDOW_SQL = f'SELECT CAST("offset" AS INTEGER) AS "offset", {Q.RECORD} FROM ({_WINDOW})'

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smartfleet import storage
+from smartfleet.layout import snapshot_schema
 from smartfleet.sources.tables import in_layout
 
 COMMITS = "_commits"
@@ -53,17 +54,22 @@ def exists(spark: SparkSession, table: str) -> bool:
     return bool(committed_runs(spark, table))
 
 
-def read_current(spark: SparkSession, table: str, days: list[str] | None = None) -> DataFrame:
-    """The table's current rows in layout order, optionally only for ``days``."""
+def read_days(spark: SparkSession, table: str, days: list[str] | None = None) -> DataFrame | None:
+    """Current rows of any table kept by day, optionally only for ``days``; None if it has none."""
     paths = current_paths(spark, table)
     if days is not None:
         wanted = {str(d) for d in days}
         paths = {d: p for d, p in paths.items() if d in wanted}
     if not paths:
-        from smartfleet.layout import snapshot_schema
-        return spark.createDataFrame([], snapshot_schema())
+        return None
     df = spark.read.option("basePath", table).parquet(*sorted(paths.values()))
-    return in_layout(df.withColumn("date", F.col("date").cast("date")))
+    return df.withColumn("date", F.col("date").cast("date")).drop("v")
+
+
+def read_current(spark: SparkSession, table: str, days: list[str] | None = None) -> DataFrame:
+    """The table's current snapshot rows in layout order, optionally only for ``days``."""
+    rows = read_days(spark, table, days)
+    return spark.createDataFrame([], snapshot_schema()) if rows is None else in_layout(rows)
 
 
 def write_days(spark: SparkSession, table: str, rows: DataFrame) -> str:
@@ -71,7 +77,7 @@ def write_days(spark: SparkSession, table: str, rows: DataFrame) -> str:
     run = storage.run_id()
     # Rebalancing on the day lets adaptive execution pack each day into few files and
     # split a large day into advisory-sized pieces.
-    (in_layout(rows).withColumn("v", F.lit(run)).hint("rebalance", "date")
+    (rows.withColumn("v", F.lit(run)).hint("rebalance", "date")
      .write.mode("append").partitionBy("date", "v").parquet(table))
     fs, marker = _fs(spark, f"{table}/{COMMITS}/{run}")
     fs.create(marker, False).close()

@@ -35,6 +35,20 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, CSV_LINES))
 
 
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The text lines of a folder of CSV files, in the shape of ``read_csv_lines``.
+
+    Large files are read in parts by several tasks, so ``line_no`` is not a number but a
+    pair that orders a file's lines: where the part begins, and the line's place in it.
+    """
+    line_id = F.monotonically_increasing_id()
+    return spark.read.text(path).select(
+        line_id.alias("line_id"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("file_modified"),
+        F.struct(F.col("_metadata.file_block_start").alias("part"), line_id.alias("line"))
+        .alias("line_no"), F.col("value").alias("line"))
+
+
 def read_basket_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Stored transaction files as one row per basket line."""
     return spark.read.parquet(table_path(folder, BASKET_LINES))

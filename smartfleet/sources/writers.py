@@ -75,9 +75,13 @@ def write_column_profile(profile: DataFrame, path: str) -> str:
             F.col("n_values").cast("string")).alias("value")).coalesce(1), path)
 
 
-def write_report(df: DataFrame, path: str) -> str:
-    """A small report table as headed CSV."""
-    df.coalesce(1).write.mode("errorifexists").csv(path, header=True)
+def write_report(df: DataFrame, path: str, *order: str) -> str:
+    """A small report table as one headed CSV file, sorted by ``order``.
+
+    The rows are moved to one task only after they were computed by many.
+    """
+    df = df.repartition(1)
+    (df.sortWithinPartitions(*order) if order else df).write.mode("errorifexists").csv(path, header=True)
     return path
 
 

@@ -7,7 +7,8 @@ import os
 
 import pytest
 
-from smartfleet.plans import cohorts, drives, ingest, mining, stats, thresholds, trend
+from smartfleet.plans import (
+    cohorts, csv_analysis, drives, ingest, mining, risk, stats, thresholds, trend)
 from smartfleet.streaming import jobs as streaming
 
 from compare import assert_same, duck
@@ -62,6 +63,12 @@ CASES = [
     ("merge_snapshot_batch", ingest.merge_snapshot_batch, ingest.MERGE_SNAPSHOT_BATCH_SQL),
     ("csv_quarantine", ingest.csv_quarantine, ingest.CSV_QUARANTINE_SQL),
     ("csv_file_summary", ingest.csv_file_summary, ingest.CSV_FILE_SUMMARY_SQL),
+    ("refresh_fleet_report", ingest.refresh_fleet_report, ingest.REFRESH_FLEET_REPORT_SQL),
+    ("analyze_csv_folder", csv_analysis.analyze_csv_folder, csv_analysis.ANALYZE_CSV_FOLDER_SQL),
+    ("attribute_separation", risk.attribute_separation, risk.ATTRIBUTE_SEPARATION_SQL),
+    ("survival_by_age", risk.survival_by_age, risk.SURVIVAL_BY_AGE_SQL),
+    ("failure_trend_with_controls", risk.failure_trend_with_controls,
+     risk.FAILURE_TREND_WITH_CONTROLS_SQL),
     ("stream_daily_failures", streaming.stream_daily_failures, stats.FAILURE_REPORT_SQL),
     ("stream_fleet_stats", streaming.stream_fleet_stats, stats.DAILY_FLEET_STATS_SQL),
     ("stream_failure_cohort", streaming.stream_failure_cohort, cohorts.FAILURE_RECORDS_SQL),

@@ -125,3 +125,54 @@ def test_learned_bins_are_stored_and_used_for_mining(spark, data_dir):
         for r in frequent_itemsets(rows.select(items(bins)), 0.4).collect():
             want[(name, r.itemset)] = r.freq
     assert got == want
+
+
+def test_threshold_jobs_agree_with_the_plain_rule(spark, data_dir):
+    from smartfleet.plans import thresholds
+    folder = f"{data_dir}/sf0.01"
+    values = {}
+    for r in thresholds.attribute_values(spark, folder).collect():
+        values.setdefault(r.attribute, []).append(r.value)
+    one, two, cuts = set(), set(), set()
+    for a, vals in values.items():
+        centres, sizes = plain_kmeans(vals)
+        low = [half_up(c) for c in centres]
+        one |= {(a, i, c, n) for i, (c, n) in enumerate(zip(low, sizes))}
+        cutoff = (low[0] + low[1]) // 2 if len(low) > 1 else None
+        centres, sizes = plain_kmeans([v for v in vals if cutoff is None or v <= cutoff])
+        fine = [half_up(c) for c in centres]
+        two |= {(a, i, c, n, cutoff) for i, (c, n) in enumerate(zip(fine, sizes))}
+        cuts |= {(a, i + 1, (x + y) // 2) for i, (x, y) in enumerate(zip(fine, fine[1:]))}
+    first = thresholds.first_stage_centres(spark, folder)
+    assert first.columns == ["attribute", "cluster", "center", "size"]
+    assert set(map(tuple, first.collect())) == one
+    second = thresholds.second_stage_centres(spark, folder)
+    assert second.columns == ["attribute", "cluster", "center", "size", "cutoff"]
+    assert set(map(tuple, second.collect())) == two
+    found = thresholds.midpoint_cuts(spark, folder)
+    assert found.columns == ["attribute", "cut_index", "cut"]
+    assert set(map(tuple, found.collect())) == cuts
+
+
+def test_library_bins_cover_all_values_without_gaps(spark, data_dir):
+    from smartfleet.plans import thresholds
+    table = thresholds.learn_bins_mllib(spark, f"{data_dir}/sf0.01")
+    assert table.columns == ["attribute", "column", "bin", "item", "lower", "upper"]
+    by_attribute = {}
+    for r in table.collect():
+        assert r.item == f"{r.attribute}_{r.bin}"
+        by_attribute.setdefault(r.attribute, []).append((r.bin, r.lower, r.upper))
+    for bins in by_attribute.values():
+        bins.sort()
+        assert len(bins) <= 5 and bins[0][1] == 1 and bins[-1][2] is None
+        assert all(a[2] == b[1] for a, b in zip(bins, bins[1:]))
+
+
+def test_trend_with_learned_bins_matches_sql(spark, data_dir):
+    from compare import assert_same, duck
+    from smartfleet.plans import mining, trend
+    from smartfleet.plans import sql_fragments as Q
+    folder = f"{data_dir}/sf0.01"
+    got = trend.learned_bin_trend(spark, folder)
+    items = Q.items_expr(bins=mining.stored_bins(spark, folder))
+    assert_same(got, duck(folder), trend.ITEMSET_TREND_SQL.replace(Q.ITEMS, items))
