@@ -25,44 +25,46 @@ KEPT, EMPTY, HEADER, REJECTED = "kept", "empty", "header", "rejected"
 RECORD_FIELDS = ("date", "serial_number", "model", "capacity_bytes", "failure", "readings")
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: its first line number, whether that line is the header, its time stamp."""
-    first = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("first_line_no"),
-        F.min_by(strip_cr("line"), F.col("line_no")).alias("_first"),
-        F.max("file_modified").alias("file_modified"))
-    return first.select("file_name", "first_line_no", "file_modified",
-                        (F.col("_first") == F.lit(HEADER_LINE)).alias("header_ok"))
-
-
-def classify_with(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Lines joined with their file's header verdict, classified and parsed."""
-    return classify_joined(lines.drop("file_modified").join(headers, "file_name"))
-
-
-def classify_joined(lines: DataFrame) -> DataFrame:
-    """Classify and parse lines that carry ``first_line_no`` and ``header_ok``."""
-    header = text(HEADER_LINE)
-    empty = "_text = ''"
-    is_header = f"header_ok AND (line_no = first_line_no OR _text = {header})"
-    too_many = f"size(_fields) > {FIELD_COUNT}"
-    bad_key = "_p.date IS NULL OR _p.serial_number IS NULL"
-    status = (f"CASE WHEN {empty} THEN '{EMPTY}' WHEN NOT header_ok THEN '{REJECTED}' "
-              f"WHEN {is_header} THEN '{HEADER}' WHEN {too_many} THEN '{REJECTED}' "
-              f"WHEN {bad_key} THEN '{REJECTED}' ELSE '{KEPT}' END")
-    reason = (f"CASE WHEN {empty} THEN NULL WHEN NOT header_ok THEN 'bad_header' "
-              f"WHEN {is_header} THEN NULL WHEN {too_many} THEN 'too_many_fields' "
-              f"WHEN {bad_key} THEN 'bad_key' END")
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Each line's place and parsed record, without its text, judged on its own.
+
+    ``content`` is ``empty``, ``header``, ``row`` or the reason why it cannot be a row. No
+    other line is looked at, so arriving lines can be parsed as they land.
+    """
+    content = (f"CASE WHEN _text = '' THEN '{EMPTY}' WHEN _text = {text(HEADER_LINE)} THEN '{HEADER}' "
+               f"WHEN size(_fields) > {FIELD_COUNT} THEN 'too_many_fields' "
+               "WHEN _p.date IS NULL OR _p.serial_number IS NULL THEN 'bad_key' ELSE 'row' END")
     staged = lines.select("*", strip_cr("line").alias("_text"))
     staged = staged.select("*", split_fields(F.col("_text")).alias("_fields"))
     staged = staged.select("*", parsed_struct("_fields").alias("_p"))
-    keep = [ident(c) for c in lines.columns]
-    return staged.selectExpr(*keep, *[f"_p.{c}" for c in RECORD_FIELDS],
-                             f"{status} AS status", f"{reason} AS reason")
+    return staged.selectExpr(*[ident(c) for c in lines.columns if c != "line"],
+                             *[f"_p.{c}" for c in RECORD_FIELDS],
+                             f"_text = {text(HEADER_LINE)} AS is_header", f"{content} AS content")
+
+
+def file_headers(parsed: DataFrame) -> DataFrame:
+    """Per file: its first line number, whether that line is the header, its time stamp."""
+    return parsed.groupBy("file_name").agg(
+        F.min("line_no").alias("first_line_no"),
+        F.min_by("is_header", "line_no").alias("header_ok"),
+        F.max("file_modified").alias("file_modified"))
+
+
+def classify_parsed(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with ``status`` and ``reason``, by their file's header verdict."""
+    known = parsed.drop("file_modified").join(file_headers(parsed), "file_name")
+    skipped = f"content = '{HEADER}' OR line_no = first_line_no"
+    status = (f"CASE WHEN content = '{EMPTY}' THEN '{EMPTY}' WHEN NOT header_ok THEN '{REJECTED}' "
+              f"WHEN {skipped} THEN '{HEADER}' WHEN content = 'row' THEN '{KEPT}' "
+              f"ELSE '{REJECTED}' END")
+    reason = (f"CASE WHEN content = '{EMPTY}' THEN NULL WHEN NOT header_ok THEN 'bad_header' "
+              f"WHEN {skipped} OR content = 'row' THEN NULL ELSE content END")
+    return known.selectExpr("*", f"{status} AS status", f"{reason} AS reason").drop(
+        "content", "is_header")
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    return classify_with(lines, file_headers(lines))
+    return classify_parsed(parsed_lines(lines))
 
 
 def kept_records(classified: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def analyze_lines(lines: DataFrame, out: str) -> DataFrame:
     fleet statistics, the column profile, and each cohort's baskets and itemsets.
     """
     spark = lines.sparkSession
-    classified = storage.checkpoint(I.classify(lines).drop("line"))
+    classified = storage.checkpoint(I.classify(lines))
     writers.write_report(
         I.file_summary(classified).where(~F.col("header_ok"))
         .select("file_name", "file_modified", "lines"), f"{out}/bad_header_files", "file_name")

@@ -17,11 +17,11 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from smartfleet import storage
 from smartfleet.functions.records import as_records, newest_first_key, unpack
-from smartfleet.functions.csv_fields import strip_cr
-from smartfleet.layout import HEADER_LINE, snapshot_schema
+from smartfleet.layout import snapshot_schema
 from smartfleet.operators import ingest as I
 from smartfleet.operators import stats as S
 from smartfleet.sources.tables import CSV_LINES, SNAPSHOTS, in_layout, table_path
+from smartfleet.sources.writers import write_versioned
 from smartfleet.streaming.keyed_table import batch_writer, read_latest
 
 CSV_LINES_SCHEMA = ("line_id bigint, file_name string, file_modified timestamp, "
@@ -171,40 +171,23 @@ def stream_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- CSV ingest ------------------------------------------------------------------------
 
-def classified_line_stream(lines: DataFrame) -> DataFrame:
-    """Arriving lines joined with their file's first line, then classified.
+def csv_ingest_stream(spark: SparkSession, lines: DataFrame,
+                      paths: StreamPaths) -> tuple[DataFrame, DataFrame]:
+    """Parse arriving lines into a landing table; returns ``(typed rows, quarantine)``.
 
-    A stream-stream join on (file name, file time stamp) holds a file's lines until its
-    first line arrives, in whatever micro-batch that is. Files may land in any order and
-    months apart, so no state is dropped; the state store grows with the lines taken in.
+    Every line is parsed and appended once, without state, so one large file spreads over
+    many tasks and files may land in any order, months apart. Whether a file's header fits is
+    known only from its first line, which can come last. It is therefore decided when the
+    landing table is read, and the quarantine is stored as a new version after each run.
     """
-    headers = (lines.where(F.col("line_no") == 1)
-               .select("file_name", F.col("file_modified").alias("header_modified"),
-                       F.lit(1).alias("first_line_no"),
-                       (strip_cr("line") == F.lit(HEADER_LINE)).alias("header_ok")))
-    joined = lines.join(headers, (lines["file_name"] == headers["file_name"])
-                         & (lines["file_modified"] == headers["header_modified"]))
-    joined = joined.drop(headers["file_name"]).drop("header_modified")
-    return I.classify_joined(joined)
-
-
-def csv_ingest_stream(spark: SparkSession, lines: DataFrame, paths: StreamPaths) -> tuple[DataFrame, DataFrame]:
-    """Write typed rows to a landing table and rejected lines to a quarantine.
-
-    Returns ``(landing rows, quarantine)`` as read from the two sinks.
-    """
-    rows = I.kept_records(classified_line_stream(lines)).select(
-        *I.RECORD_FIELDS, "file_name", "line_no")
-    rejects = I.quarantine(classified_line_stream(lines))
-    landing_q = _append_to_files(rows, paths, "landing")
-    quarantine_q = _append_to_files(rejects, paths, "quarantine")
-    run(landing_q)
-    run(quarantine_q)
-    return spark.read.parquet(paths.sink("landing")), spark.read.parquet(paths.sink("quarantine"))
+    run(_append_to_files(I.parsed_lines(lines), paths, "lines"))
+    classified = I.classify_parsed(spark.read.parquet(paths.sink("lines")))
+    rejects = write_versioned(I.quarantine(classified), paths.sink("quarantine_versions"))
+    rows = I.kept_records(classified).select(*I.RECORD_FIELDS, "file_name", "line_no")
+    return rows, spark.read.parquet(rejects)
 
 
 def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     rows, _ = csv_ingest_stream(spark, csv_line_stream(spark, folder),
                                 source_paths(spark, "stream_csv_ingest", folder))
     return rows
-

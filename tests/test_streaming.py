@@ -89,3 +89,21 @@ def test_latest_per_drive_stream_ignores_late_older_rows(spark, data_dir):
     got = streaming.latest_per_drive_stream(spark, streaming.snapshot_stream(spark, src, 1),
                                             paths)
     assert rows_of_spark(got) == rows_of_spark(as_records(latest_record(daily)))
+
+
+def test_csv_files_land_months_apart_with_the_header_last(spark):
+    from smartfleet.layout import HEADER_LINE
+    src = tempfile.mkdtemp(prefix="stream-late-", dir="/tmp")
+    paths = streaming.StreamPaths(tempfile.mkdtemp(prefix="stream-out-", dir="/tmp"))
+    landed = [(1, "may.csv", "2023-05-01", 2, HEADER_LINE), (2, "may.csv", "2023-05-01", 3, "2023-05-01,A,M"),
+              (3, "april.csv", "2023-04-01", 2, "2023-04-01,B,M"), (4, "april.csv", "2023-04-01", 1, HEADER_LINE)]
+    for line_id, name, written, line_no, line in landed:
+        one = spark.createDataFrame([(line_id, name, written, line_no, line)],
+                                    "line_id bigint, file_name string, t string, line_no int, line string")
+        _split(one.selectExpr("line_id", "file_name", "CAST(t AS timestamp) AS file_modified",
+                              "line_no", "line"), src, f"smart_csv_lines_{line_id}", 1, F.col("line_id"))
+        rows, rejects = streaming.csv_ingest_stream(
+            spark, streaming.csv_line_stream(spark, src), paths)
+        if line_id == 3:  # the file's header has not come yet
+            assert [r.reason for r in rejects.collect()] == ["bad_header"]
+    assert sorted(r.serial_number for r in rows.collect()) == ["A", "B"] and rejects.isEmpty()
