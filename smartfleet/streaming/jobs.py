@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from smartfleet import storage
-from smartfleet.functions.records import as_records, newest_first_key, unpack
+from smartfleet.functions.records import as_records, from_records, newest_first_key, unpack
 from smartfleet.layout import snapshot_schema
 from smartfleet.operators import ingest as I
 from smartfleet.operators import stats as S
+from smartfleet.operators.itemsets import frequent_itemsets
+from smartfleet.plans.mining import MIN_SUPPORT, failed_baskets
 from smartfleet.sources.tables import CSV_LINES, SNAPSHOTS, in_layout, table_path
 from smartfleet.sources.writers import write_versioned
 from smartfleet.streaming.keyed_table import batch_writer, read_latest
@@ -138,6 +140,12 @@ def stream_failure_cohort(spark: SparkSession, folder: str) -> DataFrame:
                                  source_paths(spark, "stream_failure_cohort", folder))
 
 
+def streamed_failure_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent itemsets of the failure cohort as the stream over ``folder`` has stored it."""
+    stored = spark.read.parquet(source_paths(spark, "stream_failure_cohort", folder).sink())
+    return frequent_itemsets(failed_baskets(from_records(stored)), MIN_SUPPORT)
+
+
 # -- latest record per drive -----------------------------------------------------------
 
 def latest_per_drive_stream(spark: SparkSession, source: DataFrame,

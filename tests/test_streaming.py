@@ -107,3 +107,11 @@ def test_csv_files_land_months_apart_with_the_header_last(spark):
         if line_id == 3:  # the file's header has not come yet
             assert [r.reason for r in rejects.collect()] == ["bad_header"]
     assert sorted(r.serial_number for r in rows.collect()) == ["A", "B"] and rejects.isEmpty()
+
+
+def test_mining_reads_the_streamed_failure_cohort(spark, data_dir):
+    from smartfleet.plans.mining import failed_itemsets
+    folder = f"{data_dir}/sf0.01"
+    streaming.stream_failure_cohort(spark, folder)
+    assert rows_of_spark(streaming.streamed_failure_itemsets(spark, folder)) == rows_of_spark(
+        failed_itemsets(spark, folder))
