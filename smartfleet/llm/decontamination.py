@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smartfleet.llm.tables import read_benchmark, read_documents, without_ids
+from smartfleet.llm.tables import by_row_key, read_benchmark, read_documents, without_rows
 
 WINDOW = 120
 STRIDE = 60
@@ -174,8 +174,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    return without_ids(docs, benchmark_matches(docs, benchmark))
+    """``docs`` without the rows that hold a benchmark passage, whether or not they have an id."""
+    return without_rows(docs, benchmark_matches(by_row_key(docs), benchmark))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

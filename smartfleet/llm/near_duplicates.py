@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from smartfleet.llm.components import connected_components
 from smartfleet.llm.shingles import HASHES, shingle_set, signature
-from smartfleet.llm.tables import join_side, read_documents, without_ids
+from smartfleet.llm.tables import by_row_key, join_side, read_documents, row_key, without_rows
 from smartfleet.storage import checkpoint
 
 MIN_PERCENT = 75
@@ -251,8 +251,24 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate class, the one with the least id."""
-    return without_ids(docs, near_duplicate_classes(docs).where("not kept"))
+    """``docs`` with one row of each near-duplicate class, the one with the least id.
+
+    Rows without an id come last in that order. Rows that repeat both id and text are one
+    document and leave one row, null and empty texts included.
+    """
+    classes = near_duplicate_classes(by_row_key(docs)).groupBy("doc_id").agg(
+        F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias("times"))
+    ids = docs.select(row_key(docs).alias("doc_id"), docs["doc_id"].alias("id")).distinct()
+    rows = checkpoint(classes.join(ids, "doc_id").select(
+        "doc_id", "component_id", "times",
+        F.struct(F.col("id").isNull().alias("last"), "id", "doc_id").alias("place")))
+    least = rows.groupBy("component_id").agg(F.min("place").alias("least"))
+    rows = checkpoint(rows.join(least, "component_id").select(
+        "doc_id", "times", (F.col("place") == F.col("least")).alias("kept")))
+    repeated = join_side(checkpoint(rows.where("kept and times > 1").select("doc_id")))
+    once = docs.join(repeated, row_key(docs) == repeated["doc_id"], "left_semi")
+    return (without_rows(docs, rows.where("not kept or times > 1"))
+            .unionByName(once.dropDuplicates(["doc_id", "text"])))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smartfleet.sources.tables import table_path
@@ -38,7 +38,20 @@ def join_side(side: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(side) if side.count() <= max_rows else side
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``; rows with a null id stay."""
-    return docs.join(join_side(checkpoint(ids.select("doc_id").distinct())), "doc_id",
-                     "left_anti").select(*docs.columns)
+def row_key(docs: DataFrame) -> Column:
+    """A number for a row's id and text, never null.
+
+    Filters decide by it, so rows that share an id, or have none, are judged one by one.
+    """
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def by_row_key(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` with the row's key in place of its id."""
+    return docs.select(row_key(docs).alias("doc_id"), "text")
+
+
+def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key is not among the ``doc_id`` of ``keys``."""
+    keys = join_side(checkpoint(keys.select("doc_id").distinct()))
+    return docs.join(keys, row_key(docs) == keys["doc_id"], "left_anti")

@@ -14,7 +14,7 @@ import re
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from smartfleet.llm.tables import read_documents, read_labels, without_ids
+from smartfleet.llm.tables import by_row_key, read_documents, read_labels, without_rows
 from smartfleet.llm.training import Adam, Arrays, fit, labelled_sample, score, sigmoid
 
 #: At most this many labelled documents are used for training.
@@ -156,19 +156,23 @@ class Toxicity(dict):
         return scores
 
 
+def _fitted(docs: DataFrame, labels: DataFrame) -> Arrays:
+    return fit(labelled_sample(docs, labels, "toxic", TRAINING_DOCS), train)
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted`` per row of ``docs`` (``doc_id, text``).
 
     The classifier learns from ``labels`` (``doc_id, toxic``) of documents that are not held
     out. Null and empty texts score 0. Without any labels every text scores near 0.
     """
-    model = fit(labelled_sample(docs, labels, "toxic", TRAINING_DOCS), train)
-    return score(docs, model, Toxicity, THRESHOLD)
+    return score(docs, _fitted(docs, labels), Toxicity, THRESHOLD)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents predicted toxic."""
-    return without_ids(docs, toxicity_scores(docs, labels).where("predicted = 1"))
+    """``docs`` without the rows predicted toxic, whether or not they have an id."""
+    found = score(by_row_key(docs), _fitted(docs, labels), Toxicity, THRESHOLD)
+    return without_rows(docs, found.where("predicted = 1"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

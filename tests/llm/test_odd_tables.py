@@ -1,5 +1,7 @@
 """Every operator takes odd rows, empty tables and extra columns with clashing names."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,7 +63,39 @@ def test_odd_rows_have_defined_results(odd_documents, labels, benchmark):
     held = decontamination.benchmark_matches(odd_documents, benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in held} == {(4, 1), (5, 1), (9, 1), (None, 1)}
     kept = near_duplicates.keep_one_of_each(odd_documents)
-    assert kept.columns == odd_documents.columns and kept.count() == 9
+    assert kept.columns == odd_documents.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 6, 7, 8, 9]
+
+
+def test_filters_judge_rows_that_share_an_id_or_have_none(spark, documents, words):
+    one, other, passage = (" ".join(words[i:i + 60]) for i in (0, 100, 200))
+    docs = documents([(1, one), (1, one), (2, one), (2, other), (None, other), (None, passage),
+                      (3, passage), (None, None), (None, None)])
+    docs = docs.select("*", *(F.lit("x").alias(c) for c in CLASHING))
+
+    def kept(found):
+        assert found.columns == docs.columns
+        return sorted(((r.doc_id, r.text) for r in found.collect()), key=str)
+
+    assert kept(near_duplicates.keep_one_of_each(docs)) == sorted(
+        [(1, one), (2, other), (3, passage), (None, None)], key=str)
+    items = spark.createDataFrame([(1, other)], "item_id long, text string")
+    assert kept(decontamination.without_benchmark(docs, items)) == sorted(
+        [(1, one), (1, one), (2, one), (None, passage), (3, passage), (None, None), (None, None)],
+        key=str)
+
+
+def test_toxic_rows_without_an_id_are_dropped(spark, documents, words):
+    pick = random.Random(3)
+    # "vilgrok" stands in for a toxic word
+    rows = [(i, " ".join([*pick.choices(words[:300], k=20), *["vilgrok"] * (i % 2)]))
+            for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, toxic int")
+    docs = documents([*rows, (None, rows[1][1]), (None, rows[0][1]), (0, rows[1][1])])
+    found = [(r.doc_id, "vilgrok" in r.text)
+             for r in toxicity.without_toxic(docs, labels).collect()]
+    assert not any(toxic for _, toxic in found)
+    assert len(found) == 301 and (None, False) in found
 
 
 def test_pages_without_urls_or_html(spark):
