@@ -262,9 +262,11 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     rows = checkpoint(classes.join(ids, "doc_id").select(
         "doc_id", "component_id", "times",
         F.struct(F.col("id").isNull().alias("last"), "id", "doc_id").alias("place")))
-    least = rows.groupBy("component_id").agg(F.min("place").alias("least"))
-    rows = checkpoint(rows.join(least, "component_id").select(
-        "doc_id", "times", (F.col("place") == F.col("least")).alias("kept")))
+    # joined by row, not by class, as one class may hold a large part of all rows
+    least = rows.groupBy("component_id").agg(F.min("place").alias("place")).select(
+        "place.doc_id", F.lit(True).alias("kept"))
+    rows = checkpoint(rows.join(least, "doc_id", "left").select(
+        "doc_id", "times", F.coalesce("kept", F.lit(False)).alias("kept")))
     repeated = join_side(checkpoint(rows.where("kept and times > 1").select("doc_id")))
     once = docs.join(repeated, row_key(docs) == repeated["doc_id"], "left_semi")
     return (without_rows(docs, rows.where("not kept or times > 1"))
