@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smartfleet.sources.writers import write_versioned
+from smartfleet.storage import latest_version
+
 BATCH = "_batch"
+COMPACT_AFTER = 50
 
 
 def batch_writer(path: str):
@@ -22,16 +26,34 @@ def batch_writer(path: str):
     return write
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current row of every key: the one written by the newest batch."""
-    log = spark.read.parquet(path)
+def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's row of the newest batch, with that batch's id."""
     values = [c for c in log.columns if c not in keys and c != BATCH]
-    if not keys:
-        log = log.withColumn("_k", F.lit(0))
-        keys_used = ["_k"]
-    else:
-        keys_used = keys
-    newest = log.groupBy(*keys_used).agg(
-        F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("_v"))
-    out = newest.select(*[F.col(k) for k in keys], *[F.col(f"_v.{c}").alias(c) for c in values])
-    return out
+    used = [F.col(k) for k in keys] or [F.lit(0).alias("_k")]
+    newest = log.groupBy(*used).agg(F.max(F.struct(BATCH, *values)).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in (BATCH, *values)])
+
+
+def _last_batch(rows: DataFrame) -> int:
+    last = rows.agg(F.max(BATCH)).first()[0]
+    return -1 if last is None else last
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str],
+                compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """The current row of every key: the one written by the newest batch.
+
+    Once ``compact_after`` batches have come since the last time, the current rows are stored
+    as a new version beside the log. Reading starts from there and skips older batches.
+    """
+    log, compacted = spark.read.parquet(path), f"{path}_compacted"
+    stored = latest_version(spark, compacted)
+    last = -1
+    if stored:
+        base = spark.read.parquet(stored)
+        last = _last_batch(base)
+        log = base.unionByName(log.where(F.col(BATCH) > last))
+    newest = _newest(log, keys)
+    if _last_batch(log) - last >= compact_after:
+        newest = spark.read.parquet(write_versioned(newest, compacted))
+    return newest.drop(BATCH)

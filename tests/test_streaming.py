@@ -115,3 +115,19 @@ def test_mining_reads_the_streamed_failure_cohort(spark, data_dir):
     streaming.stream_failure_cohort(spark, folder)
     assert rows_of_spark(streaming.streamed_failure_itemsets(spark, folder)) == rows_of_spark(
         failed_itemsets(spark, folder))
+
+
+def test_current_rows_stay_right_when_the_log_is_compacted(spark):
+    from smartfleet.storage import committed_versions
+    from smartfleet.streaming.keyed_table import batch_writer, read_latest
+    path = tempfile.mkdtemp(prefix="keyed-", dir="/tmp") + "/log"
+    write, expected = batch_writer(path), {}
+    for batch_id in range(7):
+        rows = {batch_id % 3: batch_id, 10 + batch_id: batch_id}
+        write(spark.createDataFrame(list(rows.items()), "k long, v long"), batch_id)
+        if batch_id == 4:  # a batch replayed after a failure
+            write(spark.createDataFrame(list(rows.items()), "k long, v long"), batch_id)
+        expected |= rows
+        found = read_latest(spark, path, ["k"], compact_after=3).collect()
+        assert sorted((r.k, r.v) for r in found) == sorted(expected.items())
+    assert len(committed_versions(spark, f"{path}_compacted")) == 2
