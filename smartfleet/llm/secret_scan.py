@@ -4,7 +4,8 @@ Known forms are assignments to names like ``password``, access key ids and long
 strings. Other candidates are long strings of letters and digits that follow a sensitive word
 closely. Each is compressed with a dictionary of common identifiers and of the text around
 it. Names, paths and repeated values shrink to a few bytes then; a string that keeps most of
-its length carries new, random content and is reported.
+its length carries new, random content and is reported, together with the lines in which it
+goes on. A private key is reported as a whole, from its first marker to its last.
 """
 
 from __future__ import annotations
@@ -31,8 +32,17 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 SENSITIVE = ("passw", "secret", "token", "apikey", "api_key", "api-key", "credential",
              "private_key", "private key", "bearer", "authorization")
 _SENSITIVE = re.compile("|".join(map(re.escape, SENSITIVE)), re.IGNORECASE | re.ASCII)
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_SHORTEST = 16
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{_SHORTEST},}}")
+#: Words and numbers, which do not end a wrapped value.
+_PLAIN = re.compile(r"[A-Za-z]?[a-z]*|[A-Z]*|[0-9]*")
 _REACH = 64
+#: A line break, also an escaped one, with the quotes and signs that join a wrapped value.
+_BREAK = r"""["'\x20\t+,;]*\\?(?:\\r)?(?:\\n|\r?\n)(?:\\[rn]|[\s"'#>*|])*"""
+_NEXT_LINE = re.compile(_BREAK + r"""([A-Za-z0-9+/_=-]+)(?=["'\x20\t+,;)\]}]*(?:[\\\r\n]|\Z))""")
+_KEY_MARK = re.compile(r"-{4,5}\x20?(BEGIN|END)\x20[A-Z0-9\x20]{0,40}PRIVATE\x20KEY"
+                       r"(?:\x20BLOCK)?\x20?-{4,5}")
+_KEY_LINES = re.compile(rf"(?:{_BREAK}(?:[A-Za-z-]+:\x20[^\\\n]*|[A-Za-z0-9+/=]{{16,}}))+")
 _AROUND = 2048
 #: Share of a candidate's bytes that compression leaves, from which it counts as new.
 NOVELTY = 0.8
@@ -59,18 +69,55 @@ def marginal_bytes(candidate: bytes, around: bytes) -> int:
     return len(compress(candidate)) - len(compress(b""))
 
 
+def _is_novel(text: str, start: int, end: int) -> bool:
+    value = text[start:end]
+    if value.isalpha() or value.isdigit():
+        return False
+    around = text[max(0, start - _AROUND):start] + "\n" + text[end:end + _AROUND]
+    return marginal_bytes(value.encode(), around.encode()) >= NOVELTY * len(value)
+
+
+def _wrapped_end(text: str, start: int, end: int) -> int:
+    """Where a value ends that may go on in the next lines.
+
+    These are as long as the line before or novel themselves; a shorter rest ends the value.
+    """
+    while line := _NEXT_LINE.match(text, end):
+        width, (start, stop) = end - start, line.span(1)
+        if stop - start < min(width, _SHORTEST):
+            return end if _PLAIN.fullmatch(line[1]) else stop
+        if stop - start != width and not _is_novel(text, start, stop):
+            break
+        end = stop
+    return end
+
+
+def _private_keys(text: str) -> list[Span]:
+    """Whole private keys; one without an end marker ends with its last line of key text."""
+    marks = list(_KEY_MARK.finditer(text))
+    found = []
+    for mark, after in zip(marks, [*marks[1:], None]):
+        if mark[1] == "BEGIN":
+            last = after if after and after[1] == "END" else _KEY_LINES.match(text, mark.end())
+            if last:
+                found.append((mark.start(), 3, last.end()))
+    return found
+
+
 def _novel(text: str) -> list[Span]:
-    found: dict[int, Span] = {}
+    found = _private_keys(text)
+    if found:  # the rest is searched with blanks in their place
+        ends = [0, *(end for *_, end in found)]
+        text = "".join(text[a:start] + " " * (end - start)
+                       for a, (start, _, end) in zip(ends, found)) + text[ends[-1]:]
+    after = 0
     for word in _SENSITIVE.finditer(text):
         for match in _CANDIDATE.finditer(text, word.end(), word.end() + _REACH):
             start, end = match.start(), _CANDIDATE.match(text, match.start()).end()
-            value = text[start:end]
-            if start in found or value.isalpha() or value.isdigit():
-                continue
-            around = text[max(0, start - _AROUND):start] + "\n" + text[end:end + _AROUND]
-            if marginal_bytes(value.encode(), around.encode()) >= NOVELTY * len(value):
-                found[start] = (start, 3, end)
-    return list(found.values())
+            if start >= after and _is_novel(text, start, end):
+                after = _wrapped_end(text, start, end)
+                found.append((start, 3, after))
+    return found
 
 
 def find_secrets(text: str) -> list[Span]:

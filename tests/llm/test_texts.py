@@ -1,5 +1,6 @@
 import hashlib
 import random
+import string
 
 import numpy as np
 
@@ -92,6 +93,23 @@ def test_novelty_finds_random_strings_near_sensitive_words():
     assert kinds(again * 3 + "bearer " + again) == []
 
 
+def test_private_keys_and_wrapped_values_are_found_whole():
+    pick = random.Random(6)
+    draw = lambda n: "".join(pick.choices(string.ascii_letters + string.digits + "+/", k=n))
+    lines = [draw(64) for _ in range(24)] + [draw(21) + "1=="]
+    marks = [f"-----{m} RSA PRIVATE KEY-----" for m in ("BEGIN", "END")]
+    for brk in ("\n", "\r\n", "\\n", '\\n"\n    "'):
+        key = brk.join([marks[0], *lines, marks[1]])
+        assert secret_scan.redacted(f"the key {key} ends") == "the key [secret] ends"
+        assert len(secret_scan.find_secrets(f"token {key} token {key}")) == 2
+        cut = brk.join([marks[0], *lines[:9]])
+        assert secret_scan.redacted(f"the key {cut}") == "the key [secret]"
+        value = brk.join([*lines[:5], "x7Rk2="])
+        assert secret_scan.redacted(f"bearer {value}\nDone\n") == "bearer [secret]\nDone\n"
+    assert secret_scan.redacted(f"bearer {lines[0]}\nexpires_in: 3600") == (
+        "bearer [secret]\nexpires_in: 3600")
+
+
 def test_masked_texts_keep_everything_else(documents):
     rows = [(1, "a token=0123456789abcdef01 b"), (2, None), (3, "clean")]
     found = secret_scan.without_secrets(documents(rows)).orderBy("doc_id").collect()
