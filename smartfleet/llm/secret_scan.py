@@ -3,14 +3,21 @@
 Known forms are assignments to names like ``password``, access key ids and long hexadecimal
 strings. Other candidates are long strings of letters and digits that follow a sensitive word
 closely. Each is compressed with a dictionary of common identifiers and of the text around
-it. Names, paths and repeated values shrink to a few bytes then; a string that keeps most of
-its length carries new, random content and is reported, together with the lines in which it
-goes on. A private key is reported as a whole, from its first marker to its last.
+it. Repeated content shrinks to a few bytes then. A string that needs about as many bytes as
+random characters of its alphabet is new. It is reported unless its neighbouring characters
+follow each other as they do in names and paths, which short strings cannot show by
+compression. A value is reported together with the lines in which it
+goes on, and a private key as a whole, from its first marker to its last.
 """
 
 from __future__ import annotations
 
+import functools
+import math
+import random
 import re
+import string
+from operator import add
 
 import pyarrow as pa
 import zstandard
@@ -44,9 +51,46 @@ _KEY_MARK = re.compile(r"-{4,5}\x20?(BEGIN|END)\x20[A-Z0-9\x20]{0,40}PRIVATE\x20
                        r"(?:\x20BLOCK)?\x20?-{4,5}")
 _KEY_LINES = re.compile(rf"(?:{_BREAK}(?:[A-Za-z-]+:\x20[^\\\n]*|[A-Za-z0-9+/=]{{16,}}))+")
 _AROUND = 2048
-#: Share of a candidate's bytes that compression leaves, from which it counts as new.
+#: Share of the bytes a random string needs, from which a candidate counts as new.
 NOVELTY = 0.8
 
+_ALPHABETS = (string.digits, "0123456789abcdef", "0123456789ABCDEF", string.ascii_lowercase,
+              string.ascii_uppercase, string.ascii_uppercase + "234567",
+              string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits,
+              string.ascii_letters, string.ascii_letters + string.digits)
+_SIGNS = "+/_=-"
+#: Length from which the bytes of a random string are taken as proportional to its length.
+_LONG = 4096
+
+#: Bits for the second of two neighbouring characters in the names of program code, one
+#: hexadecimal digit each: rows for the first character, columns for the second, both in the
+#: order a-z, any digit, any sign.
+_PAIR_BITS = (
+    "7544975a5a6344b5b34366776a66 364747884593784695573a994855 "
+    "386738835b4479279563589b7c65 4775268839a57847b65658897b42 "
+    "584466798b955485732486757a73 4766447a2ac48738b4554a9a7b44 "
+    "587727654a857467b44557998873 287728a849877738a564599b7a73 "
+    "5645565a9a844235a543a6c6b5a7 4777298758577735873736887754 "
+    "58662767489486778646685b7972 377527993b948836b854589d5a84 "
+    "359728a94b963843b85656986a84 484335385a668646a843569b8a83 "
+    "6644866a7a654254d3554657a995 387738875b949945a364589c4c74 "
+    "67788a787a657687666708888865 3866275a3d765637b444678b5b84 "
+    "695838854b7688559941598a6b84 486727943ca77857c455698a5982 "
+    "5456456b5bb34374d3438ab8b948 2889189949994868b88896858855 "
+    "3876478529967448b3578877aa63 583747a748975884a77385955924 "
+    "665657886a955462974367685772 4877187849876857985888666355 "
+    "5553449889888897a88889999813 4544446648754454843456599856 ").split()
+_CLASSES = str.maketrans(string.ascii_uppercase + string.digits + _SIGNS,
+                         string.ascii_lowercase + "0" * 10 + "-" * len(_SIGNS))
+_CLASS_ORDER = string.ascii_lowercase + "0-"
+_BITS = {a + b: int(bits, 16) + (math.log2(10) if b == "0" else 0)  # which digit it is
+         for a, row in zip(_CLASS_ORDER, _PAIR_BITS)
+         for b, bits in zip(_CLASS_ORDER, row)}
+_FIRST_BITS = 5
+#: Bits for a capital letter within a word of a name.
+_CAPITAL_BITS = 3
+_CAPITAL = re.compile(r"(?<=[a-z])[A-Z]")
+
 IDENTIFIERS = (
     "account address authorization bearer client_id client_secret config configuration "
     "connection container credential credentials database default description development "
@@ -69,12 +113,37 @@ def marginal_bytes(candidate: bytes, around: bytes) -> int:
     return len(compress(candidate)) - len(compress(b""))
 
 
+def alphabet(value: str) -> str:
+    """The smallest usual alphabet that holds ``value``, with the signs that it uses."""
+    signs = "".join(sign for sign in _SIGNS if sign in value.rstrip("="))
+    plain = set(value).difference(_SIGNS)
+    return next(a for a in _ALPHABETS if plain.issubset(a)) + signs
+
+
+@functools.lru_cache(maxsize=10_000)
+def random_bytes(characters: str, length: int) -> float:
+    """Bytes that a random string of these characters adds when identifiers are known."""
+    if length > _LONG:
+        return random_bytes(characters, _LONG) * length / _LONG
+    drawn = "".join(random.Random(length).choices(characters, k=length))
+    return marginal_bytes(drawn.encode(), b"")
+
+
+def is_name(value: str) -> bool:
+    """Whether ``value`` is likelier a name or path than random characters."""
+    classes = value.translate(_CLASSES)
+    bits = (_FIRST_BITS + sum(map(_BITS.__getitem__, map(add, classes, classes[1:])))
+            + _CAPITAL_BITS * len(_CAPITAL.findall(value)))
+    return bits < len(value) * math.log2(len(alphabet(value)))
+
+
 def _is_novel(text: str, start: int, end: int) -> bool:
     value = text[start:end]
-    if value.isalpha() or value.isdigit():
+    if value.isdigit() or is_name(value):
         return False
     around = text[max(0, start - _AROUND):start] + "\n" + text[end:end + _AROUND]
-    return marginal_bytes(value.encode(), around.encode()) >= NOVELTY * len(value)
+    return marginal_bytes(value.encode(), around.encode()) >= (
+        NOVELTY * random_bytes(alphabet(value), len(value)))
 
 
 def _wrapped_end(text: str, start: int, end: int) -> int:

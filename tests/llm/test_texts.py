@@ -110,6 +110,18 @@ def test_private_keys_and_wrapped_values_are_found_whole():
         "bearer [secret]\nexpires_in: 3600")
 
 
+def test_random_strings_of_any_alphabet_are_novel_and_names_are_not():
+    pick = random.Random(7)
+    found = lambda value: len(secret_scan.find_secrets(f"the bearer is {value} here"))
+    for letters in (string.ascii_letters, string.ascii_lowercase, "0123456789ABCDEF",
+                    string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/"):
+        for length in (24, 64, 256, 1024, 5000):
+            assert sum(found("".join(pick.choices(letters, k=length))) for _ in range(20)) >= 19
+    for name in ("internationalization", "getUserAccessTokenFromRequest", "=" * 40,
+                 "/usr/local/lib/python3/site-packages", "kubernetes-dashboard-token"):
+        assert not found(name)
+
+
 def test_masked_texts_keep_everything_else(documents):
     rows = [(1, "a token=0123456789abcdef01 b"), (2, None), (3, "clean")]
     found = secret_scan.without_secrets(documents(rows)).orderBy("doc_id").collect()
