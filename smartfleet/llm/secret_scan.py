@@ -3,11 +3,10 @@
 Known forms are assignments to names like ``password``, access key ids and long hexadecimal
 strings. Other candidates are long strings of letters and digits that follow a sensitive word
 closely. Each is compressed with a dictionary of common identifiers and of the text around
-it. Repeated content shrinks to a few bytes then. A string that needs about as many bytes as
-random characters of its alphabet is new. It is reported unless its neighbouring characters
-follow each other as they do in names and paths, which short strings cannot show by
-compression. A value is reported together with the lines in which it
-goes on, and a private key as a whole, from its first marker to its last.
+it, without copies of itself. Known content shrinks to a few bytes then; a string that needs
+about as many bytes as random characters of its alphabet is new. Short names do not shrink
+either, but their neighbouring characters tell them apart. What is left is reported, together
+with the lines in which it goes on, and a private key as a whole, from marker to marker.
 """
 
 from __future__ import annotations
@@ -141,7 +140,11 @@ def _is_novel(text: str, start: int, end: int) -> bool:
     value = text[start:end]
     if value.isdigit() or is_name(value):
         return False
-    around = text[max(0, start - _AROUND):start] + "\n" + text[end:end + _AROUND]
+    # copies of the value itself say nothing about it, nor do parts of them at the edges
+    reach = _AROUND + len(value)
+    blank = " " * len(value)
+    around = (text[max(0, start - reach):start].replace(value, blank)[-_AROUND:] + "\n"
+              + text[end:end + reach].replace(value, blank)[:_AROUND])
     return marginal_bytes(value.encode(), around.encode()) >= (
         NOVELTY * random_bytes(alphabet(value), len(value)))
 

@@ -122,6 +122,13 @@ def test_random_strings_of_any_alphabet_are_novel_and_names_are_not():
         assert not found(name)
 
 
+def test_a_repeated_secret_is_found_at_every_place():
+    value = "Zq7RkT2mXw9LpV4sHd8JbN3c"
+    for between in (0, 900, 2030, 5000):
+        text = f"Authorization: Bearer {value}\n{'GET /a ' * (between // 7)}\nbearer {value}"
+        assert secret_scan.redacted(text).count("[secret]") == 2
+
+
 def test_masked_texts_keep_everything_else(documents):
     rows = [(1, "a token=0123456789abcdef01 b"), (2, None), (3, "clean")]
     found = secret_scan.without_secrets(documents(rows)).orderBy("doc_id").collect()
