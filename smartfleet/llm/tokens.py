@@ -4,7 +4,8 @@ The tokenizer's splitting rule never lets a token run across the border between
 that is not white space and a space after it. Texts can therefore be cut at those borders,
 the parts encoded separately, and the ids joined again: the result equals encoding the whole
 text. Natural text repeats its words, so a table of encoded parts does most of the work. The
-table is emptied when it reaches ``MAX_PARTS``, which bounds a worker's memory.
+table is emptied when it reaches ``MAX_PARTS``, which bounds a worker's memory. Where a text
+holds one of the tokenizer's added tokens literally, that token's id stands for it.
 """
 
 from __future__ import annotations
@@ -62,10 +63,13 @@ class PartEncoder(dict):
         import tiktoken
         super().__init__()
         data = json.loads(definition)
-        special = {t["content"] for t in data["added_tokens"]}
+        added = {t["content"]: t["id"] for t in data["added_tokens"]}
+        self._added = {token: np.asarray(i, "<u4").tobytes() for token, i in added.items()}
+        longest_first = sorted(map(re.escape, added), key=len, reverse=True)
+        self._split_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
         alphabet = byte_alphabet()
         ranks = {bytes(alphabet[c] for c in token): rank
-                 for token, rank in data["model"]["vocab"].items() if token not in special}
+                 for token, rank in data["model"]["vocab"].items() if token not in added}
         self._encode = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks,
                                          special_tokens={}).encode_ordinary
 
@@ -78,19 +82,23 @@ class PartEncoder(dict):
             self[part] = found
         return found
 
+    def _ordinary(self, text: str) -> bytes:
+        if _SPACE_AFTER_SPACE.search(text):
+            first, *rest = _BORDER.split(text)
+            rest = [part[1:] for part in rest]
+        else:
+            first, *rest = text.split(" ")
+        return self.ids(first) + b"".join(map(self.__getitem__, rest))
+
     def encode(self, texts: Iterable[str | None]) -> Iterable[bytes]:
         """Each text's ids as bytes; a null or empty text has none."""
-        part_ids = self.__getitem__
         for text in texts:
-            text = text or ""
-            if _SPACE_AFTER_SPACE.search(text):
-                first, *rest = _BORDER.split(text)
-                rest = [part[1:] for part in rest]
-            else:
-                first, *rest = text.split(" ")
             if len(self) > MAX_PARTS:
                 self.clear()
-            yield self.ids(first) + b"".join(map(part_ids, rest))
+            first, *rest = self._split_added(text or "")
+            yield self._ordinary(first) + b"".join(
+                self._added[token] + self._ordinary(part)
+                for token, part in zip(rest[::2], rest[1::2]))
 
 
 @functools.lru_cache(maxsize=2)

@@ -10,14 +10,14 @@ from smartfleet.llm.sharding import assign, least_capacity, shard_documents
 from smartfleet.llm.token_counts import document_lengths, length_histogram, totals_at
 from smartfleet.llm.tokens import PartEncoder, default_tokenizer, tokenizer_definition
 
-ODD = ["", " ", "a  b", "  a \n b\n\n  c ", "x <|endoftext|> y", "trail ", "it's 'll we've",
+ODD = ["", " ", "a  b", "  a \n b\n\n  c ", "x <|endoftext|> y", "<|endoftext|><|endoftext|>  a  <|endoftext|",
+       "trail ", "it's 'll we've",
        "\x1c \x1d a", "日本 語  。", "a  b c", "tab\t two", "9 99 a9 .. !?"]
 
 
 @pytest.fixture(scope="module")
 def reference():
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
