@@ -1,6 +1,7 @@
 """Finding benchmark passages in documents with the q-gram lemma and banded alignment.
 
-Benchmark items are cut into overlapping windows. A text part within ``k`` edits of a window
+Benchmark items are cut into overlapping windows that start no farther apart than the edits
+allowed in one. An excerpt is then found wherever it begins, if it is as long as a window. A text part within ``k`` edits of a window
 of ``m`` bytes shares at least ``m + 1 - q * (k + 1)`` of the window's q-grams with it, and
 they lie on neighbouring diagonals (position in the text less position in the window). So
 shared q-grams are counted in overlapping bands of diagonals, and only the bands that reach
@@ -20,15 +21,15 @@ from pyspark.sql import functions as F
 
 from smartfleet.llm.tables import by_row_key, read_benchmark, read_documents, without_rows
 
-WINDOW = 120
-STRIDE = 60
+WINDOW = 100
+STRIDE = 7
 #: Edits allowed in a window, as a share of its length.
 EDITS = 0.07
 #: Items with fewer bytes say too little to mark a document.
 SHORTEST_ITEM = 32
 BLOCK_BYTES = 1 << 20
 
-GRAM = 12
+GRAM = 10
 _TABLE_BITS = 21
 _FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -48,31 +49,46 @@ def grams(data: bytes) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count, end to end."""
+    ends = np.cumsum(counts, dtype=np.int64)
+    return np.arange(ends[-1]) + np.repeat(starts - (ends - counts), counts)
+
+
 class Windows:
     """The windows of some benchmark items, and where each q-gram occurs in them."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items: list[int] = []
         self.texts: list[bytes] = []
+        begins, places, firsts, counts = ([np.empty(0, np.int32)] for _ in range(4))
+        codes = [np.empty(0, np.uint64)]
         for item_id, text in items:
             data = normal(text)
             if len(data) < SHORTEST_ITEM:
                 continue
             last = max(0, len(data) - WINDOW)
-            for start in sorted({*range(0, last, STRIDE), last}):
-                self.items.append(item_id)
-                self.texts.append(data[start:start + WINDOW])
+            begin = np.array([*range(0, last, STRIDE), last], np.int32)
+            place = np.arange(len(data) - GRAM + 1, dtype=np.int32)
+            first = np.searchsorted(begin, place + GRAM - WINDOW)
+            counts.append((np.searchsorted(begin, place, "right") - first).astype(np.int32))
+            firsts.append((first + len(self.items)).astype(np.int32))
+            begins.append(begin)
+            places.append(place)
+            codes.append(grams(data))
+            self.items += [item_id] * len(begin)
+            self.texts += [data[start:start + WINDOW] for start in begin]
         lengths = np.array([len(t) for t in self.texts], np.int64)
         self.edits = (lengths * EDITS).astype(np.int64)
         self.needed = lengths + 1 - GRAM * (self.edits + 1)
-        codes = [grams(t) for t in self.texts]
-        every = np.concatenate([*codes, np.empty(0, np.uint64)])
+        self.begin = np.concatenate(begins)
+        every = np.concatenate(codes)
         order = np.argsort(every, kind="stable")
         self.codes, starts = np.unique(every[order], return_index=True)
         self.starts = np.append(starts, len(every))
-        sizes = [len(c) for c in codes]
-        self.window = np.repeat(np.arange(len(codes)), sizes)[order]
-        self.place = np.concatenate([*map(np.arange, sizes), np.empty(0, np.int64)])[order]
+        # a q-gram is held once, with its place in the item and the windows around it
+        self.place, self.first, self.count = (
+            np.concatenate(x)[order] for x in (places, firsts, counts))
         self.seen = np.zeros(1 << _TABLE_BITS, bool)
         self.seen[self.codes >> np.uint64(64 - _TABLE_BITS)] = True
 
@@ -88,10 +104,11 @@ class Windows:
         if len(at) < self.needed.min():
             return []
         counts = self.starts[entry + 1] - self.starts[entry]
-        ends = np.cumsum(counts)
-        posts = np.arange(ends[-1]) + np.repeat(self.starts[entry] - (ends - counts), counts)
-        window = self.window[posts]
-        diagonal = np.repeat(at, counts) - self.place[posts] + WINDOW
+        posts = _ranges(self.starts[entry], counts)
+        around = self.count[posts]
+        window = _ranges(self.first[posts], around)
+        diagonal = (np.repeat(np.repeat(at, counts) - self.place[posts], around)
+                    + self.begin[window] + WINDOW)
         step = self.edits[window] + 1  # a band is two steps wide and begins at every step
         band = diagonal // step
         width = len(data) + 2 * WINDOW

@@ -31,6 +31,14 @@ def test_benchmark_passages_within_the_edit_budget(spark, documents, words):
         (10 * i + k, i) for i in range(8) for k in (1, 2, 3)}
 
 
+def test_excerpts_are_found_wherever_they_begin(words):
+    item, around = " ".join(words[:60]), " ".join(words[1000:1040])
+    windows = decontamination.Windows([(1, item)])
+    for length in (100, 120, 140, 170):
+        for start in range(len(item) - length):
+            assert windows.matches(f"{around} {item[start:start + length]} {around}")
+
+
 def test_banded_alignment_equals_the_full_one():
     pick = random.Random(5)
     for _ in range(40):
