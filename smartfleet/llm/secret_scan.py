@@ -182,13 +182,21 @@ def _novel(text: str) -> list[Span]:
         ends = [0, *(end for *_, end in found)]
         text = "".join(text[a:start] + " " * (end - start)
                        for a, (start, _, end) in zip(ends, found)) + text[ends[-1]:]
-    after = 0
+    after = 0  # a run of characters is judged once, whatever the outcome
     for word in _SENSITIVE.finditer(text):
-        for match in _CANDIDATE.finditer(text, word.end(), word.end() + _REACH):
+        for match in _CANDIDATE.finditer(text, max(word.end(), after), word.end() + _REACH):
             start, end = match.start(), _CANDIDATE.match(text, match.start()).end()
-            if start >= after and _is_novel(text, start, end):
-                after = _wrapped_end(text, start, end)
-                found.append((start, 3, after))
+            if start < after:
+                continue
+            if not _is_novel(text, start, end):
+                # names before the last sensitive word may hide a short value behind it
+                *_, start = start, *(w.end() for w in _SENSITIVE.finditer(text, start, end))
+                if start == match.start() or end - start < _SHORTEST or not _is_novel(
+                        text, start, end):
+                    after = end
+                    continue
+            after = _wrapped_end(text, start, end)
+            found.append((start, 3, after))
     return found
 
 
