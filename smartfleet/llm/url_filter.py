@@ -41,6 +41,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
             F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1))
 
 
+def page_name(url: Column) -> Column:
+    """Host, path and query, by which pages are told apart; empty without ``://``."""
+    host, path = host_and_path(url)
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)
+    return F.concat(host, path, F.coalesce(query, F.lit("")))
+
+
 def rule_for(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """``struct<rule, verdict>`` of the longest rule that fits; null if none does.
 
@@ -57,28 +64,32 @@ def rule_for(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) -> Col
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """``a, b``: host with path of each page and of its canonical link or redirect target.
+    """``a, b``: the names of each page and of its canonical link or redirect target.
 
-    ``pages`` needs ``url`` and ``html``. Targets may be relative to the page.
+    ``pages`` needs ``url`` and ``html``. A name is host, path and query. Targets may be
+    relative to the page; only a scheme at a target's start makes it a whole url. Urls without
+    a name take no part.
     """
     tags = F.regexp_extract_all("html", F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))
     host, path = host_and_path(F.col("url"))
     declared = (pages.where(F.col("html").rlike(r"(?i)canonical|refresh"))
-                .select(host.alias("host"), path.alias("path"), F.explode(tags).alias("tag")))
+                .select(host.alias("host"), path.alias("path"),
+                        page_name(F.col("url")).alias("name"), F.explode(tags).alias("tag")))
     link = F.when(F.col("tag").rlike(r"(?i)\brel\s*=\s*[\"']?canonical\b"),
                   F.regexp_extract("tag", r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1))
     move = F.when(F.col("tag").rlike(r"(?i)\bhttp-equiv\s*=\s*[\"']?refresh\b"),
                   F.regexp_extract("tag", r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1))
     target = F.col("target")
-    full = (F.when(F.contains(target, F.lit("://")), target)
+    folder = F.regexp_extract("path", r"(?s)^(.*/)?", 0)
+    full = (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
             .when(target.startswith("//"), F.concat(F.lit(":"), target))
             .when(target.startswith("/"), F.concat(F.lit("://"), "host", target))
-            .otherwise(F.concat(F.lit("://"), F.col("host"),
-                                F.regexp_extract("path", r"^(.*/)?", 0), target)))
-    named = (declared.withColumn("target", F.coalesce(link, move)).where("target != ''")
-             .select(F.concat("host", "path").alias("a"), full.alias("url")))
-    host, path = host_and_path(F.col("url"))
-    return named.select("a", F.concat(host, path).alias("b"))
+            .when(target.startswith("?"), F.concat(F.lit("://"), "host", "path", target))
+            .otherwise(F.concat(F.lit("://"), "host",
+                                F.when(folder == "", F.lit("/")).otherwise(folder), target)))
+    return (declared.withColumn("target", F.coalesce(link, move)).where("target != ''")
+            .select(F.col("name").alias("a"), page_name(full).alias("b"))
+            .where("a != '' and b != ''"))
 
 
 def blocked_aliases(links: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -86,8 +97,7 @@ def blocked_aliases(links: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFr
     roots = connected_components(links)
     names = checkpoint(roots.unionByName(
         roots.select(F.col("root").alias("node"), "root").distinct()))
-    host = F.regexp_extract("node", r"^[^/]*", 0)
-    path = F.regexp_extract("node", r"(?s)^[^/]*(.*)$", 1)
+    host, path = host_and_path(F.concat(F.lit("://"), "node"))
     verdict = rule_for(host, path, rules)["verdict"]
     blocked = (names.groupBy("root")
                .agg(F.coalesce(F.bool_or(verdict == "block"), F.lit(False)).alias("block"),
@@ -105,9 +115,10 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """
     spread = join_side(checkpoint(blocked_aliases(alias_links(pages), rules)))
     host, path = host_and_path(F.col("url"))
-    judged = (pages.select("page_id", host.alias("host"), path.alias("path"))
+    judged = (pages.select("page_id", host.alias("host"), path.alias("path"),
+                           page_name(F.col("url")).alias("page"))
               .withColumn("found", rule_for(F.col("host"), F.col("path"), rules))
-              .withColumn("open", F.when(F.col("found").isNull(), F.concat("host", "path"))))
+              .withColumn("open", F.when(F.col("found").isNull(), F.col("page"))))
     return judged.join(spread, F.col("open") == F.col("name"), "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", F.when(F.col("name").isNotNull(), "block"),

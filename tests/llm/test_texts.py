@@ -190,7 +190,7 @@ def test_rules_and_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     pages = spark.createDataFrame([
         (1, "http://x.org/a?q", link.format("https://q.net/fr/1")),
-        (2, "http://x.org/b", '<META HTTP-EQUIV=refresh content="0; URL=/a">'),
+        (2, "http://x.org/b", '<META HTTP-EQUIV=refresh content="0; URL=/a?q">'),
         (3, "http://y.org/c", link.format("http://A.com/")),
         (4, "http://y.org/c", link.format("https://q.net/es/")),
         (5, "https://WWW.example.com/en/#x", link.format("https://q.net/fr/1")),
