@@ -17,6 +17,9 @@ SMART_IDS = (
     250, 251, 252, 254, 255,
 )
 
+#: The stored table of daily snapshots.
+SNAPSHOTS = "smart_daily"
+
 KEY_COLUMNS = ("date", "serial_number", "model", "capacity_bytes", "failure")
 READING_COLUMNS = tuple(
     f"smart_{i}_{kind}" for i in SMART_IDS for kind in ("normalized", "raw")

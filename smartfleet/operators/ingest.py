@@ -13,7 +13,7 @@ per map task) joined back on the file name; no file is ever gathered into one ta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smartfleet.functions.csv_fields import FIELD_COUNT, parsed_struct, split_fields, strip_cr
@@ -50,16 +50,23 @@ def file_headers(parsed: DataFrame) -> DataFrame:
         F.max("file_modified").alias("file_modified"))
 
 
+def line_status() -> Column:
+    """Of a parsed line and its file's ``header_ok``: whether it is kept, or why not."""
+    return F.expr(f"""CASE WHEN content = '{EMPTY}' THEN '{EMPTY}'
+        WHEN NOT header_ok THEN '{REJECTED}' WHEN content = '{HEADER}' THEN '{HEADER}'
+        WHEN content = 'row' THEN '{KEPT}' ELSE '{REJECTED}' END""")
+
+
+def reject_reason() -> Column:
+    """Of a parsed line and its file's ``header_ok``: why it is rejected, null if it is not."""
+    return F.expr(f"""CASE WHEN content = '{EMPTY}' THEN NULL WHEN NOT header_ok THEN 'bad_header'
+        WHEN content NOT IN ('{HEADER}', 'row') THEN content END""")
+
+
 def classify_parsed(parsed: DataFrame) -> DataFrame:
     """Parsed lines with ``status`` and ``reason``, by their file's header verdict."""
     known = parsed.drop("file_modified").join(file_headers(parsed), "file_name")
-    skipped = f"content = '{HEADER}' OR line_no = first_line_no"
-    status = (f"CASE WHEN content = '{EMPTY}' THEN '{EMPTY}' WHEN NOT header_ok THEN '{REJECTED}' "
-              f"WHEN {skipped} THEN '{HEADER}' WHEN content = 'row' THEN '{KEPT}' "
-              f"ELSE '{REJECTED}' END")
-    reason = (f"CASE WHEN content = '{EMPTY}' THEN NULL WHEN NOT header_ok THEN 'bad_header' "
-              f"WHEN {skipped} OR content = 'row' THEN NULL ELSE content END")
-    return known.selectExpr("*", f"{status} AS status", f"{reason} AS reason").drop(
+    return known.select("*", line_status().alias("status"), reject_reason().alias("reason")).drop(
         "content", "is_header")
 
 

@@ -13,7 +13,8 @@ from smartfleet.operators import ingest as I
 from smartfleet.operators import stats as S
 from smartfleet.plans.sql_fragments import RECORD
 from smartfleet.sources import snapshot_store, writers
-from smartfleet.sources.tables import read_csv_lines, read_snapshot_table
+from smartfleet.sources.tables import (
+    CSV_LINES, read_csv_lines, read_snapshot_table, table_path)
 
 
 def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,22 +48,32 @@ def csv_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return I.file_summary(classified_lines(spark, folder))
 
 
-def merge_records(spark: SparkSession, folder: str, kept: DataFrame) -> tuple[str, list[str]]:
+def merged_home(spark: SparkSession, folder: str) -> str:
+    """Where the merged snapshot table and what derives from it are stored.
+
+    They belong to the snapshot table as it is and to incoming files that are only added to.
+    """
+    return storage.growing_dir(spark, storage.store_dir(spark, "merged", folder),
+                               table_path(folder, CSV_LINES))
+
+
+def merge_records(spark: SparkSession, folder: str, kept: DataFrame) -> str:
     """Upsert kept incoming records into the stored snapshot table, newest file winning.
 
     The stored table is created from the snapshot table on first use (identical repeated
-    rows reduced to one); each run rewrites only the days its batch touches. Returns the
-    table's folder and those days.
+    rows reduced to one); each run rewrites only the days on which its batch changes rows.
+    Returns the table's folder.
     """
-    table = storage.store_dir(spark, "snapshot_table", folder)
+    table = f"{merged_home(spark, folder)}/snapshot_table"
     if not snapshot_store.exists(spark, table):
         snapshot_store.initialize(spark, table, read_snapshot_table(spark, folder))
-    return table, snapshot_store.merge(spark, table, from_records(I.newest_per_key(kept)))
+    snapshot_store.merge(spark, table, from_records(I.newest_per_key(kept)))
+    return table
 
 
 def merge_snapshot_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot table with the incoming files merged in: one current row per drive and day."""
-    table, _ = merge_records(spark, folder, I.kept_records(classified_lines(spark, folder)))
+    table = merge_records(spark, folder, I.kept_records(classified_lines(spark, folder)))
     return as_records(snapshot_store.read_current(spark, table))
 
 
@@ -79,30 +90,35 @@ def _changed_days(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 def refresh_fleet_report(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the incoming files and bring the stored daily fleet report up to date.
 
-    Only days that the files touch are computed again, and only those whose figures changed
-    are written. ``new_rows`` and ``replaced_rows`` count a day's incoming drives that the
-    snapshot table lacked or had.
+    Only days written in the snapshot table since the last report are computed again, and
+    only those whose figures changed are written. ``new_rows`` and ``replaced_rows`` count a
+    day's incoming drives that the delivered snapshots lacked or had.
     """
     kept = storage.checkpoint(I.kept_records(classified_lines(spark, folder)))
-    table, days = merge_records(spark, folder, kept)
-    report = storage.store_dir(spark, "fleet_report", folder)
-    stored = snapshot_store.exists(spark, report)
-    fresh = storage.checkpoint(S.daily_fleet_stats(
-        snapshot_store.read_current(spark, table, days if stored else None), S.failure_count()))
-    if stored:
+    table = merge_records(spark, folder, kept)
+    report = f"{merged_home(spark, folder)}/fleet_report"
+    days = snapshot_store.days_since(spark, table, report)
+    if days:
+        fresh = storage.checkpoint(S.daily_fleet_stats(
+            snapshot_store.read_current(spark, table, days), S.failure_count()))
         before = snapshot_store.read_days(spark, report, days)
-        fresh = fresh if before is None else storage.checkpoint(_changed_days(fresh, before))
-    if not fresh.isEmpty():
-        snapshot_store.write_days(spark, report, fresh)
+        changed = fresh if before is None else storage.checkpoint(_changed_days(fresh, before))
+        if changed.isEmpty():
+            snapshot_store.commit(spark, report, storage.run_id())
+        else:
+            snapshot_store.write_days(spark, report, changed)
 
     keys = ["serial_number", "date"]
-    known = (read_snapshot_table(spark, folder).select(*keys)
-             .where(F.col("date").cast("string").isin(days)).distinct())
-    taken = (kept.select(*keys).distinct().join(known.withColumn("known", F.lit(True)), keys, "left")
+    arrived = storage.checkpoint(kept.select(*keys).distinct())
+    dates = [r["date"] for r in arrived.select("date").distinct().collect()]
+    known = (read_snapshot_table(spark, folder).select(*keys).where(F.col("date").isin(dates))
+             .distinct().withColumn("known", F.lit(True)))
+    taken = (arrived.join(known, keys, "left")
              .groupBy("date").agg(F.count_if(F.col("known").isNull()).alias("new_rows"),
                                   F.count("known").alias("replaced_rows")))
     current = snapshot_store.read_days(spark, report)
-    current = fresh if current is None else current
+    if current is None:  # no rows at all
+        current = S.daily_fleet_stats(snapshot_store.read_current(spark, table), S.failure_count())
     return current.join(taken, "date", "left").select(
         "date", "drive_count", "failures", "temp_mean", "temp_stddev", "temp_min", "temp_max",
         "capacity_bytes", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("new_rows", "replaced_rows")])

@@ -19,31 +19,18 @@ from smartfleet.sources.tables import in_layout
 COMMITS = "_commits"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _children(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(jpath))
-
-
 def committed_runs(spark: SparkSession, table: str) -> set[str]:
-    return set(_children(spark, f"{table}/{COMMITS}"))
+    return set(storage.children(spark, f"{table}/{COMMITS}"))
 
 
 def current_paths(spark: SparkSession, table: str) -> dict[str, str]:
     """Day -> folder of its newest committed version (one listing per day folder)."""
     runs = committed_runs(spark, table)
     out = {}
-    for day_dir in _children(spark, table):
+    for day_dir in storage.children(spark, table):
         if not day_dir.startswith("date="):
             continue
-        versions = [v for v in _children(spark, f"{table}/{day_dir}")
+        versions = [v for v in storage.children(spark, f"{table}/{day_dir}")
                     if v.startswith("v=") and v[2:] in runs]
         if versions:
             out[day_dir[5:]] = f"{table}/{day_dir}/{max(versions)}"
@@ -54,6 +41,13 @@ def exists(spark: SparkSession, table: str) -> bool:
     return bool(committed_runs(spark, table))
 
 
+def days_since(spark: SparkSession, table: str, other: str) -> list[str]:
+    """Days of ``table`` written after the last commit of ``other``, a table derived from it."""
+    last = max(committed_runs(spark, other), default="")
+    return [day for day, path in current_paths(spark, table).items()
+            if path.rsplit("/v=", 1)[1] > last]
+
+
 def read_days(spark: SparkSession, table: str, days: list[str] | None = None) -> DataFrame | None:
     """Current rows of any table kept by day, optionally only for ``days``; None if it has none."""
     paths = current_paths(spark, table)
@@ -79,11 +73,15 @@ def write_days(spark: SparkSession, table: str, rows: DataFrame) -> str:
     # split a large day into advisory-sized pieces.
     (rows.withColumn("v", F.lit(run)).hint("rebalance", "date")
      .write.mode("append").partitionBy("date", "v").parquet(table))
-    fs, marker = _fs(spark, f"{table}/{COMMITS}/{run}")
-    fs.create(marker, False).close()
+    commit(spark, table, run)
     return run
 
 
+def commit(spark: SparkSession, table: str, run: str) -> None:
+    """Make a run's versions current; a run without any notes that all days are up to date."""
+    storage.mark(spark, f"{table}/{COMMITS}/{run}")
+
+
 def initialize(spark: SparkSession, table: str, rows: DataFrame) -> str:
     """Create the table from ``rows`` with identical repeated rows reduced to one."""
     return write_days(spark, table, in_layout(rows).distinct())
@@ -92,15 +90,22 @@ def initialize(spark: SparkSession, table: str, rows: DataFrame) -> str:
 def merge(spark: SparkSession, table: str, winners: DataFrame) -> list[str]:
     """Upsert one row per (serial_number, date) from ``winners`` into the table.
 
-    Only the days present in ``winners`` are rewritten: their current rows with other
+    Winners that stand in the table already are left out, so taking in the same rows again
+    writes nothing. Only the days of the others are rewritten: their current rows with other
     keys (distinct), plus the winners. Returns the days rewritten.
     """
+    keys = ["serial_number", "date"]
     winners = storage.checkpoint(in_layout(winners))
-    days = sorted(str(r["date"]) for r in winners.select("date").distinct().collect())
-    if not days:
-        return []
-    current = read_current(spark, table, days)
-    kept = current.join(winners.select("serial_number", "date"),
-                        ["serial_number", "date"], "left_anti").distinct()
-    write_days(spark, table, kept.unionByName(winners))
+    incoming = [str(r["date"]) for r in winners.select("date").distinct().collect()]
+    digest = F.xxhash64(*winners.columns)
+    stored = (read_current(spark, table, incoming).groupBy(*keys)
+              .agg(F.count("*").alias("_rows"), F.max(digest).alias("_digest")))
+    same = (F.col("_rows") == 1) & (F.col("_digest") == digest)
+    changed = storage.checkpoint(winners.join(stored, keys, "left")
+                                 .where(~F.coalesce(same, F.lit(False))).select(*winners.columns))
+    days = sorted(str(r["date"]) for r in changed.select("date").distinct().collect())
+    if days:
+        kept = (read_current(spark, table, days)
+                .join(changed.select(*keys), keys, "left_anti").distinct())
+        write_days(spark, table, kept.unionByName(changed))
     return days

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smartfleet.functions.sql import ident
-from smartfleet.layout import LAYOUT, snapshot_schema
+from smartfleet.layout import LAYOUT, SNAPSHOTS, snapshot_schema
 
-SNAPSHOTS = "smart_daily"
 CSV_LINES = "smart_csv_lines"
 BASKET_LINES = "basket_lines"
 

@@ -15,6 +15,9 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from smartfleet.layout import SNAPSHOTS
 
 OUTPUT_DIR_CONF = "smartfleet.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -85,23 +88,71 @@ def source_state(spark: SparkSession, source: str) -> str:
 def store_dir(spark: SparkSession, table: str, source: str) -> str:
     """The home of a stored table derived from ``source`` as it is now, holding its versions.
 
-    When the source changes, its derived tables get a new home and are built anew.
+    In a folder of stored tables that is the snapshot table: when it changes, derived tables
+    get a new home and are built anew, while new files beside it leave them in use.
     """
-    return _join(output_root(spark), "store", dataset_key(source),
-                 source_state(spark, source), table)
+    snapshots = f"{source.rstrip('/')}/{SNAPSHOTS}.parquet"
+    state = source_state(spark, snapshots if exists(spark, snapshots) else source)
+    return _join(output_root(spark), "store", dataset_key(source), state, table)
 
 
 def stream_dir(spark: SparkSession, job: str, source: str) -> str:
-    """The stable home of a stream over ``source``, which grows while the stream goes on."""
+    """Where the homes of a stream over ``source`` lie; see ``growing_dir``."""
     return _join(output_root(spark), "streams", dataset_key(source), job)
 
 
+def _files_state(files: DataFrame, until: int | None = None) -> tuple[int, str]:
+    """The newest time of change, up to ``until``, and a digest of the files up to it."""
+    changed = F.unix_millis("modificationTime")
+    seen = files if until is None else files.where(changed <= until)
+    row = seen.agg(F.max(changed), F.count("*"), F.sum(
+        F.xxhash64("path", "length", changed).cast("decimal(38,0)"))).first()
+    return row[0] or 0, hashlib.sha256(f"{row[1]} {row[2]}".encode()).hexdigest()[:16]
+
+
+def growing_dir(spark: SparkSession, parent: str, source: str, pattern: str = "*") -> str:
+    """The home, within ``parent``, of results that take in the files of ``source`` as they come.
+
+    It stays the same while files are only added. Once files seen earlier have changed or
+    vanished, as when a table is overwritten, results that contain them are of no use, and a
+    new home begins. Each home notes, in the name of an empty file, how new the files were
+    that it has seen, and a digest of them.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", pattern).load(source)
+             .select("path", "length", "modificationTime"))
+    now = "{:020d}-{}".format(*_files_state(files))
+    for name in reversed(children(spark, parent)):
+        home = _join(parent, name)
+        seen = max(children(spark, _join(home, "_seen")), default=None)
+        if seen == now:
+            return home
+        if seen and seen.endswith(f"-{_files_state(files, int(seen.split('-')[0]))[1]}"):
+            break
+    else:
+        home = _join(parent, f"since={run_id()}")
+    mark(spark, _join(home, "_seen", now))
+    return home
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, in order; none if it doesn't exist."""
+    fs, jpath = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath)) if fs.exists(jpath) else []
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, False).close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return fs.exists(jpath)
@@ -142,8 +193,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "OUTPUT_DIR_CONF", "checkpoint", "committed_versions", "dataset_key", "exists",
-    "is_folder", "latest_version", "new_run_dir", "new_version_dir", "output_root",
+    "OUTPUT_DIR_CONF", "checkpoint", "children", "committed_versions", "dataset_key", "exists",
+    "growing_dir", "is_folder", "latest_version", "mark", "new_run_dir", "new_version_dir", "output_root",
     "run_id", "shared_root", "source_state", "store_dir",
     "stream_dir",
 ]

@@ -23,7 +23,7 @@ from smartfleet.operators import stats as S
 from smartfleet.operators.itemsets import frequent_itemsets
 from smartfleet.plans.mining import MIN_SUPPORT, failed_baskets
 from smartfleet.sources.tables import CSV_LINES, SNAPSHOTS, in_layout, table_path
-from smartfleet.sources.writers import write_versioned
+from smartfleet.streaming.csv_landing import landed_rejects, landed_rows, landing_writer
 from smartfleet.streaming.keyed_table import batch_writer, read_latest
 
 CSV_LINES_SCHEMA = ("line_id bigint, file_name string, file_modified timestamp, "
@@ -47,9 +47,16 @@ class StreamPaths:
         return f"{self.root}/checkpoint_{name}"
 
 
-def source_paths(spark: SparkSession, job: str, folder: str) -> StreamPaths:
-    """The same paths at every call, so a job goes on where it stopped."""
-    return StreamPaths(storage.stream_dir(spark, job, folder))
+def source_paths(spark: SparkSession, job: str, folder: str,
+                 table: str = SNAPSHOTS) -> StreamPaths:
+    """Where a job over a table goes on where it stopped, as long as files are only added.
+
+    A table that was written anew is read anew, into a home of its own, since the rows of its
+    former files would stay in the job's state.
+    """
+    path = table_path(folder, table)
+    within = (path, "*") if storage.is_folder(spark, path) else (folder, f"{table}*.parquet")
+    return StreamPaths(storage.growing_dir(spark, storage.stream_dir(spark, job, folder), *within))
 
 
 def _landing(spark: SparkSession, reader: DataStreamReader, folder: str,
@@ -183,19 +190,15 @@ def csv_ingest_stream(spark: SparkSession, lines: DataFrame,
                       paths: StreamPaths) -> tuple[DataFrame, DataFrame]:
     """Parse arriving lines into a landing table; returns ``(typed rows, quarantine)``.
 
-    Every line is parsed and appended once, without state, so one large file spreads over
-    many tasks and files may land in any order, months apart. Whether a file's header fits is
-    known only from its first line, which can come last. It is therefore decided when the
-    landing table is read, and the quarantine is stored as a new version after each run.
+    Every line is parsed and judged once, when it lands, so a run reads only new files, one
+    large file spreads over many tasks, and files may land in any order, months apart.
     """
-    run(_append_to_files(I.parsed_lines(lines), paths, "lines"))
-    classified = I.classify_parsed(spark.read.parquet(paths.sink("lines")))
-    rejects = write_versioned(I.quarantine(classified), paths.sink("quarantine_versions"))
-    rows = I.kept_records(classified).select(*I.RECORD_FIELDS, "file_name", "line_no")
-    return rows, spark.read.parquet(rejects)
+    run(lines.writeStream.option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(landing_writer(paths.sink("landing"))).trigger(availableNow=True).start())
+    return (landed_rows(spark, paths.sink("landing")), landed_rejects(spark, paths.sink("landing")))
 
 
 def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     rows, _ = csv_ingest_stream(spark, csv_line_stream(spark, folder),
-                                source_paths(spark, "stream_csv_ingest", folder))
+                                source_paths(spark, "stream_csv_ingest", folder, CSV_LINES))
     return rows
