@@ -177,7 +177,7 @@ SELECT file_name, max(file_modified) AS file_modified, bool_and(ok) AS header_ok
        max(date) FILTER (WHERE status = 'kept') AS max_date
 FROM ({CLASSIFIED_LINES_SQL}) GROUP BY file_name
 """
-MERGE_SNAPSHOT_BATCH_SQL = f"""
+MERGED_ROWS_SQL = f"""
 WITH k AS (SELECT * FROM ({CLASSIFIED_LINES_SQL}) WHERE status = 'kept'),
 w AS (SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY serial_number, date
@@ -186,8 +186,9 @@ w AS (SELECT * FROM (
 base AS (SELECT DISTINCT * FROM smart_daily s
          WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.serial_number = s.serial_number
                                               AND w.date = s.date))
-SELECT {RECORD} FROM base UNION ALL SELECT {RECORD} FROM w
+SELECT {", ".join(LAYOUT)} FROM base UNION ALL SELECT {", ".join(LAYOUT)} FROM w
 """
+MERGE_SNAPSHOT_BATCH_SQL = f"SELECT {RECORD} FROM ({MERGED_ROWS_SQL})"
 _TEMPERATURE = f"readings[{READING_COLUMNS.index(TEMPERATURE_COLUMN) + 1}]"
 REFRESH_FLEET_REPORT_SQL = f"""
 WITH m AS (SELECT *, {_TEMPERATURE} AS t FROM ({MERGE_SNAPSHOT_BATCH_SQL})),
