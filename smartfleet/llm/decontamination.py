@@ -1,17 +1,22 @@
 """Finding benchmark passages in documents with the q-gram lemma and banded alignment.
 
 Benchmark items are cut into overlapping windows that start no farther apart than the edits
-allowed in one. An excerpt is then found wherever it begins, if it is as long as a window. A text part within ``k`` edits of a window
-of ``m`` bytes shares at least ``m + 1 - q * (k + 1)`` of the window's q-grams with it, and
-they lie on neighbouring diagonals (position in the text less position in the window). So
-shared q-grams are counted in overlapping bands of diagonals, and only the bands that reach
-that number are aligned. The benchmark is taken in blocks of bounded size, each held by every
-task; documents are read once for each block and never shuffled.
+allowed in one. An excerpt is then found wherever it begins, if it is as long as a window. An
+edit changes at most ``q`` of a window's q-grams, so a text part within ``k`` edits shares all
+but ``q * k`` of them, and they lie on neighbouring diagonals (position in the text less
+position in the window). So shared q-grams are counted in overlapping bands of diagonals, and
+only the bands that reach that number are aligned.
+
+Q-grams that an item repeats often, as in a line of dashes, would meet every place of a
+repetitive text, so they aren't counted. Windows with too few others to tell, and items shorter
+than a window needs, are found as exact copies. The benchmark is taken in blocks of bounded
+size, each indexed by every worker; documents are read once for each block and never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -25,8 +30,16 @@ WINDOW = 100
 STRIDE = 7
 #: Edits allowed in a window, as a share of its length.
 EDITS = 0.07
-#: Items with fewer bytes say too little to mark a document.
+#: Items with fewer bytes are found only as exact copies, between other words, and then only
+#: if they have at least ``FEWEST_WORDS``; a shorter one says too little to mark a document.
 SHORTEST_ITEM = 32
+FEWEST_WORDS = 3
+#: Windows with fewer different q-grams, such as lines of dashes, say too little as well.
+FEWEST_GRAMS = 16
+#: How often an item may hold a q-gram that is counted.
+REPEATS = 4
+#: Places of shared q-grams looked at together; a text with more is searched in parts.
+MOST_SHARED = 2_000_000
 BLOCK_BYTES = 1 << 20
 
 GRAM = 10
@@ -58,29 +71,44 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class Windows:
     """The windows of some benchmark items, and where each q-gram occurs in them."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: Iterable[tuple[int, str]]):
         self.items: list[int] = []
         self.texts: list[bytes] = []
-        begins, places, firsts, counts = ([np.empty(0, np.int32)] for _ in range(4))
+        self.exact: dict[int, list[tuple[bytes, int, int, bool]]] = {}  # by one q-gram
+        begins, places, firsts, counts, spread = ([np.empty(0, np.int32)] for _ in range(5))
         codes = [np.empty(0, np.uint64)]
         for item_id, text in items:
             data = normal(text)
+            every = grams(data)
             if len(data) < SHORTEST_ITEM:
+                if len(every) and len(data.split()) >= FEWEST_WORDS:
+                    self.exact.setdefault(int(every[0]), []).append((data, 0, item_id, True))
                 continue
             last = max(0, len(data) - WINDOW)
             begin = np.array([*range(0, last, STRIDE), last], np.int32)
-            place = np.arange(len(data) - GRAM + 1, dtype=np.int32)
+            _, same, times = np.unique(every, return_inverse=True, return_counts=True)
+            place = np.flatnonzero(times[same] <= REPEATS).astype(np.int32)
+            ends = np.minimum(begin + WINDOW, len(data)) - GRAM + 1
+            held = np.searchsorted(place, ends) - np.searchsorted(place, begin)
+            edits = ((ends + GRAM - 1 - begin) * EDITS).astype(np.int64)
+            for start, end in zip(begin[held <= GRAM * edits], ends[held <= GRAM * edits]):
+                if len(np.unique(every[start:end])) >= FEWEST_GRAMS:
+                    rarest = start + int(np.argmin(times[same[start:end]]))
+                    self.exact.setdefault(int(every[rarest]), []).append(
+                        (data[start:start + WINDOW], rarest - start, item_id, False))
             first = np.searchsorted(begin, place + GRAM - WINDOW)
             counts.append((np.searchsorted(begin, place, "right") - first).astype(np.int32))
             firsts.append((first + len(self.items)).astype(np.int32))
             begins.append(begin)
             places.append(place)
-            codes.append(grams(data))
+            codes.append(every[place])
+            spread.append(held)
             self.items += [item_id] * len(begin)
             self.texts += [data[start:start + WINDOW] for start in begin]
         lengths = np.array([len(t) for t in self.texts], np.int64)
         self.edits = (lengths * EDITS).astype(np.int64)
-        self.needed = lengths + 1 - GRAM * (self.edits + 1)
+        self.needed = np.concatenate(spread) - GRAM * self.edits
+        self.needed[self.needed <= 0] = WINDOW + 1  # more than any band holds
         self.begin = np.concatenate(begins)
         every = np.concatenate(codes)
         order = np.argsort(every, kind="stable")
@@ -89,8 +117,10 @@ class Windows:
         # a q-gram is held once, with its place in the item and the windows around it
         self.place, self.first, self.count = (
             np.concatenate(x)[order] for x in (places, firsts, counts))
+        self.weight = np.diff(np.append(0, np.cumsum(self.count, dtype=np.int64))[self.starts])
         self.seen = np.zeros(1 << _TABLE_BITS, bool)
         self.seen[self.codes >> np.uint64(64 - _TABLE_BITS)] = True
+        self.exact_codes = np.array(sorted(self.exact), np.uint64)
 
     def candidates(self, data: bytes) -> list[tuple[int, int]]:
         """Windows that share enough q-grams with a text, each with its first diagonal."""
@@ -103,6 +133,10 @@ class Windows:
         at, entry = at[same], entry[same]
         if len(at) < self.needed.min():
             return []
+        if self.weight[entry].sum() > MOST_SHARED and len(data) > 8 * WINDOW:
+            half = len(data) // 2  # the parts overlap by more than a window with its edits
+            return self.candidates(data[:half + 2 * WINDOW]) + [
+                (window, diagonal + half) for window, diagonal in self.candidates(data[half:])]
         counts = self.starts[entry + 1] - self.starts[entry]
         posts = _ranges(self.starts[entry], counts)
         around = self.count[posts]
@@ -118,25 +152,53 @@ class Windows:
         return [(int(w), int(b * (self.edits[w] + 1) - WINDOW))
                 for w, b in zip(keys // width, keys % width)]
 
+    def copies(self, data: bytes) -> set[tuple[bytes, int]]:
+        """Exact copies of what can't be told by shared q-grams, with the item of each."""
+        found = set()
+        if len(self.exact_codes):
+            codes = grams(data)
+            for gram in np.flatnonzero(np.isin(codes, self.exact_codes)).tolist():
+                for text, offset, item, alone in self.exact[int(codes[gram])]:
+                    at = gram - offset
+                    if at < 0:
+                        continue
+                    around = data[max(0, at - 1):at] + data[at + len(text):at + len(text) + 1]
+                    if ((text, item) not in found and data.startswith(text, at)
+                            and not (alone and any(chr(c).isalnum() for c in around))):
+                        found.add((text, item))
+        return found
+
     def matches(self, text: str | None) -> dict[int, tuple[int, int]]:
         """By item: how many of its windows a text holds, and the fewest edits of one."""
         data = normal(text)
         found: dict[int, int] = {}
+        aligned: dict[tuple[int, bytes], int] = {}  # repetitive texts hold the same part often
         for window, diagonal in self.candidates(data):
             if found.get(window) == 0:
                 continue
             allowed = int(self.edits[window])
-            edits = fewest_edits(self.texts[window], data, diagonal - allowed,
-                                 4 * allowed + 3)
+            first, width = diagonal - allowed, 4 * allowed + 3
+            part = window, data[max(0, first):first + width + WINDOW]
+            if part not in aligned:
+                aligned[part] = fewest_edits(self.texts[window], data, first, width)
+            edits = aligned[part]
             if edits <= allowed:
                 found[window] = min(edits, found.get(window, edits))
         items: dict[int, tuple[int, int]] = {}
+        for _, item in self.copies(data):
+            items[item] = items.get(item, (0, 0))[0] + 1, 0
         for window, edits in found.items():
             count, least = items.get(self.items[window], (0, edits))
             items[self.items[window]] = count + 1, min(least, edits)
         return items
 
 
+@functools.lru_cache(maxsize=1)
+def windows_of(items: tuple[tuple[int, str], ...]) -> Windows:
+    """One index per worker process, kept between its tasks."""
+    return Windows(items)
+
+
 def fewest_edits(window: bytes, data: bytes, first: int, width: int) -> int:
     """Edits between ``window`` and the nearest part of ``data`` on ``width`` diagonals.
 
@@ -162,8 +224,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; other
     columns are ignored. A passage is a whole item of up to ``WINDOW`` bytes or a window of a
     longer one, with at most 7 % edits; case and white space do not matter. ``windows``
-    counts the item's windows found, ``edits`` is the fewest in one. Null and empty texts,
-    and items under ``SHORTEST_ITEM`` bytes, match nothing; rows that repeat match each.
+    counts the item's windows found, ``edits`` is the fewest in one. Items under
+    ``SHORTEST_ITEM`` bytes, with three words at least, are found as exact copies. Null and
+    empty texts match nothing; rows that repeat match each.
     """
     sc = docs.sparkSession.sparkContext
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
@@ -172,13 +235,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def found(block: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        shared = sc.broadcast(Windows([tuple(r) for r in rows.distinct().collect()]))
+        shared = sc.broadcast(tuple(sorted((tuple(r) for r in rows.distinct().collect()), key=str)))
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            windows_held = windows_of(shared.value)
             for batch in batches:
                 rows = [(doc_id.as_py(), item, windows, edits)
                         for doc_id, text in zip(batch["doc_id"], batch["text"])
-                        for item, (windows, edits) in shared.value.matches(text.as_py()).items()]
+                        for item, (windows, edits) in windows_held.matches(text.as_py()).items()]
                 columns = zip(*rows) if rows else [[]] * 4
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.int64()) for c in columns],
