@@ -68,13 +68,24 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1]) + np.repeat(starts - (ends - counts), counts)
 
 
+def _holds(data: bytes, text: bytes, alone: bool) -> bool:
+    """Whether ``data`` has a copy of ``text``, ``alone`` if no letter or digit adjoins it."""
+    at = data.find(text)
+    while alone and at >= 0:
+        around = data[max(0, at - 1):at] + data[at + len(text):at + len(text) + 1]
+        if not any(chr(c).isalnum() or c >= 0x80 for c in around):
+            break
+        at = data.find(text, at + 1)
+    return at >= 0
+
+
 class Windows:
     """The windows of some benchmark items, and where each q-gram occurs in them."""
 
     def __init__(self, items: Iterable[tuple[int, str]]):
         self.items: list[int] = []
         self.texts: list[bytes] = []
-        self.exact: dict[int, list[tuple[bytes, int, int, bool]]] = {}  # by one q-gram
+        self.exact: dict[int, list[tuple[bytes, int, bool]]] = {}  # by one q-gram
         begins, places, firsts, counts, spread = ([np.empty(0, np.int32)] for _ in range(5))
         codes = [np.empty(0, np.uint64)]
         for item_id, text in items:
@@ -82,7 +93,7 @@ class Windows:
             every = grams(data)
             if len(data) < SHORTEST_ITEM:
                 if len(every) and len(data.split()) >= FEWEST_WORDS:
-                    self.exact.setdefault(int(every[0]), []).append((data, 0, item_id, True))
+                    self.exact.setdefault(int(every[0]), []).append((data, item_id, True))
                 continue
             last = max(0, len(data) - WINDOW)
             begin = np.array([*range(0, last, STRIDE), last], np.int32)
@@ -95,7 +106,7 @@ class Windows:
                 if len(np.unique(every[start:end])) >= FEWEST_GRAMS:
                     rarest = start + int(np.argmin(times[same[start:end]]))
                     self.exact.setdefault(int(every[rarest]), []).append(
-                        (data[start:start + WINDOW], rarest - start, item_id, False))
+                        (data[start:start + WINDOW], item_id, False))
             first = np.searchsorted(begin, place + GRAM - WINDOW)
             counts.append((np.searchsorted(begin, place, "right") - first).astype(np.int32))
             firsts.append((first + len(self.items)).astype(np.int32))
@@ -154,19 +165,11 @@ class Windows:
 
     def copies(self, data: bytes) -> set[tuple[bytes, int]]:
         """Exact copies of what can't be told by shared q-grams, with the item of each."""
-        found = set()
-        if len(self.exact_codes):
-            codes = grams(data)
-            for gram in np.flatnonzero(np.isin(codes, self.exact_codes)).tolist():
-                for text, offset, item, alone in self.exact[int(codes[gram])]:
-                    at = gram - offset
-                    if at < 0:
-                        continue
-                    around = data[max(0, at - 1):at] + data[at + len(text):at + len(text) + 1]
-                    if ((text, item) not in found and data.startswith(text, at)
-                            and not (alone and any(chr(c).isalnum() for c in around))):
-                        found.add((text, item))
-        return found
+        if not len(self.exact_codes):
+            return set()
+        held = self.exact_codes[np.isin(self.exact_codes, grams(data))]
+        return {(text, item) for code in held.tolist() for text, item, alone in self.exact[code]
+                if _holds(data, text, alone)}
 
     def matches(self, text: str | None) -> dict[int, tuple[int, int]]:
         """By item: how many of its windows a text holds, and the fewest edits of one."""
