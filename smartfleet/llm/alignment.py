@@ -20,6 +20,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
@@ -33,8 +34,10 @@ from smartfleet.llm.tables import read_documents
 from smartfleet.llm.tokens import byte_alphabet, part_encoder, tokenizer_definition
 from smartfleet.storage import new_run_dir
 
-MAX_PARTS = 150_000
-MAX_PART_CHARS = 48
+#: Characters of the parts that a worker keeps aligned, with 8 more for each part.
+MAX_HELD = 2_400_000
+#: Rows aligned at a time; their links take several times the room of their texts.
+ROWS = 1000
 SPACE = "▁"
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
@@ -54,14 +57,16 @@ def default_piece_model() -> str:
 
 
 def _shared_end(a: list[int], b: list[int], i: int, j: int, k: int, m: int) -> tuple | None:
-    """Where ``a[i:j]`` and ``b[k:m]`` hold the same end, as near the middle as possible."""
-    middle = (i + j) // 2
-    for away in range(max(j - middle, middle - i + 1)):
-        for at in {middle + away, middle - away}:
+    """Behind which tokens ``a[i:j]`` and ``b[k:m]`` end together, as near the middle as possible."""
+    after = (i + j) // 2
+    before = after - 1
+    while after < j or before >= i:
+        for at in (after, before):
             if i <= at < j:
                 found = bisect_left(b, a[at], k, m)
                 if found < m and b[found] == a[at]:
-                    return at, found
+                    return at + 1, found + 1
+        after, before = after + 1, before - 1
     return None
 
 
@@ -70,69 +75,76 @@ def aligned_groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]
 
     ``a`` and ``b`` are the rising ends of two token sequences over the same text.
     """
-    groups, open_parts = [], [(0, len(a), 0, len(b))] if a else []
-    while open_parts:
-        i, j, k, m = open_parts.pop()
-        cut = _shared_end(a, b, i, j - 1, k, m - 1)
-        if cut is None:
-            groups.append((i, j, k, m))
+    groups, undivided = [], [(0, len(a), 0, len(b))] if a else []
+    while undivided:
+        i, j, k, m = undivided.pop()
+        cut = j - i > 1 and m - k > 1 and _shared_end(a, b, i, j - 1, k, m - 1)
+        if cut:
+            undivided += (cut[0], j, cut[1], m), (i, cut[0], k, cut[1])
         else:
-            at, found = cut[0] + 1, cut[1] + 1
-            open_parts += [(at, j, found, m), (i, at, k, found)]
+            groups.append((i, j, k, m))
     return groups
 
 
-class PartAligner(dict):
-    """Encodes and aligns texts; as a dictionary it holds the parts met so far.
+class PartAligner:
+    """Encodes and aligns texts, and keeps what it found for the parts met lately.
 
-    A part's value: its numbers of tokens and of groups, the groups as text, the codes of its
-    linked ids, and whether both tokenizers give its bytes back.
+    For each part that is: its numbers of tokens and of groups, the groups as text, the codes
+    of its linked ids, and whether the pieces give its bytes back. When the parts kept reach
+    ``MAX_HELD`` characters, those not met since the last time are forgotten.
     """
 
     def __init__(self, definition: str, model: bytes):
         import sentencepiece
-        super().__init__()
+        self._parts: dict[str, tuple] = {}
+        self._older: dict[str, tuple] = {}
+        self._held = 0
         self._ids = part_encoder(definition).ids
         alphabet = byte_alphabet()
         vocabulary = json.loads(definition)["model"]["vocab"]
-        self._a_bytes = {i: bytes(alphabet[c] for c in token) for token, i in vocabulary.items()}
+        # byte-level tokens have a character for each byte
+        self._a_length = {i: sum(c in alphabet for c in token) for token, i in vocabulary.items()}
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._pieces = pieces.encode
         self._space = pieces.piece_to_id(SPACE)
-        self.n_pieces = pieces.get_piece_size()
         self._b_bytes = [bytes([int(byte[1], 16)]) if (byte := _BYTE.fullmatch(piece))
                          else piece.replace(SPACE, " ").encode()
-                         for piece in map(pieces.id_to_piece, range(self.n_pieces))]
-
-    def __missing__(self, part: str) -> tuple:
-        """``part`` comes without the space before it."""
-        data = f" {part}".encode()
-        a = np.frombuffer(self._ids(f" {part}"), "<u4").tolist()
-        b = self._pieces(part) if part else [self._space]
-        tokens_a, tokens_b = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        if b"".join(tokens_a) != data or b"".join(tokens_b) != data:
-            found = 0, 0, 0, "", b"", False
-        else:
-            groups = aligned_groups([*accumulate(map(len, tokens_a))],
-                                    [*accumulate(map(len, tokens_b))])
-            text = ";".join(f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}"
-                            for i, j, k, m in groups)
-            links = [a[j - 1] * self.n_pieces + b[m - 1] for _, j, _, m in groups]
-            found = len(a), len(b), len(groups), text, np.array(links, "<i8").tobytes(), True
-        if len(part) <= MAX_PART_CHARS:
-            self[part] = found
-        return found
+                         for piece in map(pieces.id_to_piece, range(pieces.get_piece_size()))]
+
+    def _learn(self, parts: set[str]) -> None:
+        """Encode and align parts, which come without the space before them."""
+        known = parts & self._older.keys()
+        self._parts.update((part, self._older[part]) for part in known)
+        new = [*(parts - known)]
+        for part, b in zip(new, self._pieces(new, num_threads=1)):
+            self._parts[part] = self._aligned(f" {part}", b or [self._space])
+        self._held += sum(map(len, parts)) + 8 * len(parts)
+
+    def _aligned(self, part: str, b: list[int]) -> tuple:
+        b_tokens = [self._b_bytes[i] for i in b]
+        if b"".join(b_tokens) != part.encode():
+            return 0, 0, 0, "", b"", False
+        a = np.frombuffer(self._ids(part), "<u4").tolist()
+        groups = aligned_groups([*accumulate([self._a_length[i] for i in a])],
+                                [*accumulate(map(len, b_tokens))])
+        shown_a, shown_b = [*map(str, a)], [*map(str, b)]
+        text = ";".join([f"{','.join(shown_a[i:j])}|{','.join(shown_b[k:m])}"
+                         for i, j, k, m in groups])
+        links = array("q", [a[j - 1] * len(self._b_bytes) + b[m - 1] for _, j, _, m in groups])
+        return len(a), len(b), len(groups), text, links.tobytes(), True
 
     def align(self, text: str | None) -> tuple[int, int, int, str, bytes]:
         """Tokens of both kinds, groups, their digest, and the codes of all linked ids."""
-        if len(self) > MAX_PARTS:
-            self.clear()
-        spaced = f" {text or ''}"
-        parts = (text.split(" ") if text and not _SPACE_AFTER_SPACE.search(spaced)
-                 else [part[1:] for part in _BORDER.split(spaced)] if text else [])
-        if not parts:
+        if not text:
             return 0, 0, 0, "", b""
-        n_a, n_b, n_groups, groups, links, whole = zip(*map(self.__getitem__, parts))
+        spaced = f" {text}"
+        parts = ([part[1:] for part in _BORDER.split(spaced)] if _SPACE_AFTER_SPACE.search(spaced)
+                 else text.split(" "))
+        if self._held > MAX_HELD:
+            self._older, self._parts, self._held = self._parts, {}, 0
+        if new := set(parts).difference(self._parts):
+            self._learn(new)
+        n_a, n_b, n_groups, groups, links, whole = zip(*map(self._parts.__getitem__, parts))
         if not all(whole):
             return 0, 0, 0, "", b""
         digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
@@ -163,11 +175,11 @@ def aligned_documents(docs: DataFrame, byte_tokenizer: str | None = None,
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = part_aligner(*files.value)
         for batch in batches:
-            rows = [aligner.align(text.as_py()) for text in batch["text"]]
-            columns = zip(*rows) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, ENCODED.types[1:]))],
-                schema=ENCODED)
+            for start in range(0, len(batch), ROWS):
+                some = batch.slice(start, ROWS)
+                columns = zip(*(aligner.align(text.as_py()) for text in some["text"]))
+                yield pa.RecordBatch.from_arrays(
+                    [some["doc_id"], *map(pa.array, columns, ENCODED.types[1:])], schema=ENCODED)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, _ENCODED_SQL)
 
