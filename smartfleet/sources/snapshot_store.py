@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from smartfleet import storage
 from smartfleet.layout import snapshot_schema
+from smartfleet.operators.selection import distinct_rows
 from smartfleet.sources.tables import in_layout
 
 COMMITS = "_commits"
@@ -84,7 +85,7 @@ def commit(spark: SparkSession, table: str, run: str) -> None:
 
 def initialize(spark: SparkSession, table: str, rows: DataFrame) -> str:
     """Create the table from ``rows`` with identical repeated rows reduced to one."""
-    return write_days(spark, table, in_layout(rows).distinct())
+    return write_days(spark, table, distinct_rows(in_layout(rows)))
 
 
 def merge(spark: SparkSession, table: str, winners: DataFrame) -> list[str]:
