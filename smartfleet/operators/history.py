@@ -13,6 +13,8 @@ from smartfleet.functions.records import layout_order_desc, newest_first_key, un
 from smartfleet.functions.sql import ident
 from smartfleet.layout import KEY_COLUMNS, LAYOUT
 from smartfleet.operators.ranking import followed, key_sizes
+from smartfleet.operators.selection import few, on_drive_days
+from smartfleet.storage import checkpoint
 
 
 def newest_first():
@@ -59,16 +61,21 @@ def newest_records(df: DataFrame, n: int) -> DataFrame:
             .withColumn("offset", (F.col("_rn") - 1).cast("int")).drop("_rn"))
 
 
-def latest_record(df: DataFrame) -> DataFrame:
-    """Each drive's own newest row.
+def newest_per_drive(df: DataFrame) -> DataFrame:
+    """Each drive's ``serial_number`` and its newest row as the struct ``r``.
 
     Its last date comes from a narrow hash aggregation; only rows of that date, usually
     one, are then compared as whole records.
     """
     last = df.groupBy("serial_number").agg(F.max("date").alias("date"))
-    newest = (df.join(last, ["serial_number", "date"], "left_semi")
-              .groupBy("serial_number").agg(F.max(newest_first_key()).alias("_r")))
-    return unpack(newest, "_r", kept=("serial_number",))
+    return (on_drive_days(df, last).groupBy("serial_number")
+            .agg(F.max(newest_first_key()).alias("r")))
+
+
+def latest_record(df: DataFrame) -> DataFrame:
+    """Each drive's own newest row; rows without a serial number or date belong to none."""
+    dated = df.where(F.col("serial_number").isNotNull() & F.col("date").isNotNull())
+    return unpack(newest_per_drive(dated), "r", kept=("serial_number",))
 
 
 def drive_summary(df: DataFrame) -> DataFrame:

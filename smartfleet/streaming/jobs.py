@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from smartfleet import storage
-from smartfleet.functions.records import as_records, from_records, newest_first_key, unpack
+from smartfleet.functions.records import as_records, from_records, unpack
 from smartfleet.layout import snapshot_schema
 from smartfleet.operators import ingest as I
 from smartfleet.operators import stats as S
+from smartfleet.operators.history import newest_per_drive
 from smartfleet.operators.itemsets import frequent_itemsets
 from smartfleet.plans.mining import MIN_SUPPORT, failed_baskets
 from smartfleet.sources.tables import CSV_LINES, SNAPSHOTS, in_layout, table_path
@@ -157,10 +158,16 @@ def streamed_failure_itemsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_per_drive_stream(spark: SparkSession, source: DataFrame,
                             paths: StreamPaths) -> DataFrame:
-    """Upsert each drive's newest row; a late row wins only if it is newer in row order."""
-    newest = source.groupBy("serial_number").agg(F.max(newest_first_key()).alias("r"))
-    run(_update_to_log(newest, paths))
-    current = read_latest(spark, paths.sink(), ["serial_number"])
+    """Upsert each drive's newest row; a late row wins only if it is newer in row order.
+
+    A batch is reduced to its drives' newest rows before it is stored. The largest stored row
+    of a drive is its current one, so no rows are kept in the stream's own state.
+    """
+    write = batch_writer(paths.sink("newest"))
+    run(source.writeStream.option("checkpointLocation", paths.checkpoint_of("newest"))
+        .foreachBatch(lambda batch, batch_id: write(newest_per_drive(batch), batch_id))
+        .trigger(availableNow=True).start())
+    current = read_latest(spark, paths.sink("newest"), ["serial_number"], largest=True)
     return as_records(unpack(current, "r", kept=("serial_number",)))
 
 

@@ -26,6 +26,13 @@ def batch_writer(path: str):
     return write
 
 
+def _largest(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's largest row, with the id of the key's newest batch."""
+    values = [c for c in log.columns if c not in keys and c != BATCH]
+    return (log.groupBy(*keys).agg(F.max(BATCH).alias(BATCH), F.max(F.struct(*values)).alias("_v"))
+            .select(*keys, BATCH, "_v.*"))
+
+
 def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
     """Each key's row of the newest batch, with that batch's id."""
     values = [c for c in log.columns if c not in keys and c != BATCH]
@@ -40,8 +47,8 @@ def _last_batch(rows: DataFrame) -> int:
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str],
-                compact_after: int = COMPACT_AFTER) -> DataFrame:
-    """The current row of every key: the one written by the newest batch.
+                compact_after: int = COMPACT_AFTER, largest: bool = False) -> DataFrame:
+    """The current row of every key: the one written by the newest batch, or its ``largest``.
 
     Once ``compact_after`` batches have come since the last time, the current rows are stored
     as a new version beside the log. Reading starts from there and skips older batches.
@@ -53,7 +60,7 @@ def read_latest(spark: SparkSession, path: str, keys: list[str],
         base = spark.read.parquet(stored)
         last = _last_batch(base)
         log = base.unionByName(log.where(F.col(BATCH) > last))
-    newest = _newest(log, keys)
+    newest = (_largest if largest else _newest)(log, keys)
     if _last_batch(log) - last >= compact_after:
         newest = spark.read.parquet(write_versioned(newest, compacted))
     return newest.drop(BATCH)

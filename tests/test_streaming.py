@@ -91,6 +91,13 @@ def test_latest_per_drive_stream_ignores_late_older_rows(spark, data_dir):
     assert rows_of_spark(got) == rows_of_spark(as_records(latest_record(daily)))
 
 
+def test_latest_per_drive_stream_keeps_no_rows_in_its_state(spark, data_dir, tmp_path):
+    source = streaming.snapshot_stream(spark, f"{data_dir}/sf0.001")
+    got = streaming.latest_per_drive_stream(spark, source, streaming.StreamPaths(str(tmp_path)))
+    assert got.count() == got.select("serial_number").distinct().count() > 0
+    assert not list(tmp_path.glob("*/state/*"))
+
+
 def test_csv_files_land_months_apart_with_the_header_last(spark):
     from smartfleet.layout import HEADER_LINE
     src = tempfile.mkdtemp(prefix="stream-late-", dir="/tmp")
