@@ -9,6 +9,7 @@ from smartfleet import storage
 from smartfleet.functions.records import as_records
 from smartfleet.layout import LAYOUT
 from smartfleet.operators import history as H
+from smartfleet.operators.selection import distinct_rows
 from smartfleet.plans import sql_fragments as Q
 from smartfleet.sources import writers
 from smartfleet.sources.tables import read_snapshot_table
@@ -58,7 +59,7 @@ def snapshot_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_distinct_snapshots(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
     """Store ``df`` without exact repeated rows, partitioned by date, as a new version."""
-    return writers.write_versioned(df.distinct(), table_dir, partition_by="date")
+    return writers.write_versioned(distinct_rows(df), table_dir, partition_by="date")
 
 
 def distinct_snapshots(spark: SparkSession, folder: str) -> DataFrame:

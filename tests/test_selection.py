@@ -14,6 +14,7 @@ from smartfleet.sources import snapshot_store, writers
 JOBS = [
     ingest.refresh_fleet_report,
     refresh.refresh_itemsets,
+    drives.distinct_snapshots,
 ]
 
 
