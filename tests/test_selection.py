@@ -15,6 +15,7 @@ JOBS = [
     ingest.refresh_fleet_report,
     refresh.refresh_itemsets,
     drives.distinct_snapshots,
+    ingest.merge_snapshot_batch,
 ]
 
 
