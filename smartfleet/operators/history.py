@@ -136,9 +136,9 @@ def duplicate_keys(df: DataFrame) -> DataFrame:
     (a small share) are then grouped by the whole row to count distinct versions.
     """
     keys = ["serial_number", "date"]
-    copies = (df.groupBy(*keys).agg(F.count("*").alias("copies"))
-              .where(F.col("copies") > 1))
-    repeated = df.join(copies.select(*keys), keys, "left_semi")
+    copies = checkpoint(df.groupBy(*keys).agg(F.count("*").alias("copies"))
+                        .where(F.col("copies") > 1))
+    repeated = on_drive_days(df, copies)
     row = F.expr("struct(" + ", ".join(ident(c) for c in LAYOUT) + ")").alias("_row")
     versions = (repeated.groupBy(row).agg(F.count("*").alias("_n"))
                 .groupBy(F.col("_row.serial_number").alias("serial_number"),

@@ -16,6 +16,7 @@ JOBS = [
     refresh.refresh_itemsets,
     drives.distinct_snapshots,
     ingest.merge_snapshot_batch,
+    drives.snapshot_duplicates,
 ]
 
 
