@@ -176,8 +176,8 @@ def failure_lead_times(df: DataFrame, counters: tuple[str, ...] = ERROR_COUNTERS
 
     Only records up to the first failure count.
     """
-    first = first_failures(df)
-    before = (df.join(first, "serial_number").where(F.col("date") <= F.col("first_failure"))
+    first = checkpoint(first_failures(df))
+    before = (df.join(few(first), "serial_number").where(F.col("date") <= F.col("first_failure"))
               .drop("first_failure"))
     ranked = followed(before, "serial_number", newest_first(), ["date", *counters], name="offset")
     rose = F.lit(False)

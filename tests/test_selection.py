@@ -17,6 +17,7 @@ JOBS = [
     drives.distinct_snapshots,
     ingest.merge_snapshot_batch,
     drives.snapshot_duplicates,
+    drives.drive_failure_lead_time,
 ]
 
 
