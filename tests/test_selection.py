@@ -18,6 +18,7 @@ JOBS = [
     ingest.merge_snapshot_batch,
     drives.snapshot_duplicates,
     drives.drive_failure_lead_time,
+    drives.drive_latest_record,
 ]
 
 
