@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smartfleet.functions.records import has_readings
+from smartfleet.operators.selection import few
+from smartfleet.storage import checkpoint
 
 
 def latest_date(df: DataFrame) -> dt.date | None:
@@ -63,10 +65,10 @@ def failed_serials(df: DataFrame) -> DataFrame:
 def failed_drive_history(df: DataFrame) -> DataFrame:
     """All rows of every drive that ever failed, before and after the failure.
 
-    A left semi join never repeats a row for a drive that failed twice. Adaptive execution
-    turns it into a broadcast join when the failed serials prove small at run time.
+    A left semi join never repeats a row for a drive that failed twice. The failed serials
+    are found first and sent to every task, so rows of other drives are never shuffled.
     """
-    return df.join(failed_serials(df), "serial_number", "left_semi")
+    return df.join(few(checkpoint(failed_serials(df))), "serial_number", "left_semi")
 
 
 def prepare_cohorts(df: DataFrame, day: dt.date | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ JOBS = [
     drives.snapshot_duplicates,
     drives.drive_failure_lead_time,
     drives.drive_latest_record,
+    trend.learned_bin_trend,
 ]
 
 
