@@ -20,6 +20,7 @@ JOBS = [
     drives.drive_failure_lead_time,
     drives.drive_latest_record,
     trend.learned_bin_trend,
+    trend.itemset_trend,
 ]
 
 
