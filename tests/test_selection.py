@@ -21,6 +21,7 @@ JOBS = [
     drives.drive_latest_record,
     trend.learned_bin_trend,
     trend.itemset_trend,
+    trend.offset_itemsets,
 ]
 
 
