@@ -22,6 +22,7 @@ JOBS = [
     trend.learned_bin_trend,
     trend.itemset_trend,
     trend.offset_itemsets,
+    trend.pre_failure_window,
 ]
 
 
