@@ -23,6 +23,7 @@ JOBS = [
     trend.itemset_trend,
     trend.offset_itemsets,
     trend.pre_failure_window,
+    trend.trend_transactions,
 ]
 
 
