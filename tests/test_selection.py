@@ -24,6 +24,7 @@ JOBS = [
     trend.offset_itemsets,
     trend.pre_failure_window,
     trend.trend_transactions,
+    trend.offset_attribute_means,
 ]
 
 
