@@ -25,6 +25,7 @@ JOBS = [
     trend.pre_failure_window,
     trend.trend_transactions,
     trend.offset_attribute_means,
+    trend.offset_cohort_sizes,
 ]
 
 
