@@ -26,6 +26,7 @@ JOBS = [
     trend.trend_transactions,
     trend.offset_attribute_means,
     trend.offset_cohort_sizes,
+    cohorts.failed_drive_history,
 ]
 
 
