@@ -106,7 +106,7 @@ def first_failures(df: DataFrame) -> DataFrame:
 
 def post_failure_records(df: DataFrame) -> DataFrame:
     """Rows dated after their drive's first failure, with that date and the days since."""
-    return (df.join(first_failures(df), "serial_number")
+    return (df.join(few(checkpoint(first_failures(df))), "serial_number")
             .where(F.col("date") > F.col("first_failure"))
             .withColumn("days_after", F.datediff("date", "first_failure").cast("int")))
 

@@ -27,6 +27,7 @@ JOBS = [
     trend.offset_attribute_means,
     trend.offset_cohort_sizes,
     cohorts.failed_drive_history,
+    drives.post_failure_records,
 ]
 
 
