@@ -9,16 +9,26 @@ nothing is ever deleted or rewritten in place.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smartfleet import storage
+from smartfleet.functions.sql import ident
 from smartfleet.layout import snapshot_schema
 from smartfleet.operators.selection import distinct_rows
 from smartfleet.sources.tables import in_layout
 
 COMMITS = "_commits"
 
+# A task sorts its rows by day before it writes them, so it gets at most about this many.
+TASK_ROWS = 250_000
+# Small tables are spread over all cores, but not in smaller parts than this.
+LEAST_ROWS = 10_000
+# So many leading columns tell the rows of a day apart; hashing all of a wide row is slow.
+HASHED = 10
+
 
 def committed_runs(spark: SparkSession, table: str) -> set[str]:
     return set(storage.children(spark, f"{table}/{COMMITS}"))
@@ -67,12 +77,31 @@ def read_current(spark: SparkSession, table: str, days: list[str] | None = None)
     return spark.createDataFrame([], snapshot_schema()) if rows is None else in_layout(rows)
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """``rows`` day after day, in partitions of about equally many rows.
+
+    Each row takes a place among its day's rows by the hash of its first columns, and every
+    partition holds a stretch of these places. A day thus lies in few partitions, however
+    well its rows compress, and a large one is split. The wide rows get no further columns.
+    """
+    counts = rows.groupBy("date").agg(F.count("*").alias("n")).orderBy("date").collect()
+    total = sum(r["n"] for r in counts)
+    if not total:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = min(TASK_ROWS, max(LEAST_ROWS, -(-total // cores)))
+    starts = accumulate((r["n"] for r in counts), initial=0)
+    days = ", ".join(f"'{r['date']}', struct({start}L, {r['n']}L)" for r, start in zip(counts, starts))
+    day = f"map({days})[coalesce(CAST(date AS string), 'None')]"
+    row = "xxhash64(" + ", ".join(ident(c) for c in rows.columns[:HASHED]) + ")"
+    part = F.expr(f"CAST(({day}.col1 + pmod({row}, {day}.col2)) DIV {size} AS int)")
+    return rows.repartitionById(-(-total // size), part)
+
+
 def write_days(spark: SparkSession, table: str, rows: DataFrame) -> str:
     """Write ``rows`` as new versions of their days and commit them; returns the run id."""
     run = storage.run_id()
-    # Rebalancing on the day lets adaptive execution pack each day into few files and
-    # split a large day into advisory-sized pieces.
-    (rows.withColumn("v", F.lit(run)).hint("rebalance", "date")
+    (by_day(rows.withColumn("v", F.lit(run)))
      .write.mode("append").partitionBy("date", "v").parquet(table))
     commit(spark, table, run)
     return run

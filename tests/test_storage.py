@@ -1,5 +1,6 @@
 """Stored cohorts, versioned tables and the snapshot merge."""
 
+from compare import rows_of_spark
 from smartfleet import storage
 from smartfleet.plans import cohorts, ingest
 from smartfleet.sources import snapshot_store
@@ -44,3 +45,15 @@ def test_merge_rewrites_only_changed_days_and_is_idempotent(spark, data_dir):
     snapshot_store.merge(spark, table, winners)
     second = sorted(map(tuple, snapshot_store.read_current(spark, table).collect()), key=repr)
     assert first == second
+
+
+def test_no_task_stores_much_more_than_its_share_of_a_large_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshot_store, "TASK_ROWS", 500)
+    monkeypatch.setattr(snapshot_store, "LEAST_ROWS", 1)
+    table = str(tmp_path / "t")
+    rows = spark.range(5000).selectExpr(
+        "CASE WHEN id >= 20 THEN DATE '2023-01-02' WHEN id > 0 THEN DATE '2023-01-01' END AS date", "id")
+    snapshot_store.write_days(spark, table, rows)
+    assert rows_of_spark(snapshot_store.read_days(spark, table).select("date", "id")) == rows_of_spark(rows)
+    files = [r["count"] for r in spark.read.parquet(table).groupBy("_metadata.file_path").count().collect()]
+    assert max(files) < 650 and len(files) <= 13
