@@ -24,6 +24,11 @@ COMMITS = "_commits"
 
 # A task sorts its rows by day before it writes them, so it gets at most about this many.
 TASK_ROWS = 250_000
+# Up to this many partitions (spark.shuffle.sort.bypassMergeThreshold), Spark deals rows straight
+# into files. For more it gathers them in memory first, and spills wide ones. Tasks of a very
+# large table therefore get more rows, up to what they can still sort in memory.
+UNSPILLED_PARTS = 200
+MOST_TASK_ROWS = 1_000_000
 # Small tables are spread over all cores, but not in smaller parts than this.
 LEAST_ROWS = 10_000
 # So many leading columns tell the rows of a day apart; hashing all of a wide row is slow.
@@ -77,6 +82,12 @@ def read_current(spark: SparkSession, table: str, days: list[str] | None = None)
     return spark.createDataFrame([], snapshot_schema()) if rows is None else in_layout(rows)
 
 
+def task_rows(total: int, cores: int) -> int:
+    """How many of ``total`` rows a writing task gets."""
+    size = min(TASK_ROWS, max(LEAST_ROWS, -(-total // cores)))
+    return max(size, min(MOST_TASK_ROWS, -(-total // UNSPILLED_PARTS)))
+
+
 def by_day(rows: DataFrame) -> DataFrame:
     """``rows`` day after day, in partitions of about equally many rows.
 
@@ -88,8 +99,7 @@ def by_day(rows: DataFrame) -> DataFrame:
     total = sum(r["n"] for r in counts)
     if not total:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = min(TASK_ROWS, max(LEAST_ROWS, -(-total // cores)))
+    size = task_rows(total, rows.sparkSession.sparkContext.defaultParallelism)
     starts = accumulate((r["n"] for r in counts), initial=0)
     days = ", ".join(f"'{r['date']}', struct({start}L, {r['n']}L)" for r, start in zip(counts, starts))
     day = f"map({days})[coalesce(CAST(date AS string), 'None')]"

@@ -57,3 +57,13 @@ def test_no_task_stores_much_more_than_its_share_of_a_large_day(spark, tmp_path,
     assert rows_of_spark(snapshot_store.read_days(spark, table).select("date", "id")) == rows_of_spark(rows)
     files = [r["count"] for r in spark.read.parquet(table).groupBy("_metadata.file_path").count().collect()]
     assert max(files) < 650 and len(files) <= 13
+
+
+def test_a_very_large_table_is_dealt_to_few_enough_tasks_to_avoid_spilling(spark, monkeypatch):
+    monkeypatch.setattr(snapshot_store, "TASK_ROWS", 10)
+    monkeypatch.setattr(snapshot_store, "LEAST_ROWS", 1)
+    rows = spark.range(5000).selectExpr("date_add(DATE '2023-01-01', CAST(id % 7 AS int)) AS date", "id")
+    dealt = snapshot_store.by_day(rows)
+    assert dealt.rdd.getNumPartitions() == 200
+    assert rows_of_spark(dealt) == rows_of_spark(rows)
+    assert snapshot_store.task_rows(10**10, 8) == 1_000_000
